@@ -22,8 +22,12 @@ from meterlens.operators import weather
 from meterlens.sources.bills import current_bills, current_uploads, read_bills
 from meterlens.sources.responses import resolve_locations, unpack_daily_weather
 from meterlens.sources.settings import current_settings
+from meterlens.session import fresh_path
 from meterlens.sources.tables import Tables
 
+# Stages with several consumers, written once when an audit materialises.
+MATERIALIZED_STAGES = frozenset({"fragments", "messages", "features", "models", "expected", "building_stats"})
+
 
 @dataclass
 class Audit:
@@ -32,19 +36,33 @@ class Audit:
     tables: Tables
     settings: AuditSettings = field(default_factory=AuditSettings)
     overrides: dict = field(default_factory=dict)
+    materialize: bool = False
 
     @classmethod
-    def of(cls, spark: SparkSession, tables_dir: str, settings: AuditSettings | None = None) -> "Audit":
-        return cls(Tables(spark, tables_dir), settings or AuditSettings())
+    def of(cls, spark: SparkSession, tables_dir: str, settings: AuditSettings | None = None,
+           materialize: bool = False) -> "Audit":
+        """Audit over ``tables_dir``; with ``materialize`` the fan-out stages are written once and reused."""
+        return cls(Tables(spark, tables_dir), settings or AuditSettings(), materialize=materialize)
 
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark
 
     def _stage(self, name: str, build):
+        """A stage's DataFrame: a supplied override, a written copy, or the lazy plan.
+
+        Fan-out stages feed several later stages; writing them once to the
+        shared working folder keeps Spark from recomputing the upstream plan
+        for every consumer and keeps lineage short.
+        """
         if name in self.overrides:
             return self.overrides[name]
-        return build()
+        df = build()
+        if self.materialize and name in MATERIALIZED_STAGES:
+            path = fresh_path(self.spark, name)
+            df.write.mode("overwrite").parquet(path)
+            df = self.spark.read.parquet(path)
+        return df
 
     # Bills --------------------------------------------------------------
     @cached_property

@@ -22,7 +22,7 @@ ERROR_COLUMNS = bills.ERROR_COLUMNS
 
 
 def _audit(spark: SparkSession, tables_dir: str) -> Audit:
-    return Audit.of(spark, tables_dir)
+    return Audit.of(spark, tables_dir, materialize=True)
 
 
 # Bills ----------------------------------------------------------------------
