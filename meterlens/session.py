@@ -48,16 +48,14 @@ def work_dir(spark: SparkSession) -> str:
     cluster the setting is required because a machine-local folder would not
     survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running audit jobs")
         configured = tempfile.mkdtemp(prefix="meterlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
