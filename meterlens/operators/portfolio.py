@@ -76,3 +76,15 @@ def action_rollup(ranked: DataFrame, templates: DataFrame) -> DataFrame:
             .select("recommendation_code", "buildings", "top_rank_count", "mean_score",
                     (F.col("buildings") * F.col("usd_low")).alias("usd_low"),
                     (F.col("buildings") * F.col("usd_high")).alias("usd_high")))
+
+
+def monthly_load(fragments: DataFrame) -> DataFrame:
+    """Portfolio energy per calendar month: exact totals per fuel and the buildings billed."""
+    elec = (F.col("utility_type") == "electricity") & (F.col("usage_unit") == "kwh")
+    gas = (F.col("utility_type") == "gas") & (F.col("usage_unit") == "therms")
+    return fragments.groupBy("billing_month").agg(
+        round_half_even(F.coalesce(F.sum(F.when(elec, F.col("usage").cast(EXACT))), F.lit(0).cast(EXACT))
+                        .cast("double"), 6).alias("electricity_kwh"),
+        round_half_even(F.coalesce(F.sum(F.when(gas, F.col("usage").cast(EXACT))), F.lit(0).cast(EXACT))
+                        .cast("double"), 6).alias("gas_therms"),
+        F.count_distinct("building_id").alias("buildings"))

@@ -107,6 +107,11 @@ def consolidate_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.consolidate_months(_audit(spark, tables_dir).fragments)
 
 
+def portfolio_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Electricity and gas of all accepted bills per calendar month, with buildings billed."""
+    return portfolio.monthly_load(_audit(spark, tables_dir).fragments)
+
+
 def upload_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation errors by code and column, with affected uploads and buildings."""
     return portfolio.upload_error_summary(_audit(spark, tables_dir).messages)
