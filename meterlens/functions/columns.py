@@ -10,20 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted bill date layouts, tried in this order; the time part is dropped.
-DATE_FORMATS = (
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"),
-    (r"^\d{4}/\d{2}/\d{2}$", "yyyy/MM/dd"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-)
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy/MM/dd", "yyyy-MM-dd HH:mm:ss")
 
 # Plain decimal numbers: sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
 
 
+# White space removed from both ends of labels and numbers (plain ``trim`` keeps tabs).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, tabs included."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def clean_label(col: Column | str) -> Column:
@@ -32,14 +31,14 @@ def clean_label(col: Column | str) -> Column:
 
 
 def parse_bill_date(col: Column | str) -> Column:
-    """Parse bill date text by the first matching layout; anything else is null."""
+    """Parse bill date text by the first matching layout; anything else is null.
+
+    The layouts are mutually exclusive and parsed strictly (two-digit months and
+    days, no trailing text, real calendar dates), so the first layout that
+    parses is the one the text is written in.
+    """
     text = strip_ws(col)
-    result = None
-    for pattern, fmt in DATE_FORMATS:
-        parsed = F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
-        branch = (F.when(text.rlike(pattern), parsed))
-        result = branch if result is None else result.when(text.rlike(pattern), parsed)
-    return result
+    return F.to_date(F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in DATE_FORMATS]))
 
 
 def iso_date(col: Column | str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterlens.config import BILL_COLUMNS, CANONICAL_UNIT, UNIT_FACTORS, VALUE_COLUMNS
 from meterlens.functions.columns import clean_label, parse_bill_date, parse_number, round_half_even
 from meterlens.operators.ordering import with_group_positions
-from meterlens.sources.bills import current_bills, current_uploads, header_names, read_bills
+from meterlens.sources.bills import current_uploads, header_names, read_bills
 
 SUPPORTED_UTILITIES = tuple(UNIT_FACTORS)
 
@@ -45,10 +45,13 @@ def canonical_unit(utility: Column) -> Column:
     return out
 
 
-def coerce_bills(read: DataFrame) -> DataFrame:
-    """Typed lines of uploads whose header carries every required column."""
-    return read.where("header_ok").select(
-        "upload_id", "building_id", "source_row",
+TYPED_COLUMNS = ["upload_id", "building_id", "source_row", *BILL_COLUMNS]
+
+
+def parse_lines(read: DataFrame) -> DataFrame:
+    """Every current line typed, with its upload's ``header_ok`` flag kept for later filtering."""
+    return read.select(
+        "upload_id", "building_id", "source_row", "header_ok",
         parse_bill_date("billing_start").alias("billing_start"),
         parse_bill_date("billing_end").alias("billing_end"),
         clean_label("utility_type").alias("utility_type"),
@@ -58,6 +61,11 @@ def coerce_bills(read: DataFrame) -> DataFrame:
     )
 
 
+def coerce_bills(read: DataFrame) -> DataFrame:
+    """Typed lines of uploads whose header carries every required column."""
+    return parse_lines(read).where("header_ok").select(*TYPED_COLUMNS)
+
+
 def missing_columns(uploads: DataFrame) -> DataFrame:
     """One error per required column absent from a current upload's header, numbered by name."""
     required = F.array(*[F.lit(c) for c in sorted(BILL_COLUMNS)])
@@ -114,9 +122,13 @@ def upload_errors(uploads: DataFrame, typed: DataFrame) -> DataFrame:
     return missing.unionByName(rows).withColumn("level", F.lit("error"))
 
 
-def reject_invalid(uploads: DataFrame, lines: DataFrame, errors: DataFrame) -> DataFrame:
-    """Accept or reject each current upload; any error rejects all of its lines."""
-    line_counts = current_bills(uploads, lines).groupBy("upload_id").agg(F.count(F.lit(1)).alias("line_count"))
+def reject_invalid(uploads: DataFrame, read: DataFrame, errors: DataFrame) -> DataFrame:
+    """Accept or reject each current upload; any error rejects all of its lines.
+
+    ``read`` holds the current lines of current uploads (:func:`read_bills` or
+    :func:`parse_lines` output).
+    """
+    line_counts = read.groupBy("upload_id").agg(F.count(F.lit(1)).alias("line_count"))
     error_counts = errors.groupBy("upload_id").agg(F.count(F.lit(1)).alias("error_count"))
     return (current_uploads(uploads).select("upload_id", "building_id")
             .join(line_counts, "upload_id", "left")
@@ -220,12 +232,19 @@ class Ingestion:
         return message_log(uploads, self.errors, self.decisions)
 
 
-def ingest(uploads: DataFrame, lines: DataFrame) -> Ingestion:
-    """Validate current uploads and split the lines of accepted ones into monthly fragments."""
+def ingest(uploads: DataFrame, lines: DataFrame, keep=None) -> Ingestion:
+    """Validate current uploads and split the lines of accepted ones into monthly fragments.
+
+    ``keep`` may write the parsed lines once (they feed both the error checks
+    and the fragments) and return the written table.
+    """
     read = read_bills(uploads, lines)
-    typed = coerce_bills(read)
+    parsed = parse_lines(read)
+    if keep is not None:
+        parsed = keep("parsed_lines", parsed)
+    typed = parsed.where("header_ok").select(*TYPED_COLUMNS)
     errors = upload_errors(uploads, typed)
-    decisions = reject_invalid(uploads, lines, errors)
+    decisions = reject_invalid(uploads, parsed, errors)
     accepted = decisions.where("accepted").select("upload_id")
     accepted_lines = typed.join(accepted, "upload_id", "left_semi")
     return Ingestion(read, typed, errors, decisions, accepted_lines, fragments(accepted_lines))

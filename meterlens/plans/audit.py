@@ -26,7 +26,7 @@ from meterlens.session import fresh_path
 from meterlens.sources.tables import Tables
 
 # Stages with several consumers, written once when an audit materialises.
-MATERIALIZED_STAGES = frozenset({"fragments", "messages", "features", "models", "expected", "building_stats"})
+MATERIALIZED_STAGES = frozenset({"fragments", "features", "models", "expected", "building_stats"})
 
 
 @dataclass
@@ -59,11 +59,14 @@ class Audit:
             return self.overrides[name]
         df = build()
         if self.materialize and name in MATERIALIZED_STAGES:
-            path = fresh_path(self.spark, name)
-            df.write.mode("overwrite").parquet(path)
-            df = self.spark.read.parquet(path)
+            df = self._write(name, df)
         return df
 
+    def _write(self, name: str, df: DataFrame) -> DataFrame:
+        path = fresh_path(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # Bills --------------------------------------------------------------
     @cached_property
     def current_bills(self) -> DataFrame:
@@ -79,7 +82,8 @@ class Audit:
 
     @cached_property
     def ingestion(self) -> bills.Ingestion:
-        return bills.ingest(self.tables.bill_uploads, self.tables.utility_bills)
+        keep = self._write if self.materialize else None
+        return bills.ingest(self.tables.bill_uploads, self.tables.utility_bills, keep)
 
     @cached_property
     def messages(self) -> DataFrame:

@@ -22,6 +22,7 @@ the checkpoint gives the same result and nothing counts twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,15 +105,20 @@ def _energy_sums(fragments: DataFrame) -> DataFrame:
 
 
 class BillStreamProcessor:
-    """The ``foreachBatch`` body: upsert fragments, messages and energy totals per batch."""
+    """The ``foreachBatch`` body: upsert fragments, messages and energy totals per batch.
 
-    def __init__(self, uploads: DataFrame, store: StreamStore):
-        self.uploads = uploads
+    ``load_uploads`` is called for every batch, so uploads and corrections
+    registered while the stream runs are seen by the next batch.
+    """
+
+    def __init__(self, load_uploads: Callable[[SparkSession], DataFrame], store: StreamStore):
+        self.load_uploads = load_uploads
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = self.store
+        self.uploads = self.load_uploads(spark)
         lines = batch.select(*LINE_COLUMNS).withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
         _write_partitions(lines, store.lines, ["batch_id", "bucket"])
 
@@ -175,14 +181,15 @@ class BillStreamProcessor:
         _write_partitions(totals, store.totals, ["batch_id"])
 
 
-def run_bill_stream(spark: SparkSession, source_dir: str, uploads: DataFrame, store: StreamStore,
+def run_bill_stream(spark: SparkSession, source_dir: str, load_uploads: Callable[[SparkSession], DataFrame],
+                    store: StreamStore,
                     glob: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
     """Consume every bill file available under ``source_dir``, then stop (restartable)."""
     stream = (spark.readStream.schema(UTILITY_BILLS)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("pathGlobFilter", glob)
               .parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(BillStreamProcessor(uploads, store))
+    query = (stream.writeStream.foreachBatch(BillStreamProcessor(load_uploads, store))
              .option("checkpointLocation", store.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -19,8 +19,10 @@ from meterlens.streaming.bills_stream import (StreamStore, current_emissions, cu
 
 def _run(spark: SparkSession, tables_dir: str) -> StreamStore:
     store = StreamStore(fresh_path(spark, "bill-stream"))
-    uploads = read_table(spark, tables_dir, "bill_uploads")
-    run_bill_stream(spark, tables_dir.rstrip("/"), uploads, store, glob="utility_bills.parquet")
+    def load_uploads(session: SparkSession) -> DataFrame:
+        return read_table(session, tables_dir, "bill_uploads")
+
+    run_bill_stream(spark, tables_dir.rstrip("/"), load_uploads, store, glob="utility_bills.parquet")
     return store
 
 
