@@ -125,7 +125,58 @@ FROM weather_monthly
 WHERE location_id NOT IN (SELECT location_id FROM weather_monthly WHERE month NOT BETWEEN 1 AND 12)
 """
 
+# First geocoder hit of each query's latest answer, with its display label.
+RESOLVE_LOCATIONS_SQL = """
+WITH latest AS (
+  SELECT location_query, arg_max(response_json, fetched_at) AS j
+  FROM geocode_responses GROUP BY location_query
+), hits AS (
+  SELECT location_query, coalesce(json_array_length(j, '$.results') > 0, false) AS found,
+         json_extract(j, '$.results[0]') AS hit
+  FROM latest
+)
+SELECT location_query, found,
+       CASE WHEN found THEN CAST(hit ->> 'latitude' AS DOUBLE) END AS latitude,
+       CASE WHEN found THEN CAST(hit ->> 'longitude' AS DOUBLE) END AS longitude,
+       CASE WHEN found THEN hit ->> 'name' END AS name,
+       CASE WHEN found THEN concat_ws(', ', nullif(hit ->> 'name', ''), nullif(hit ->> 'admin1', ''),
+                                      nullif(hit ->> 'country_code', '')) END AS label
+FROM hits
+"""
+
+# Day rows of the latest usable daily-weather answer per requested window.
+UNPACK_DAILY_WEATHER_SQL = """
+WITH latest AS (
+  SELECT location_query, start_date, end_date, arg_max(response_json, fetched_at) AS j
+  FROM archive_responses GROUP BY location_query, start_date, end_date
+), parsed AS (
+  SELECT location_query, start_date, end_date,
+         CAST(json_extract(j, '$.daily.time') AS VARCHAR[]) AS t,
+         CAST(json_extract(j, '$.daily.temperature_2m_mean') AS DOUBLE[]) AS v
+  FROM latest
+), usable AS (
+  SELECT * FROM parsed WHERE t IS NOT NULL AND v IS NOT NULL AND len(t) = len(v)
+), days AS (
+  SELECT location_query, start_date, end_date, t, v, unnest(range(1, len(t) + 1)) AS i FROM usable
+)
+SELECT location_query, start_date, end_date, CAST(t[i] AS DATE) AS obs_date, v[i] AS avg_temp
+FROM days
+"""
+
+# Monthly means of those days inside each window.
+MONTHLY_TEMPERATURE_SQL = """
+WITH days AS (""" + UNPACK_DAILY_WEATHER_SQL + """)
+SELECT location_query, start_date, end_date, CAST(year(obs_date) AS INTEGER) AS year,
+       CAST(month(obs_date) AS INTEGER) AS month, avg(avg_temp) AS avg_temp
+FROM days
+WHERE avg_temp IS NOT NULL AND obs_date BETWEEN CAST(start_date AS DATE) AND CAST(end_date AS DATE)
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "resolve_locations": RESOLVE_LOCATIONS_SQL,
+    "unpack_daily_weather": UNPACK_DAILY_WEATHER_SQL,
+    "monthly_temperature": MONTHLY_TEMPERATURE_SQL,
     "read_bills": READ_BILLS_SQL,
     "missing_columns": MISSING_COLUMNS_SQL,
     "current_settings": CURRENT_SETTINGS_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -14,6 +15,8 @@ from meterlens.sources.tables import SCHEMAS
 
 
 def _normal(value):
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
     if hasattr(value, "to_pydatetime"):
