@@ -8,9 +8,10 @@ range partition from ``monotonically_increasing_id``; a table with one row per
 partition turns those into global indexes, and a group's position is its
 global index minus the index of the group's first row.
 
-The tagged rows are checkpointed to the shared checkpoint folder before they
-are used twice, so both uses see the same partition boundaries and the
-lineage stays short if an executor is lost.
+The tagged rows are written once as a table in the shared working folder
+before they are used twice, so both uses see the same partition boundaries
+and the lineage stays short if an executor is lost.  (A plain RDD checkpoint
+would compute the rows twice: once for the action, once for the write.)
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.session import work_dir
+from meterlens.session import fresh_path
 
 _LOCAL_BITS = 33
 
@@ -32,12 +33,14 @@ def with_group_positions(df: DataFrame, group_cols: list[str], order_cols: list[
     Rows that tie on every order column get consecutive positions in an
     arbitrary order, which is only observable if they differ elsewhere.
     """
-    work_dir(df.sparkSession)
+    spark = df.sparkSession
     keys = [*group_cols, *order_cols]
-    tagged = (df.repartitionByRange(*keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    path = fresh_path(spark, "positions")
+    (df.repartitionByRange(*keys)
+     .sortWithinPartitions(*keys)
+     .withColumn("_seq", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     part = F.shiftright(F.col("_seq"), _LOCAL_BITS)
     local = F.col("_seq").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     # One row per range partition: its size bound is the partition count.
