@@ -1,8 +1,8 @@
 """Stored answers of the geocoding and daily-weather services.
 
 The audit never calls these services from Spark.  A fetcher outside the job
-answers the requests listed by :func:`weather_requests_missing` and appends
-its answers to the response tables; the functions here parse what is stored.
+answers the requests listed by ``refresh_weather_store`` and appends its
+answers with :func:`append_responses`; the functions here parse what is stored.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from meterlens.functions.columns import iso_date
 
@@ -109,3 +110,21 @@ def monthly_temperature(days: DataFrame) -> DataFrame:
                         & (F.col("obs_date") <= iso_date("end_date")))
     return (inside.groupBy(*WINDOW_KEYS, F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
             .agg(F.avg("avg_temp").alias("avg_temp")))
+
+
+def append_responses(fetched: DataFrame, store_path: str) -> None:
+    """Append newly fetched daily-weather answers to the Parquet response store.
+
+    ``fetched`` has the archive columns (query, window, fetch time, JSON).
+    Answers already stored (same query, window and fetch time) are skipped, so
+    appending the same fetch twice stores it once.
+    """
+    spark = fetched.sparkSession
+    cols = ["location_query", "start_date", "end_date", "fetched_at", "response_json"]
+    new = fetched.select(*cols).dropDuplicates(["location_query", "start_date", "end_date", "fetched_at"])
+    try:
+        stored = spark.read.parquet(store_path).select("location_query", "start_date", "end_date", "fetched_at")
+        new = new.join(stored, ["location_query", "start_date", "end_date", "fetched_at"], "left_anti")
+    except AnalysisException:
+        pass
+    new.write.mode("append").parquet(store_path)
