@@ -206,7 +206,14 @@ CATEGORY_WEIGHTS = {"operational": 1.15, "maintenance": 1.0, "capital": 0.9}
 
 @dataclass(frozen=True)
 class AuditSettings:
-    """Every tunable of one audit run."""
+    """Every tunable of one audit run.
+
+    By default fragments are modelled as they are: two bills touching the same
+    month give two rows.  With ``consolidate_months`` the fragments of each
+    building, fuel and month are summed into one row before weather, features
+    and models, so a month counts once however its bills were cut.
+    """
 
     baseline: BaselineSettings = field(default_factory=BaselineSettings)
     diagnostics: DiagnosticSettings = field(default_factory=DiagnosticSettings)
+    consolidate_months: bool = False

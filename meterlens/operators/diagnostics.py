@@ -51,7 +51,8 @@ def _trend_stats(ratios: DataFrame) -> DataFrame:
         F.avg(F.when(~early, F.col("usage_ratio"))).alias("t_late"))
 
 
-def building_stats(ratios: DataFrame, selection: DataFrame) -> DataFrame:
+def building_stats(ratios: DataFrame, selection: DataFrame,
+                   settings: DiagnosticSettings = DiagnosticSettings()) -> DataFrame:
     """One row per building with every statistic the rules need."""
     r = F.col("usage_ratio")
     valid = r.isNotNull()
@@ -66,10 +67,10 @@ def building_stats(ratios: DataFrame, selection: DataFrame) -> DataFrame:
         return F.avg(F.when(cond & valid, r))
 
     stats = ratios.groupBy("building_id").agg(
-        n(elec).alias("e_n"), F.count_if(elec & valid & (r >= 1.1)).alias("e_hi"), mean(elec).alias("e_mean"),
+        n(elec).alias("e_n"), F.count_if(elec & valid & (r >= settings.high_ratio)).alias("e_hi"), mean(elec).alias("e_mean"),
         n(elec & summer).alias("es_n"), mean(elec & summer).alias("es_mean"),
         n(elec & ~summer).alias("eo_n"), mean(elec & ~summer).alias("eo_mean"),
-        n(gas).alias("g_n"), F.count_if(gas & valid & (r >= 1.1)).alias("g_hi"), mean(gas).alias("g_mean"),
+        n(gas).alias("g_n"), F.count_if(gas & valid & (r >= settings.high_ratio)).alias("g_hi"), mean(gas).alias("g_mean"),
         n(gas & winter).alias("gw_n"), mean(gas & winter).alias("gw_mean"),
         n(gas & ~winter).alias("go_n"), mean(gas & ~winter).alias("go_mean"),
         F.count(F.lit(1)).alias("q_rows"),

@@ -20,6 +20,17 @@ def consolidate_months(fragments: DataFrame) -> DataFrame:
         round_half_even(F.sum(F.col("cost").cast(EXACT)).cast("double"), 6).alias("cost"))
 
 
+def consolidated_fragments(fragments: DataFrame) -> DataFrame:
+    """Fragments summed per building, fuel and month, in the fragment layout (no upload or line)."""
+    return fragments.groupBy("building_id", "utility_type", "usage_unit", "billing_month").agg(
+        F.min("billing_start").alias("billing_start"), F.max("billing_end").alias("billing_end"),
+        round_half_even(F.sum(F.col("usage").cast(EXACT)).cast("double"), 6).alias("usage"),
+        round_half_even(F.sum(F.col("cost").cast(EXACT)).cast("double"), 6).alias("cost"),
+        F.sum("days").cast("int").alias("days")).select(
+        "building_id", F.lit(None).cast("long").alias("upload_id"), F.lit(None).cast("int").alias("source_row"),
+        "billing_month", "billing_start", "billing_end", "utility_type", "usage", "usage_unit", "cost", "days")
+
+
 def upload_error_summary(messages: DataFrame) -> DataFrame:
     """Error counts by code and column with distinct affected uploads and buildings."""
     return (messages.where(F.col("level") == "error")

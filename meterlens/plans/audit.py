@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterlens.config import AuditSettings
 from meterlens.operators import baseline, bills, buildings, carbon, diagnostics, features, recommendations, reporting
-from meterlens.operators import weather
+from meterlens.operators import portfolio, weather
 from meterlens.sources.bills import current_bills, current_uploads, read_bills
 from meterlens.sources.responses import resolve_locations, unpack_daily_weather
 from meterlens.sources.settings import current_settings
@@ -131,9 +131,16 @@ class Audit:
     def archive_months(self) -> tuple[DataFrame, DataFrame]:
         return weather.archive_weather_months(self.weather_requests, self.tables.archive_responses)
 
+    @cached_property
+    def modelled_fragments(self) -> DataFrame:
+        """Fragments as modelled: as split, or summed per month when the settings ask for it."""
+        if self.settings.consolidate_months:
+            return portfolio.consolidated_fragments(self.fragments)
+        return self.fragments
+
     @cached_property
     def attached_weather(self) -> DataFrame:
-        return weather.attach_weather(self.fragments, self.tables.buildings, self.normalized_weather[0])
+        return weather.attach_weather(self.modelled_fragments, self.tables.buildings, self.normalized_weather[0])
 
     # Features and models -------------------------------------------------
     @cached_property
@@ -188,7 +195,8 @@ class Audit:
 
     @cached_property
     def building_stats(self) -> DataFrame:
-        return self._stage("building_stats", lambda: diagnostics.building_stats(self.ratios, self.selection))
+        return self._stage("building_stats", lambda: diagnostics.building_stats(
+            self.ratios, self.selection, self.settings.diagnostics))
 
     @cached_property
     def findings(self) -> DataFrame:

@@ -37,6 +37,7 @@ from meterlens.sources.bills import LINE_COLUMNS
 from meterlens.sources.tables import UTILITY_BILLS
 
 EXACT = "decimal(38,6)"
+# Hash buckets of the line store; a batch re-reads only the buckets of the uploads it touches.
 BUCKETS = 64
 
 
@@ -120,7 +121,8 @@ class BillStreamProcessor:
         store = self.store
         self.uploads = self.load_uploads(spark)
         lines = batch.select(*LINE_COLUMNS).withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
-        _write_partitions(lines, store.lines, ["batch_id", "bucket"])
+        # One writer per bucket, so a batch adds at most one file per bucket.
+        _write_partitions(lines.repartition("bucket"), store.lines, ["batch_id", "bucket"])
 
         touched = lines.select("upload_id").distinct()
         replaced = (self.uploads.join(touched, "upload_id", "left_semi")

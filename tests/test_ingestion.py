@@ -126,3 +126,14 @@ def test_read_bills_nulls_absent_columns(spark, tables):
     rows = {r["upload_id"]: r for r in jobs.read_bills(spark, tables).collect()}
     assert rows[4]["header_ok"] is False and rows[4]["usage_unit"] is None
     assert rows[7]["header_ok"] is True
+
+
+def test_consolidated_months_model_one_row_per_month(spark, tables):
+    from meterlens.config import AuditSettings
+    from meterlens.plans.audit import Audit
+
+    audit = Audit.of(spark, tables, AuditSettings(consolidate_months=True))
+    rows = audit.model_inputs.where("building_id = 50 AND utility_type = 'gas'").collect()
+    months = sorted(r["billing_month"] for r in rows)
+    assert months == sorted(set(months))
+    assert all(r["upload_id"] is None for r in rows)
