@@ -15,10 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import baseline, diagnostics
+from meterlens.operators import baseline, diagnostics, weather
 from meterlens.operators.features import model_inputs
 from meterlens.plans.audit import Audit
 from meterlens.session import work_dir
+from meterlens.sources.responses import location_misses
 
 
 def _out_root(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -41,7 +42,10 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
 
     Written, in order: messages and fragments; feature rows; models; predictions
     (expected usage); findings; ranked recommendations; emissions and
-    compliance; KPIs.  A building whose inputs fail validation only loses its
+    compliance; KPIs; then the weather side outputs (geocoding misses,
+    unusable stored answers, buildings without stored weather, requests to
+    fetch).  Error outputs (rejected buildings and locations, unknown
+    compliance modes) are written beside them.  A building whose inputs fail validation only loses its
     own rows; every other building is audited normally.
     """
     root = _out_root(spark, output_dir, "audit")
@@ -67,9 +71,20 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     write_table(audit.building_rows[1], f"{root}/rejected_buildings")
     write_table(audit.normalized_weather[1], f"{root}/rejected_locations")
     keep("kpis", audit.kpis)
+    write_weather_reports(audit, root)
     return audit
 
 
+def write_weather_reports(audit: Audit, root: str) -> None:
+    """Write the weather lookups' side outputs: geocoding misses, unusable stored answers,
+    buildings without stored daily weather, and the requests to hand to the fetcher."""
+    write_table(location_misses(audit.locations), f"{root}/location_misses")
+    write_table(audit.daily_weather[1], f"{root}/unusable_weather_responses")
+    write_table(audit.archive_months[1], f"{root}/buildings_without_daily_weather")
+    write_table(weather.missing_requests(audit.weather_requests, audit.tables.archive_responses),
+                f"{root}/weather_requests_to_fetch")
+
+
 RECORD_SOURCES = ("message", "model", "finding", "recommendation", "emissions", "compliance")
 
 
