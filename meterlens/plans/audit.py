@@ -37,6 +37,7 @@ class Audit:
     settings: AuditSettings = field(default_factory=AuditSettings)
     overrides: dict = field(default_factory=dict)
     materialize: bool = False
+    output_root: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str, settings: AuditSettings | None = None,
@@ -48,6 +49,11 @@ class Audit:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
+    def build(self, *stages: str) -> None:
+        """Plan the named stages now; materialised stages are written in this call."""
+        for name in stages:
+            getattr(self, name)
+
     def _stage(self, name: str, build):
         """A stage's DataFrame: a supplied override, a written copy, or the lazy plan.
 
@@ -63,7 +69,8 @@ class Audit:
         return df
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
-        path = fresh_path(self.spark, name)
+        """Write a stage once (under ``output_root`` when set) and return the written table."""
+        path = f"{self.output_root}/{name}" if self.output_root else fresh_path(self.spark, name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 

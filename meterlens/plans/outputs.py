@@ -49,7 +49,8 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     own rows; every other building is audited normally.
     """
     root = _out_root(spark, output_dir, "audit")
-    audit = Audit.of(spark, tables_dir)
+    audit = Audit.of(spark, tables_dir, materialize=True)
+    audit.output_root = root
 
     def keep(name: str, df: DataFrame) -> DataFrame:
         written = write_table(df, f"{root}/{name}")
@@ -57,12 +58,10 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
         audit.__dict__[name] = written
         return written
 
-    keep("fragments", audit.ingestion.fragments)
-    keep("messages", audit.ingestion.messages(audit.tables.bill_uploads))
-    keep("features", audit.features)
-    keep("models", audit.models)
-    keep("expected", audit.expected)
-    keep("building_stats", audit.building_stats)
+    # Parsed lines, fragments, feature rows, models, predictions and rule statistics are
+    # written under ``root`` as the audit reaches them.
+    audit.build("fragments", "features", "models", "expected", "building_stats")
+    keep("messages", audit.messages)
     keep("findings", audit.findings)
     keep("ranked", audit.ranked)
     keep("emissions", audit.emissions)
@@ -71,6 +70,7 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     write_table(audit.building_rows[1], f"{root}/rejected_buildings")
     write_table(audit.normalized_weather[1], f"{root}/rejected_locations")
     keep("kpis", audit.kpis)
+    keep("weather_requests", audit.weather_requests)
     write_weather_reports(audit, root)
     return audit
 

@@ -64,3 +64,23 @@ def test_kpis_match_parts(spark, tables):
         assert kpis[r["building_id"]]["recommendation_count"] == r["count"]
     billed = {r["building_id"] for r in jobs.ingest_bills(spark, tables).select("building_id").distinct().collect()}
     assert set(kpis) <= billed
+
+
+def test_run_audit_writes_stages_and_returns_kpis(spark, tables):
+    import tempfile
+
+    from meterlens.plans.outputs import run_audit, write_results
+
+    root = tempfile.mkdtemp(prefix="audit-out-") + "/run"
+    audit = run_audit(spark, tables, output_dir=root)
+    assert _sorted(audit.kpis) == _sorted(jobs.kpis(spark, tables))
+    for name in ["parsed_lines", "fragments", "messages", "features", "models", "expected", "findings",
+                 "ranked", "emissions", "compliance", "kpis", "weather_requests_to_fetch"]:
+        assert spark.read.parquet(f"{root}/{name}").columns, name
+    records = write_results(audit, output_dir=root + "-json")
+    import json
+    sample = {r["record_type"]: json.loads(r["record_json"]) for r in records.collect()}
+    assert set(sample) == {"message", "model", "finding", "recommendation", "emissions", "compliance"}
+    assert "evidence" in sample["finding"] and isinstance(sample["finding"]["evidence"], list)
+    assert set(sample["model"]) == {"building_id", "utility_type", "n_rows", "model_type", "training_mode",
+                                    "confidence"}
