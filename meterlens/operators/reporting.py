@@ -113,9 +113,9 @@ def report_building(defaults: DataFrame, uploads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_files"), F.max("uploaded_at").alias("_last"))
     joined = defaults.join(files, "building_id", "left")
     lines = F.array(
-        _line(1, "title", 1, "title", F.lit("Energy Audit Report")),
-        _line(1, "title", 2, "building", F.col("building_name")),
-        _line(1, "title", 3, "report_key", report_key(F.col("building_name"))),
+        _line(1, "title", 1, "", F.lit("Energy Audit Report")),
+        _line(1, "title", 2, "", F.col("building_name")),
+        _line(1, "title", 3, "Report key", report_key(F.col("building_name"))),
         _line(2, "building", 1, "Building name", F.col("building_name")),
         _line(2, "building", 2, "Building type", F.col("building_type")),
         _line(2, "building", 3, "Address", F.col("address")),

@@ -84,3 +84,17 @@ def test_run_audit_writes_stages_and_returns_kpis(spark, tables):
     assert "evidence" in sample["finding"] and isinstance(sample["finding"]["evidence"], list)
     assert set(sample["model"]) == {"building_id", "utility_type", "n_rows", "model_type", "training_mode",
                                     "confidence"}
+
+
+def test_reports_follow_the_layout(spark, tables):
+    narratives = jobs.narrative(spark, tables).collect()
+    assert narratives and all(r["narrative"].count(". ") >= 4 for r in narratives)
+    reports = jobs.audit_report(spark, tables).collect()
+    text = reports[0]["report_text"].splitlines()
+    assert text[0].startswith("Energy Audit Report")
+    order = ["Building name", "Data quality", "Annual electricity (kWh)", "Disclaimer"]
+    positions = [next(i for i, line in enumerate(text) if line.startswith(label)) for label in order]
+    assert positions == sorted(positions)
+    actions = jobs.report_actions(spark, tables).collect()
+    assert all(a["rank"] <= 6 and a["trace_text"].startswith("Diagnostic code: ") for a in actions)
+    assert all(len(a["trace_text"].split("; ")) <= 5 for a in actions)
