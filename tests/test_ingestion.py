@@ -14,6 +14,7 @@ def _rows(df, *order):
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Uploads and bill lines are made up for the test; some values are deliberately corrupted.
     lines = [
         # Upload 1: a mid-month electricity bill in MWh and a March gas bill in MCF.
         bill(1, 10, 2, "2025-01-15", "2025-02-14", "Electricity", "1.5", " MWh", "310"),

@@ -42,6 +42,7 @@ def _batch_fragments(spark, uploads_path, lines):
 def test_stream_converges_to_batch(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, uploads_path = f"{root}/landing", f"{root}/uploads"
+    # Bill lines are made up for the test, including an unsupported unit and a repeated delivery.
     first = [
         bill(1, 10, 2, "2025-01-01", "2025-01-31", "electricity", "100", "kwh", "10", T1),
         bill(1, 10, 3, "2025-01-01", "2025-01-31", "gas", "10", "therms", "5", T1),
