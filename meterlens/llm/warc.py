@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from meterlens.session import fresh_path
 
 FILE_BYTES = 1 << 30
-SHARD_BYTES = 4 << 30
+SHARD_BYTES = 128 << 20
 CELLS = 1 << 16
 MANIFEST = "temporary string, name string, shard bigint, part int, records bigint, bytes bigint, sha256 string"
 RECORDS = "record_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -55,9 +55,9 @@ def _block(lines: dict[str, str]) -> bytes:
     return "".join(f"{k}: {v}\r\n" for k, v in lines.items()).encode() + b"\r\n"
 
 
-def _record(row, date: str) -> bytes:
+def _record(row, refers_to: int | None, date: str) -> bytes:
     """One WARC record, ready for compression."""
-    revisit = row.refers_to != row.record_id
+    revisit = refers_to is not None
     payload = b"" if revisit else (row.payload or "").encode()
     http = b"HTTP/1.1 200 OK\r\n" + _block({"Content-Type": "text/html; charset=utf-8", "Content-Length": str(row.payload_bytes)})
     head = {
@@ -71,7 +71,7 @@ def _record(row, date: str) -> bytes:
         "Content-Length": str(len(http) + len(payload)),
     }
     if revisit:
-        head |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"<{record_uri(row.refers_to)}>"}
+        head |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"<{record_uri(refers_to)}>"}
     return b"WARC/1.1\r\n" + _block(head) + http + payload + b"\r\n\r\n"
 
 
@@ -103,24 +103,22 @@ class _Files:
                 self.records, self.size, self.sha.hexdigest())
 
 
-def _shards(records: DataFrame, shard_bytes: int) -> DataFrame:
+def _with_shard(records: DataFrame, sizes: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Give each record a shard: consecutive ids, about ``shard_bytes`` of payload each.
 
-    The id range is cut into at most ``CELLS`` equal cells; only their sizes are
-    summed up in one place.
+    The id range is cut into at most ``CELLS`` equal cells, which bounds what is
+    summed up in one place and the table that is broadcast.
     """
-    low, high, total = records.agg(F.min("record_id"), F.max("record_id"), F.sum("payload_bytes")).first()
-    if low is None:
-        return records.withColumn("shard", F.lit(0).cast("bigint"))
-    width = (high - low) // CELLS + 1
-    cell = F.floor((F.col("record_id").cast("decimal(20,0)") - F.lit(low)) / F.lit(width)).cast("bigint")
-    cells = records.groupBy(cell.alias("cell")).agg(F.sum(F.col("payload_bytes") + 1).alias("size")).orderBy("cell").collect()
+    low, high = sizes.agg(F.min("record_id"), F.max("record_id")).first()
+    width = ((high or 0) - (low or 0)) // CELLS + 1
+    cell = F.floor((F.col("record_id").cast("decimal(20,0)") - F.lit(low or 0)) / F.lit(width)).cast("bigint")
+    cells = sizes.groupBy(cell.alias("cell")).agg(F.sum(F.col("payload_bytes") + 1).alias("size")).orderBy("cell").collect()
     shard_of, seen = [], 0
     for row in cells:
         shard_of.append((row.cell, seen // shard_bytes))
         seen += row.size
     table = records.sparkSession.createDataFrame(shard_of, "cell bigint, shard bigint")
-    return records.withColumn("cell", cell).join(table, "cell").drop("cell")
+    return records.withColumn("cell", cell).join(F.broadcast(table), "cell").drop("cell"), seen // shard_bytes + 1
 
 
 def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
@@ -137,22 +135,24 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
     records = pages.where(pages[id_column].isNotNull()).select(
         pages[id_column].cast("bigint").alias("record_id"), pages[url_column].alias("url"), payload.alias("payload"),
         F.octet_length(payload).cast("bigint").alias("payload_bytes"), F.unhex(F.sha1(payload.cast("binary"))).alias("sha1"))
-    repeated = (records.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("sha1", "payload_bytes")
-                .agg(F.max("record_id").alias("response_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    typed = records.join(repeated, ["sha1", "payload_bytes"], "left").withColumn(
-        "refers_to", F.coalesce("response_id", "record_id")).withColumn(
-        "payload", F.when(F.col("refers_to") == F.col("record_id"), F.col("payload")))
-    sharded = _shards(records.select("record_id", "payload_bytes"), shard_bytes)
-    n_tasks = (sharded.agg(F.max("shard")).first()[0] or 0) + 1
-    ordered = (typed.join(sharded.select("record_id", "shard"), "record_id")
-               .select("shard", "record_id", "url", "payload", "payload_bytes", "sha1", "refers_to")
-               .repartition(n_tasks, "shard").sortWithinPartitions("shard", "record_id"))
+    facts = records.select("record_id", "payload_bytes", "sha1")
+    repeated = (facts.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("sha1", "payload_bytes")
+                .agg(F.max("record_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    revisits = facts.join(repeated, ["sha1", "payload_bytes"]).where("refers_to <> record_id")
+    # A revisit's reference travels as a row of its own, sorted just before its record, so payloads are shuffled once.
+    rows, n_shards = _with_shard(records.unionByName(revisits, allowMissingColumns=True), facts, shard_bytes)
+    ordered = rows.repartition(n_shards, "shard").sortWithinPartitions("shard", "record_id", F.col("refers_to").asc_nulls_last())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, done = _Files(folder, file_bytes), []
+        files, done, reference = _Files(folder, file_bytes), [], None
         for batch in batches:
+            batch = batch.astype({"refers_to": "Int64"})
             for row in batch.itertuples(index=False):
-                done.extend(files.add(int(row.shard), _record(row, date)))
+                if row.refers_to is not pd.NA:
+                    reference = row.refers_to
+                    continue
+                done.extend(files.add(int(row.shard), _record(row, reference, date)))
+                reference = None
         if files.out:
             done.append(files.close())
         yield pd.DataFrame(done, columns=[c.split()[0] for c in MANIFEST.split(", ")])
