@@ -19,8 +19,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 LEAF_CHARS = 2048
 LONG_WORD = 2 * LEAF_CHARS
-CACHED_WORDS = 200_000
-_SPACES = "\t\n\v\f\r"
+CACHED_WORDS = 250_000
 
 
 def split_points(tokenizer, text: str) -> list[int]:
@@ -86,8 +85,8 @@ def encode_long(tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -> list[int]
     return [t[2] for t in level[0]]
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of recent words."""
+class WordCoder:
+    """Encodes texts word by word, remembering the ids of recent words, and decodes ids."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -95,24 +94,44 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.tokens = [""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.tokens[i] = token
+
+    def _ids(self, word: bytes) -> bytes:
+        """Encode a word that is not among the recent ones."""
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            long = len(text) > LONG_WORD
+            ids = np.array(encode_long(self.tokenizer, text) if long else self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            if long:
+                return ids
+        if len(self.recent) >= CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        self.recent[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        for space in _SPACES:
-            text = text.replace(space, " ")
-        words = text.split(" ")
-        known = self.known
-        if new := {w for w in words if w not in known}:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = set(words)
-            short = [w for w in new if len(w) <= LONG_WORD]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
-            long = [w for w in new if len(w) > LONG_WORD]
-            ids += [encode_long(self.tokenizer, w) for w in long]
-            known.update((w, np.array(i, "<u4").tobytes()) for w, i in zip(short + long, ids, strict=True))
-        return b"".join(map(known.__getitem__, words))
+        data = text.encode()
+        if self.folds_case:  # ASCII letters only; names of special tokens keep their case
+            folded = data.lower()
+            data = data if any(s in folded for s in self.special) else folded
+        return b"".join([self.recent.get(w) or self._ids(w) for w in data.split()])
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ``ids``; without a decoder that is the tokens joined by spaces."""
+        values = np.frombuffer(ids, "<u4").tolist()
+        if self.tokenizer.decoder is None:
+            return " ".join(map(self.tokens.__getitem__, values))
+        return self.tokenizer.decode(values, skip_special_tokens=False)
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -128,40 +147,30 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, limit: int = 8 << 20) ->
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema)], schema=schema)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
+                 decode: bool = False) -> DataFrame:
     """Per row: its id, ``n_tokens`` and ``ids``, the tokens as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and has no tokens.  Every row gives one row, also if ids
-    repeat or are null.  ``tokenizer_path`` names a tokenizer file that every executor has,
-    whose normalizer or splitting drops white space.
+    With ``decode`` the text decoded from the ids is added as ``decoded``.  A null text
+    counts as empty and has no tokens.  Every row gives one row, also if ids repeat or are
+    null.  ``tokenizer_path`` names a tokenizer file that every executor has, whose
+    normalizer or splitting drops white space.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
-        rows = ((d.as_py(), encoder.encode(t.as_py() or "")) for b in batches for d, t in zip(b[0], b[1]))
-        yield from _batches((((d, len(i) // 4, i), len(i)) for d, i in rows), schema)
-
-    return docs.select(docs[id_column].cast("bigint"), docs[text_column]).mapInArrow(encode, StructType([
-        StructField("doc_id", LongType()), StructField("n_tokens", LongType()), StructField("ids", BinaryType())]))
-
-
-def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded``, the text of ``ids``, to the columns of ``encode_texts``."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    fields = [("doc_id", pa.int64(), LongType()), ("n_tokens", pa.int64(), LongType()), ("ids", pa.binary(), BinaryType())]
+    fields += [("decoded", pa.string(), StringType())] * decode
+    schema = pa.schema([f[:2] for f in fields])
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        plain = tokenizer.decoder is None  # then a text is its tokens, joined by spaces
-        tokens = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)] if plain else []
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = WordCoder(tokenizer_path)
 
-        def text(ids: list[int]) -> str:
-            return " ".join(map(tokens.__getitem__, ids)) if plain else tokenizer.decode(ids, skip_special_tokens=False)
+        def rows() -> Iterator[tuple[tuple, int]]:
+            for batch in batches:
+                for doc_id, text in zip(batch[0], batch[1], strict=True):
+                    ids = coder.encode(text.as_py() or "")
+                    text = [coder.decode(ids)] * decode
+                    yield (doc_id.as_py(), len(ids) // 4, ids, *text), len(ids) * (3 if decode else 1)
 
-        rows = ((d.as_py(), n.as_py(), i.as_py()) for b in batches for d, n, i in zip(b[0], b[1], b[2]))
-        yield from _batches((((d, n, i, text(np.frombuffer(i, "<u4").tolist())), 8 * len(i)) for d, n, i in rows), schema)
+        yield from _batches(rows(), schema)
 
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decode, StructType([
-        *encoded.select("doc_id", "n_tokens", "ids").schema.fields, StructField("decoded", StringType())]))
+    return docs.select(docs[id_column].cast("bigint"), docs[text_column]).mapInArrow(
+        code, StructType([StructField(name, kind) for name, _, kind in fields]))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import bpe, exact_dedup, warc
+from meterlens.llm import bpe, exact_dedup, repeats, toxicity, warc
+from meterlens.llm import near_duplicates as near_dup
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -37,7 +38,31 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their token ids and of the text decoded from them."""
-    path = tokenizer_path()
-    coded = bpe.decode_ids(bpe.encode_texts(table(spark, tables_dir, "documents"), path), path)
+    coded = bpe.encode_texts(table(spark, tables_dir, "documents"), tokenizer_path(), decode=True)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document, and its number of links to different texts."""
+    return near_dup.near_duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """Splits documents by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores of all documents; rows of fold 2 are held out of training."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    labelled = docs.join(labels.where(_fold(4) != 2).select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(labelled))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents have."""
+    kept = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
