@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import bpe, exact_dedup, repeats, toxicity, warc
+from meterlens.llm import bpe, decontamination, exact_dedup, language_model, quality, repeats, secrets, toxicity, warc
 from meterlens.llm import near_duplicates as near_dup
+from meterlens.session import fresh_path
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -66,3 +67,39 @@ def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents have."""
     kept = repeats.remove_repeats(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents contain which benchmark texts, word for word or with some words replaced."""
+    return decontamination.find_benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents from their text and the record of their site; a site's sections are its languages."""
+    docs = table(spark, tables_dir, "documents")
+    labelled = docs.join(table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
+    return quality.score_quality(docs, quality.fit_classifier(labelled), path=docs.lang)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probabilities of all documents; rows of fold 2 are held out of the counts."""
+    docs = table(spark, tables_dir, "documents")
+    scored = language_model.score_texts(docs, docs.where(_fold(7) != 2))
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possible secrets in all documents, each with the probability that it is one.
+
+    Training labels come from the texts: a value with digits that is assigned to a named
+    credential is a secret; a candidate without digits, or without such a name near it, is not.
+    The dictionary comes from the benchmark texts.  Secrets themselves are shown as digests.
+    """
+    found = secrets.find_candidates(table(spark, tables_dir, "documents"))
+    pieces = table(spark, tables_dir, "benchmark").select(F.explode(secrets.dictionary_pieces(F.col("text"))).alias("piece"))
+    path = fresh_path(spark, "candidates")
+    secrets.add_features(found, pieces).write.parquet(path)
+    found = spark.read.parquet(path)
+    label = ((F.col("named") + F.col("assigned") == 2) & (F.col("digits") > 0)).cast("int")
+    judged = secrets.judge(found, secrets.fit_forest(found.withColumn("label", label)))
+    return judged.select("doc_id", "position", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")

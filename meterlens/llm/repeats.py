@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.words import Words, mix, slices, split_words, windows
+from meterlens.llm.words import Words, mix, packed, slices, split_words, windows
 
 WINDOW = 13
 LONGEST = (2, 4, 6)  # words in a symbol after each round
@@ -88,16 +88,10 @@ def _ask(ids: np.ndarray, keys: np.ndarray, n_shards: int, kind: type, earlier:
     group, ids, keys = group[order], ids[order], keys[order] if kind is np.uint64 else (keys[order] >> np.uint64(32)).astype(kind)
     cuts = np.flatnonzero(np.diff(group, prepend=-1))
     bounds = np.append(cuts, len(group))
-    return pa.RecordBatch.from_arrays([pa.array(group[cuts], pa.int32()), _binaries(ids, bounds), _binaries(keys, bounds)],
+    return pa.RecordBatch.from_arrays([pa.array(group[cuts], pa.int32()), packed(ids, bounds), packed(keys, bounds)],
                                       names=["shard", "doc_ids", "keys"])
 
 
-def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of consecutive parts of an array."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def _answers(asked: DataFrame, n_shards: int, kind: type, earlier: bool) -> DataFrame:
     """Per document, the keys that another document has too; with ``earlier``, one with a smaller id."""
     def answer(table: pa.Table) -> pa.Table:
@@ -117,7 +111,7 @@ def _answers(asked: DataFrame, n_shards: int, kind: type, earlier: bool) -> Data
         order = np.argsort(ids, kind="stable")
         ids, keys = ids[order], keys[order]
         cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else np.zeros(0, int)
-        return pa.table({"doc_id": ids[cuts], "keys": _binaries(keys, np.append(cuts, len(ids)))})
+        return pa.table({"doc_id": ids[cuts], "keys": packed(keys, np.append(cuts, len(ids)))})
 
     return asked.groupBy("shard").applyInArrow(answer, "doc_id bigint, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
 

@@ -115,3 +115,9 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out = out * np.uint64(_BASE) + hashes[k:k + n]
     return mix(out)
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of consecutive parts of an array."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
