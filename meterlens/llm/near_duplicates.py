@@ -197,7 +197,8 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     pairs = _written(pairs, "candidate-pairs")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    grams = _written(docs.join(named, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary"), "n-grams")
+    # The ids grow with the documents, so they are merged and never broadcast.
+    grams = _written(docs.join(named.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary"), "n-grams")
     sides = [grams.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
     links = _written(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b")
                      .mapInArrow(_verified(similarity), "a bigint, b bigint"), "links")
