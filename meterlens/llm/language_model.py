@@ -33,6 +33,7 @@ FILTER_BYTES = 256 << 20
 SHARD_BYTES = 16 << 20
 CONTEXT_WEIGHT = 20.0
 END = mix(np.array([7], np.uint64))[0]  # the token that ends each text
+SUMS = ("n_tokens", "n_known", "logs", "score")
 _COUNTS = "shard int, kind int, keys binary, counts binary"
 
 
@@ -216,22 +217,37 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
 
     def known(key, asked: pa.Table, stored: pa.Table) -> pa.Table:
         """Sums over the words that texts sent to this shard; finished sums pass."""
-        columns = ["doc_id", "n_tokens", "n_known", "logs", "score"]
-        if key[0].as_py() >= n_shards or not len(stored):
-            return asked.filter(pa.array([len(k) == 0 for k in asked["keys"].to_pylist()], pa.bool_())).select(columns)
-        ids, keys = (np.frombuffer(b"".join(asked[c].to_pylist()), t) for c, t in (("ids", np.int64), ("keys", np.uint64)))
-        have, counts = (np.frombuffer(stored[c][0].as_py(), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
-        at = np.minimum(np.searchsorted(have, keys), len(have) - 1)
-        counts = np.where(have[at] == keys, counts[at], 0)
-        docs_, owner = np.unique(ids, return_inverse=True)
-        zero = np.zeros(len(docs_))
-        return pa.table(dict(zip(columns, (docs_, zero.astype(np.int64), np.bincount(owner, counts > 0, len(docs_)).astype(np.int64),
-                                           np.bincount(owner, np.log10(counts + 1.0), len(docs_)).astype(float), zero), strict=True)))
+        done = asked.filter(pa.array([len(k) == 0 for k in asked["keys"].to_pylist()], pa.bool_()))
+        ids, values = done["doc_id"].to_numpy(), np.stack([done[c].to_numpy().astype(float) for c in SUMS], axis=1)
+        if key[0].as_py() < n_shards:
+            ids, keys = (np.frombuffer(b"".join(asked[c].to_pylist()), t) for c, t in (("ids", np.int64), ("keys", np.uint64)))
+            counts = np.zeros(len(keys))
+            if len(stored) and len(stored["keys"][0].as_py()):
+                have, of = (np.frombuffer(stored[c][0].as_py(), t) for c, t in (("keys", np.uint64), ("counts", np.int64)))
+                at = np.minimum(np.searchsorted(have, keys), len(have) - 1)
+                counts = np.where(have[at] == keys, of[at], 0)
+            ids, owner = np.unique(ids, return_inverse=True)
+            values = np.zeros((len(ids), len(SUMS)))
+            values[:, 1] = np.bincount(owner, counts > 0, len(ids))
+            values[:, 2] = np.bincount(owner, np.log10(counts + 1.0), len(ids))
+        bucket = ids % n_shards
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        bounds = np.append(cuts, len(ids))
+        return pa.table({"bucket": pa.array(bucket[order][cuts], pa.int32()), "ids": packed(ids[order], bounds),
+                         "sums": packed(values[order].ravel(), bounds * len(SUMS))})
+
+    def gather(table: pa.Table) -> pa.Table:
+        """One row per document from all shards' sums."""
+        ids, owner = np.unique(np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64), return_inverse=True)
+        values = np.frombuffer(b"".join(table["sums"].to_pylist()), float).reshape(-1, len(SUMS))
+        sums = [np.bincount(owner, v, len(ids)).astype(float) for v in values.T]
+        return pa.table({"doc_id": ids, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "logs": sums[2], "score": sums[3]})
 
     asked = docs.mapInArrow(score, "shard int, doc_id bigint, n_tokens bigint, n_known bigint, logs double, score double, ids binary, keys binary")
-    sums = asked.groupBy("shard").cogroup(shards.select("shard", "keys", "counts").groupBy("shard")).applyInArrow(
-        known, "doc_id bigint, n_tokens bigint, n_known bigint, logs double, score double")
-    whole = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score")])
+    whole = (asked.groupBy("shard").cogroup(shards.select("shard", "keys", "counts").groupBy("shard"))
+             .applyInArrow(known, "bucket int, ids binary, sums binary")
+             .groupBy("bucket").applyInArrow(gather, "doc_id bigint, n_tokens bigint, n_known bigint, logs double, score double"))
     return whole.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                         (F.col("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
 

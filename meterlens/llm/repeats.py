@@ -108,22 +108,32 @@ def _answers(asked: DataFrame, n_shards: int, kind: type, earlier: bool) -> Data
             else:
                 repeated[:-1] |= ~fresh
             ids, keys = ids[repeated], keys[repeated]
+        bucket = ids % n_shards
+        order = np.lexsort((ids, bucket))
+        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        bounds = np.append(cuts, len(ids))
+        return pa.table({"bucket": pa.array(bucket[order][cuts], pa.int32()), "doc_ids": packed(ids[order], bounds), "keys": packed(keys[order], bounds)})
+
+    def gather(table: pa.Table) -> pa.Table:
+        """One row per document from all shards' answers."""
+        ids, keys = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("doc_ids", np.int64), ("keys", kind)))
         order = np.argsort(ids, kind="stable")
         ids, keys = ids[order], keys[order]
-        cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else np.zeros(0, int)
+        cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
         return pa.table({"doc_id": ids[cuts], "keys": packed(keys, np.append(cuts, len(ids)))})
 
-    return asked.groupBy("shard").applyInArrow(answer, "doc_id bigint, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+    found = asked.groupBy("shard").applyInArrow(answer, "bucket int, doc_ids binary, keys binary")
+    return found.groupBy("bucket").applyInArrow(gather, "doc_id bigint, keys binary")
 
 
 def _answered(words: Words, found: pa.Array, keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Which of the keys are among the answers for their text."""
     out = np.zeros(len(keys), bool)
     starts = np.searchsorted(owner, np.arange(len(found) + 1))
-    for i, parts in enumerate(found.to_pylist()):
-        if parts and starts[i] < starts[i + 1]:
+    for i, answer in enumerate(found.to_pylist()):
+        if answer and starts[i] < starts[i + 1]:
             own = slice(starts[i], starts[i + 1])
-            out[own] = np.isin(keys[own], np.frombuffer(b"".join(parts), keys.dtype))
+            out[own] = np.isin(keys[own], np.frombuffer(answer, keys.dtype))
     return out
 
 
