@@ -36,10 +36,10 @@ def test_toxicity_learns_made_up_insults(spark):
 
 
 def test_toxicity_of_neighbouring_texts_is_independent():
-    model = toxicity.train(["a b c", "d e", "f", ""] * 5, np.array([1, 0, 0, 0] * 5), epochs=2)
+    model = toxicity.train(*toxicity._buckets(pa.array(["a b c", "d e", "f", ""] * 5)), np.array([1, 0, 0, 0] * 5), epochs=2)
     texts, tables = ["a b c", None, "d", "x y z w"], model.tables()
-    alone = [model.scores(pa.array([t], pa.string()), tables)[0] for t in texts]
-    assert np.allclose(alone, model.scores(pa.array(texts, pa.string()), tables))
+    alone = [model.scores(*toxicity._buckets(pa.array([t], pa.string())), tables)[0] for t in texts]
+    assert np.allclose(alone, model.scores(*toxicity._buckets(pa.array(texts, pa.string())), tables))
 
 
 def test_toxicity_without_labels(spark):
