@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.session import fresh_path
+
 MAX_TRAINING_ROWS = 20_000
 CERTAIN = 1e-4  # scores stay this far from 0 and 1
 
@@ -79,7 +81,10 @@ def score_quality(docs: DataFrame, model, id_column: str = "doc_id", text_column
         rows = rows.withColumn("evidence", vector_to_array("probability")[1])
     else:
         rows = rows.withColumn("evidence", F.lit(0.5))
-    rows = rows.select("doc_id", "host", "path", "evidence")
+    # Written once, as the sums and the scores read it several times.
+    written = fresh_path(docs.sparkSession, "evidence")
+    rows.select("doc_id", "host", "path", "evidence").write.parquet(written)
+    rows = docs.sparkSession.read.parquet(written)
 
     paths = rows.groupBy("host", "path").agg(F.sum("evidence").alias("good"), F.count(F.lit(1)).alias("n"))
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
