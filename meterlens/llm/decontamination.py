@@ -25,14 +25,18 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda w: w != "")
 
 
-def _seeds(codes: Column) -> Column:
-    """Every mask's hash at every position, as structs of ``at`` and ``seed``."""
-    def at(mask: int, pattern: str) -> Column:
+def _seeds(texts: DataFrame, key: str, at: str) -> DataFrame:
+    """Every mask's hash at every position of ``codes``: ``key``, the position and ``seed``."""
+    places = F.size("codes") - (SPAN - 1)
+
+    def seeds(mask: int, pattern: str) -> Column:
         kept = [i for i, c in enumerate(pattern) if c == "1"]
-        return F.transform(F.sequence(F.lit(1), F.size(codes) - SPAN + 1), lambda p: F.struct(
-            p.alias("at"), F.xxhash64(F.lit(mask), *[F.get(codes, p + (i - 1)) for i in kept]).alias("seed")))
+        return F.transform(F.sequence(F.lit(0), places - 1), lambda p: F.xxhash64(F.lit(mask), *[F.get("codes", p + i) for i in kept]))
 
-    return F.when(F.size(codes) >= SPAN, F.flatten(F.array(*[at(m, p) for m, p in enumerate(MASKS)])))
+    # The masks' arrays have equal length, so the place in the joined array tells the position.
+    every = F.flatten(F.array(*[seeds(m, p) for m, p in enumerate(MASKS)]))
+    found = texts.where(places > 0).select(key, places.alias("places"), F.posexplode(every).alias("place", "seed"))
+    return found.select(key, (F.col("place") % F.col("places")).alias(at), "seed")
 
 
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -50,8 +54,7 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: st
     texts = docs.where(docs[id_column].isNotNull()).select(docs[id_column].cast("bigint").alias("doc_id"), words_of(docs[text_column]).alias("words"))
     coded = texts.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
 
-    item_seeds = items.select("item_id", F.explode(_seeds(F.col("codes"))).alias("s")).select("item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"))
-    doc_seeds = coded.select("doc_id", F.explode(_seeds(F.col("codes"))).alias("s")).select("doc_id", F.col("s.at").alias("doc_at"), F.col("s.seed").alias("seed"))
+    item_seeds, doc_seeds = _seeds(items, "item_id", "item_at"), _seeds(coded, "doc_id", "doc_at")
     hits = doc_seeds.join(item_seeds, "seed").select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
 
     # Per hit, the document's words under the item: positions before the document's start count as different.
