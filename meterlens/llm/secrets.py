@@ -46,20 +46,26 @@ def dictionary_pieces(texts: Column) -> Column:
 
 
 def _pieces(word: Column) -> Column:
-    return F.when(F.length(word) >= 3, F.transform(F.sequence(F.lit(1), F.length(word) - 2), lambda i: F.substr(word, i, F.lit(3)))).otherwise(F.array().cast("array<string>"))
+    letters = F.split(word, "")
+    after = lambda n: F.slice(letters, n + 1, F.greatest(F.size(letters), F.lit(1)))
+    join = lambda a, b: F.concat(a, b)
+    pieces = F.zip_with(F.zip_with(letters, after(1), join), after(2), join)
+    return F.filter(pieces, lambda p: F.length(p) == 3)  # null past the end
 
 
 def add_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the forest's inputs.  ``dictionary`` has the column ``piece``, see ``dictionary_pieces``."""
     known = dictionary.select("piece").distinct().withColumn("known", F.lit(1))
-    covered = (candidates.select("candidate").distinct().select("candidate", F.explode(_pieces(F.lower("candidate"))).alias("piece"))
-               .join(known, "piece", "left").groupBy("candidate").agg(F.avg(F.coalesce("known", F.lit(0))).alias("coverage")))
+    # Pieces carry a key instead of the word, so a very long word isn't repeated for each of them.
+    candidates = candidates.withColumn("key", F.xxhash64("candidate"))
+    covered = (candidates.select("key", "candidate").distinct().select("key", F.explode(_pieces(F.lower("candidate"))).alias("piece"))
+               .join(known, "piece", "left").groupBy("key").agg(F.avg(F.coalesce("known", F.lit(0))).alias("coverage")))
     word, size = F.col("candidate"), F.length("candidate")
     kinds = F.translate(F.regexp_replace(F.regexp_replace(F.regexp_replace(word, r"\p{Lu}+", "A"), r"\p{Ll}+", "a"), r"[0-9]+", "0"), " ", "")
     share = lambda pattern: (size - F.length(F.regexp_replace(word, pattern, ""))) / size
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     around = F.concat_ws(" ", "before", "after")
-    return candidates.join(covered, "candidate").withColumns({
+    return candidates.join(covered, "key").drop("key").withColumns({
         "length": F.log(size.cast("double")), "changes": (F.length(kinds) - 1) / size, "digits": share("[0-9]"), "capitals": share(r"\p{Lu}"),
         "variety": F.size(F.array_distinct(F.split(word, ""))) / F.least(size, F.lit(64)),
         "path_depth": F.size(F.split("path", "/")).cast("double"), "path_dummy": flag(F.col("path").rlike(DUMMIES)),
