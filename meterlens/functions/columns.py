@@ -94,3 +94,14 @@ def confidence_label(support: Column) -> Column:
 def cap1(col: Column) -> Column:
     """Cap a score at 1."""
     return F.least(col, F.lit(1.0))
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum as a double that does not depend on row order; null without values.
+
+    Values that fit are summed as decimals.  One too large for that is added as a double,
+    so it changes only its own group's sum.
+    """
+    fits = value.try_cast("decimal(28,6)")
+    small, large = F.sum(fits), F.sum(F.when(fits.isNull(), value))
+    return F.when(large.isNull(), small.cast("double")).otherwise(F.coalesce(small.cast("double"), F.lit(0.0)) + large)

@@ -114,7 +114,10 @@ def _solver(rcond: float):
                 cov[:, i - 1, j - 1] = v
                 cov[:, j - 1, i - 1] = v
             cy = np.stack([pdf[f"c{i}y"].to_numpy(dtype=float) for i in range(1, 6)], axis=1)
-            beta = np.einsum("kij,kj->ki", np.linalg.pinv(cov, rcond=rcond, hermitian=True), cy)
+            # A group with an unusable value gets no coefficients; the others are solved as usual.
+            sound = np.isfinite(cov).all(axis=(1, 2)) & np.isfinite(cy).all(axis=1)
+            beta = np.full((k, 5), np.nan)
+            beta[sound] = np.einsum("kij,kj->ki", np.linalg.pinv(cov[sound], rcond=rcond, hermitian=True), cy[sound])
             means = np.stack([pdf[f"mean_x{i}"].to_numpy(dtype=float) for i in range(1, 6)], axis=1)
             intercept = pdf["mean_y"].to_numpy(dtype=float) - (beta * means).sum(axis=1)
             out = pd.DataFrame({"building_id": pdf["building_id"], "utility_type": pdf["utility_type"],

@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import DEFAULT_ELECTRICITY_FACTOR, DEFAULT_GAS_FACTOR, DEFAULT_PENALTY_RATE
-from meterlens.functions.columns import round_half_even
-
-EXACT = "decimal(38,6)"
+from meterlens.functions.columns import exact_sum, round_half_even
 
 EMISSION_COLUMNS = ["building_id", "electricity_kwh", "gas_therms", "electricity_mtco2e", "gas_mtco2e",
                     "annual_emissions_mtco2e", "electricity_mtco2e_per_kwh", "gas_mtco2e_per_therm"]
@@ -24,7 +22,7 @@ COMPLIANCE_COLUMNS = ["building_id", "mode", "annual_emissions_mtco2e", "emissio
 def _energy_sums(fragments: DataFrame, keys: list[str]) -> DataFrame:
     def total(utility: str, unit: str) -> Column:
         match = (F.lower(F.col("utility_type")) == utility) & (F.lower(F.col("usage_unit")) == unit)
-        return F.coalesce(F.sum(F.when(match, F.col("usage").cast(EXACT))), F.lit(0).cast(EXACT)).cast("double")
+        return F.coalesce(exact_sum(F.when(match, F.col("usage"))), F.lit(0.0))
 
     return fragments.groupBy(*keys).agg(total("electricity", "kwh").alias("electricity_kwh"),
                                         total("gas", "therms").alias("gas_therms"))
@@ -57,7 +55,8 @@ def emissions_by_year(fragments: DataFrame, settings: DataFrame) -> DataFrame:
     yearly = fragments.withColumn("year", F.substring("billing_month", 1, 4).cast("int"))
     per_year = _with_emissions(_energy_sums(yearly, ["building_id", "year"]), settings, ["building_id", "year"])
     limits = settings.select("building_id", "emissions_limit_mtco2e")
-    excess = F.greatest(F.col("annual_emissions_mtco2e") - F.col("emissions_limit_mtco2e"), F.lit(0.0))
+    over = F.col("annual_emissions_mtco2e") - F.col("emissions_limit_mtco2e")
+    excess = F.when(over.isNotNull(), F.greatest(over, F.lit(0.0)))
     return (per_year.join(limits, "building_id", "left")
             .select("building_id", "year", "electricity_kwh", "gas_therms", "annual_emissions_mtco2e",
                     round_half_even(excess, 6).alias("excess_emissions_mtco2e"),

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.config import KBTU_PER_KWH, KBTU_PER_THERM
-from meterlens.functions.columns import round_half_even
-
-EXACT = "decimal(38,6)"
+from meterlens.functions.columns import exact_sum, round_half_even
 
 
 def consolidate_months(fragments: DataFrame) -> DataFrame:
@@ -16,16 +14,16 @@ def consolidate_months(fragments: DataFrame) -> DataFrame:
     return fragments.groupBy("building_id", "utility_type", "billing_month").agg(
         F.count(F.lit(1)).alias("fragment_count"),
         F.sum("days").cast("long").alias("days_covered"),
-        round_half_even(F.sum(F.col("usage").cast(EXACT)).cast("double"), 6).alias("usage"),
-        round_half_even(F.sum(F.col("cost").cast(EXACT)).cast("double"), 6).alias("cost"))
+        round_half_even(exact_sum(F.col("usage")), 6).alias("usage"),
+        round_half_even(exact_sum(F.col("cost")), 6).alias("cost"))
 
 
 def consolidated_fragments(fragments: DataFrame) -> DataFrame:
     """Fragments summed per building, fuel and month, in the fragment layout (no upload or line)."""
     return fragments.groupBy("building_id", "utility_type", "usage_unit", "billing_month").agg(
         F.min("billing_start").alias("billing_start"), F.max("billing_end").alias("billing_end"),
-        round_half_even(F.sum(F.col("usage").cast(EXACT)).cast("double"), 6).alias("usage"),
-        round_half_even(F.sum(F.col("cost").cast(EXACT)).cast("double"), 6).alias("cost"),
+        round_half_even(exact_sum(F.col("usage")), 6).alias("usage"),
+        round_half_even(exact_sum(F.col("cost")), 6).alias("cost"),
         F.sum("days").cast("int").alias("days")).select(
         "building_id", F.lit(None).cast("long").alias("upload_id"), F.lit(None).cast("int").alias("source_row"),
         "billing_month", "billing_start", "billing_end", "utility_type", "usage", "usage_unit", "cost", "days")
@@ -94,8 +92,6 @@ def monthly_load(fragments: DataFrame) -> DataFrame:
     elec = (F.col("utility_type") == "electricity") & (F.col("usage_unit") == "kwh")
     gas = (F.col("utility_type") == "gas") & (F.col("usage_unit") == "therms")
     return fragments.groupBy("billing_month").agg(
-        round_half_even(F.coalesce(F.sum(F.when(elec, F.col("usage").cast(EXACT))), F.lit(0).cast(EXACT))
-                        .cast("double"), 6).alias("electricity_kwh"),
-        round_half_even(F.coalesce(F.sum(F.when(gas, F.col("usage").cast(EXACT))), F.lit(0).cast(EXACT))
-                        .cast("double"), 6).alias("gas_therms"),
+        round_half_even(F.coalesce(exact_sum(F.when(elec, F.col("usage"))), F.lit(0.0)), 6).alias("electricity_kwh"),
+        round_half_even(F.coalesce(exact_sum(F.when(gas, F.col("usage"))), F.lit(0.0)), 6).alias("gas_therms"),
         F.count_distinct("building_id").alias("buildings"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.functions.columns import round_half_even
+from meterlens.functions.columns import exact_sum, round_half_even
 from meterlens.operators.recommendations import trace_lines
 
 REPORT_COLUMNS = ["building_id", "section_order", "section", "line_order", "label", "text"]
@@ -27,8 +27,8 @@ def kpis(expected: DataFrame, emitted: DataFrame, findings: DataFrame, ranked: D
     elec = F.col("utility_type") == "electricity"
     gas = F.col("utility_type") == "gas"
     sums = expected.groupBy("building_id").agg(
-        F.sum(F.when(elec, F.col("usage").cast("decimal(38,6)"))).cast("double").alias("_e"),
-        F.sum(F.when(gas, F.col("usage").cast("decimal(38,6)"))).cast("double").alias("_g"),
+        exact_sum(F.when(elec, F.col("usage"))).alias("_e"),
+        exact_sum(F.when(gas, F.col("usage"))).alias("_g"),
         F.sum(F.when(elec, F.col("predicted_usage"))).alias("_ep"),
         F.sum(F.when(gas, F.col("predicted_usage"))).alias("_gp"))
     counts_f = findings.groupBy("building_id").agg(F.count(F.lit(1)).alias("_nf"))

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from meterlens.operators import bills as bill_ops
@@ -37,6 +38,7 @@ from meterlens.sources.bills import LINE_COLUMNS
 from meterlens.sources.tables import UTILITY_BILLS
 
 EXACT = "decimal(38,6)"
+TOTALS = f"building_id bigint, kwh {EXACT}, therms {EXACT}, fragment_count bigint, batch_id int"
 # Hash buckets of the line store; a batch re-reads only the buckets of the uploads it touches.
 BUCKETS = 64
 
@@ -72,11 +74,14 @@ class StreamStore:
         return os.path.join(self.root, "energy_totals")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _state(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A state table; empty as long as no batch has written rows to it."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -130,7 +135,7 @@ class BillStreamProcessor:
                     .select(F.col("replaces_upload_id").alias("upload_id")))
         affected = touched.unionByName(replaced).distinct().withColumn("bucket", _bucket())
 
-        stored_lines = spark.read.parquet(store.lines).where(F.col("batch_id") <= batch_id)
+        stored_lines = _state(spark, store.lines, lines.schema).where(F.col("batch_id") <= batch_id)
         received = stored_lines.join(affected, ["bucket", "upload_id"], "left_semi").select(*LINE_COLUMNS)
         ingestion = bill_ops.ingest(self.uploads, received)
         owners = self.uploads.select("upload_id", "building_id")
@@ -142,37 +147,27 @@ class BillStreamProcessor:
                     .withColumn("batch_id", F.lit(batch_id)))
 
         # Energy before this batch, for the affected uploads only.
-        previous_versions = _read(spark, store.versions)
-        if previous_versions is not None:
-            previous_versions = previous_versions.where(F.col("batch_id") < batch_id)
-            old = latest_rows(previous_versions.join(affected.select("upload_id"), "upload_id", "left_semi"),
-                              spark.read.parquet(store.fragments).where(F.col("batch_id") < batch_id), "upload_id")
-        else:
-            old = None
+        previous = _state(spark, store.versions, version.schema).where(F.col("batch_id") < batch_id)
+        old = latest_rows(previous.join(affected.select("upload_id"), "upload_id", "left_semi"),
+                          _state(spark, store.fragments, fragments.schema).where(F.col("batch_id") < batch_id), "upload_id")
 
         _write_partitions(version, store.versions, ["batch_id"])
         _write_partitions(fragments, store.fragments, ["batch_id"])
         _write_partitions(messages, store.messages, ["batch_id"])
 
-        new_sums = _energy_sums(spark.read.parquet(store.fragments).where(F.col("batch_id") == batch_id))
-        delta = new_sums
-        if old is not None:
-            old_sums = _energy_sums(old).select(
-                "building_id", (-F.col("kwh")).alias("kwh"), (-F.col("therms")).alias("therms"),
-                (-F.col("fragment_count")).alias("fragment_count"))
-            delta = new_sums.unionByName(old_sums).groupBy("building_id").agg(
-                F.sum("kwh").cast(EXACT).alias("kwh"), F.sum("therms").cast(EXACT).alias("therms"),
-                F.sum("fragment_count").alias("fragment_count"))
+        new_sums = _energy_sums(_state(spark, store.fragments, fragments.schema).where(F.col("batch_id") == batch_id))
+        old_sums = _energy_sums(old).select(
+            "building_id", (-F.col("kwh")).alias("kwh"), (-F.col("therms")).alias("therms"),
+            (-F.col("fragment_count")).alias("fragment_count"))
+        delta = new_sums.unionByName(old_sums).groupBy("building_id").agg(
+            F.sum("kwh").cast(EXACT).alias("kwh"), F.sum("therms").cast(EXACT).alias("therms"),
+            F.sum("fragment_count").alias("fragment_count"))
         buildings = version.select("building_id").where(F.col("building_id").isNotNull()).distinct()
-        prior = _read(spark, store.totals)
+        prior = _state(spark, store.totals, TOTALS).where(F.col("batch_id") < batch_id)
         base = buildings.withColumn("kwh", F.lit(0).cast(EXACT)).withColumn("therms", F.lit(0).cast(EXACT)) \
             .withColumn("fragment_count", F.lit(0).cast("long"))
-        parts = [base, delta.join(buildings, "building_id", "left_semi")]
-        if prior is not None:
-            prior_latest = latest_rows(prior.where(F.col("batch_id") < batch_id).select("building_id", "batch_id"),
-                                       prior.where(F.col("batch_id") < batch_id), "building_id")
-            parts.append(prior_latest.join(buildings, "building_id", "left_semi")
-                         .select("building_id", "kwh", "therms", "fragment_count"))
+        latest = latest_rows(prior.select("building_id", "batch_id"), prior, "building_id")
+        parts = [base, delta.join(buildings, "building_id", "left_semi"), latest.join(buildings, "building_id", "left_semi")]
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p.select("building_id", "kwh", "therms", "fragment_count"))

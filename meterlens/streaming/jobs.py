@@ -22,7 +22,7 @@ def _run(spark: SparkSession, tables_dir: str) -> StreamStore:
     def load_uploads(session: SparkSession) -> DataFrame:
         return read_table(session, tables_dir, "bill_uploads")
 
-    run_bill_stream(spark, tables_dir.rstrip("/"), load_uploads, store, glob="utility_bills.parquet")
+    run_bill_stream(spark, f"{tables_dir.rstrip('/')}/utility_bills.parquet", load_uploads, store, glob="*")
     return store
 
 
