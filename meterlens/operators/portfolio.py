@@ -81,7 +81,7 @@ def action_rollup(ranked: DataFrame, templates: DataFrame) -> DataFrame:
         F.count_if(F.col("rank") == 1).alias("top_rank_count"),
         F.avg("ranking_score").alias("mean_score"))
     bounds = templates.select("recommendation_code", "usd_low", "usd_high").dropDuplicates(["recommendation_code"])
-    return (per_action.join(F.broadcast(bounds), "recommendation_code", "left")
+    return (per_action.join(bounds, "recommendation_code", "left")
             .select("recommendation_code", "buildings", "top_rank_count", "mean_score",
                     (F.col("buildings") * F.col("usd_low")).alias("usd_low"),
                     (F.col("buildings") * F.col("usd_high")).alias("usd_high")))

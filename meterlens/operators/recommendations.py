@@ -23,12 +23,9 @@ def catalog(spark: SparkSession) -> DataFrame:
 
 
 def match_recommendations(findings: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each finding expanded into its code's templates; unknown codes give nothing.
-
-    The catalog has one row per template, a few dozen at most, so it is broadcast.
-    """
+    """Each finding expanded into its code's templates; unknown codes give nothing."""
     return (findings.drop("title", "description")
-            .join(F.broadcast(templates.withColumnRenamed("finding_code", "code")), "code")
+            .join(templates.withColumnRenamed("finding_code", "code"), "code")
             .select("building_id", F.col("code").alias("source_diagnostic_code"), "recommendation_code",
                     "title", "category", "difficulty", "base_score", "severity", "confidence", "evidence"))
 

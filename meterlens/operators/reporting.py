@@ -66,28 +66,33 @@ def _fmt(c: Column, places: int) -> Column:
 
 def narrative(buildings: DataFrame, emitted: DataFrame, findings: DataFrame, ranked: DataFrame,
               compliance: DataFrame, modes: DataFrame, audited: DataFrame) -> DataFrame:
-    """Five plain sentences per audited building."""
+    """Five plain sentences per building, also for one that could not be audited."""
     leading = findings.groupBy("building_id").agg(
         F.array_join(F.slice(F.array_sort(F.collect_list(F.struct("rule_order", "title"))), 1, 3)["title"],
                      "; ").alias("_titles"))
     top = ranked.where(F.col("rank") == 1).select("building_id", F.col("title").alias("_top"))
-    joined = (audited.select("building_id").distinct()
-              .join(buildings.select("building_id", "building_name", "building_type"), "building_id", "left")
+    joined = (buildings.select("building_id", "building_name", "building_type")
+              .join(audited.select("building_id").distinct().withColumn("_audited", F.lit(True)), "building_id", "left")
               .join(emitted.select("building_id", "annual_emissions_mtco2e"), "building_id", "left")
               .join(leading, "building_id", "left")
               .join(top, "building_id", "left")
               .join(compliance.select("building_id", "compliant", "excess_emissions_mtco2e",
                                       "penalty_estimate_usd", "mode"), "building_id", "left")
               .join(modes.select("building_id", "compliance_mode"), "building_id", "left"))
-    s1 = F.format_string("%s (%s) was audited from its uploaded utility bills and supplied monthly weather.",
-                         F.col("building_name"), F.col("building_type"))
-    s2 = F.concat(F.lit("Estimated emissions over the billing history are "),
-                  _fmt(F.coalesce(F.col("annual_emissions_mtco2e"), F.lit(0.0)), 2), F.lit(" mtCO2e."))
-    s3 = F.when(F.col("_titles").isNull(), F.lit("No diagnostic rule flagged this building.")) \
+    source = F.when(F.col("_audited"), "was audited from its uploaded utility bills and supplied monthly weather.") \
+        .otherwise("could not be audited from its uploaded utility bills.")
+    s1 = F.format_string("%s (%s) %s", F.col("building_name"), F.col("building_type"), source)
+    s2 = F.when(F.col("annual_emissions_mtco2e").isNull(), F.lit("Estimated emissions are unavailable.")) \
+        .otherwise(F.concat(F.lit("Estimated emissions over the billing history are "),
+                            _fmt(F.col("annual_emissions_mtco2e"), 2), F.lit(" mtCO2e.")))
+    s3 = F.when(F.col("_audited").isNull(), F.lit("Diagnostic rules were not applied.")) \
+        .when(F.col("_titles").isNull(), F.lit("No diagnostic rule flagged this building.")) \
         .otherwise(F.concat(F.lit("Leading findings: "), F.col("_titles"), F.lit(".")))
     s4 = F.when(F.col("_top").isNull(), F.lit("No action is recommended at this time.")) \
         .otherwise(F.concat(F.lit("Top recommendation: "), F.col("_top"), F.lit(".")))
-    s5 = (F.when(F.col("mode").isNull(), F.lit("Compliance evaluation is off."))
+    s5 = (F.when(F.col("mode").isNull() & (F.coalesce(F.col("compliance_mode"), F.lit("none")) != "none"),
+                 F.lit("Compliance could not be evaluated with the building's settings."))
+          .when(F.col("mode").isNull(), F.lit("Compliance evaluation is off."))
           .when(F.col("compliant"), F.lit("Emissions are within the configured limit."))
           .otherwise(F.concat(F.lit("Emissions exceed the limit by "), _fmt(F.col("excess_emissions_mtco2e"), 2),
                               F.lit(" mtCO2e, with an estimated penalty of $"),
@@ -146,23 +151,24 @@ def report_quality_lines(quality: DataFrame) -> DataFrame:
         _line(3, "data_quality", 1, "Data quality", F.col("note")))))
 
 
-def report_totals(kpi: DataFrame, emitted: DataFrame, compliance: DataFrame) -> DataFrame:
-    """Formatted KPI, emission and compliance lines, or a note when a part is unavailable."""
-    joined = (kpi.join(emitted.select("building_id", "electricity_mtco2e", "gas_mtco2e",
+def report_totals(buildings: DataFrame, kpi: DataFrame, emitted: DataFrame, compliance: DataFrame) -> DataFrame:
+    """Formatted KPI, emission and compliance lines per building, or a note when a part is unavailable."""
+    joined = (buildings.select("building_id").join(kpi.withColumn("_audited", F.lit(True)), "building_id", "left")
+              .join(emitted.select("building_id", "electricity_mtco2e", "gas_mtco2e",
                                       F.col("annual_emissions_mtco2e").alias("_total")), "building_id", "left")
               .join(compliance.select("building_id", "mode", F.col("annual_emissions_mtco2e").alias("_c_emit"),
                                       "emissions_limit_mtco2e", "excess_emissions_mtco2e",
                                       F.col("penalty_estimate_usd").alias("_c_pen"), "compliant"),
                     "building_id", "left"))
-    kpi_lines = F.array(
-        _line(4, "kpis", 1, "Annual electricity (kWh)", _fmt(F.col("annual_electricity_kwh"), 1)),
-        _line(4, "kpis", 2, "Annual gas (therms)", _fmt(F.col("annual_gas_therms"), 1)),
-        _line(4, "kpis", 3, "Electricity gap (kWh)", _fmt(F.col("electricity_gap_kwh"), 1)),
-        _line(4, "kpis", 4, "Gas gap (therms)", _fmt(F.col("gas_gap_therms"), 1)),
-        _line(4, "kpis", 5, "Annual emissions (mtCO2e)", _fmt(F.col("annual_emissions_mtco2e"), 3)),
-        _line(4, "kpis", 6, "Diagnostics", F.col("diagnostic_count").cast("string")),
-        _line(4, "kpis", 7, "Recommendations", F.col("recommendation_count").cast("string")),
-    )
+    kpi_lines = F.when(F.col("_audited").isNull(), F.array(
+        _line(4, "kpis", 1, "Key figures", F.lit("Key figures are unavailable for this building.")))).otherwise(F.array(
+            _line(4, "kpis", 1, "Annual electricity (kWh)", _fmt(F.col("annual_electricity_kwh"), 1)),
+            _line(4, "kpis", 2, "Annual gas (therms)", _fmt(F.col("annual_gas_therms"), 1)),
+            _line(4, "kpis", 3, "Electricity gap (kWh)", _fmt(F.col("electricity_gap_kwh"), 1)),
+            _line(4, "kpis", 4, "Gas gap (therms)", _fmt(F.col("gas_gap_therms"), 1)),
+            _line(4, "kpis", 5, "Annual emissions (mtCO2e)", _fmt(F.col("annual_emissions_mtco2e"), 3)),
+            _line(4, "kpis", 6, "Diagnostics", F.col("diagnostic_count").cast("string")),
+            _line(4, "kpis", 7, "Recommendations", F.col("recommendation_count").cast("string"))))
     carbon = F.when(F.col("_total").isNull(), F.array(
         _line(7, "carbon", 1, "Carbon", F.lit("Emissions are unavailable for this building.")))).otherwise(F.array(
             _line(7, "carbon", 1, "Electricity emissions (mtCO2e)", _fmt(F.col("electricity_mtco2e"), 3)),

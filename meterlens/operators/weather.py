@@ -32,13 +32,14 @@ def normalize_weather(weather: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A location with any month outside 1..12 is rejected whole.  Repeated months
     are kept: they multiply fragment rows downstream, as the audit intends.
+    A temperature that is not a number counts as missing.
     """
     bad = (weather.where(~F.col("month").between(1, 12))
            .groupBy("location_id").agg(F.count(F.lit(1)).alias("bad_rows")))
     good = weather.join(bad.select("location_id"), "location_id", "left_anti")
-    t = F.col("avg_temp")
+    t = F.nanvl("avg_temp", F.lit(None).cast("double"))
     normalized = good.select(
-        "location_id", month_key_of("year", "month").alias("billing_month"), "year", "month", "avg_temp",
+        "location_id", month_key_of("year", "month").alias("billing_month"), "year", "month", t.alias("avg_temp"),
         hdd(t).alias("hdd"), cdd(t).alias("cdd"))
     errors = bad.select("location_id", F.lit("error").alias("level"), F.lit("invalid_weather_month").alias("code"),
                         F.format_string("Location %d has %d rows with a month outside 1..12",

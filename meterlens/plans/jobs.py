@@ -441,7 +441,7 @@ def actual_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def narrative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-sentence summary per audited building."""
+    """Five-sentence summary per building."""
     a = _audit(spark, tables_dir)
     return reporting.narrative(a.building_defaults, a.emissions, a.findings, a.ranked, a.compliance[0],
                                a.current_settings, a.expected)
@@ -461,7 +461,7 @@ def report_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formatted KPI, emission and compliance report lines."""
     a = _audit(spark, tables_dir)
-    return reporting.report_totals(a.kpis, a.emissions, a.compliance[0])
+    return reporting.report_totals(a.building_defaults, a.kpis, a.emissions, a.compliance[0])
 
 
 def report_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,11 +477,10 @@ def report_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One text audit report per building."""
     a = _audit(spark, tables_dir)
-    audited = a.kpis.select("building_id")
     parts = [
-        reporting.report_building(a.building_defaults.join(audited, "building_id", "left_semi"), a.current_uploads),
-        reporting.report_quality_lines(a.report_quality.join(audited, "building_id", "left_semi")),
-        reporting.report_totals(a.kpis, a.emissions, a.compliance[0]),
+        reporting.report_building(a.building_defaults, a.current_uploads),
+        reporting.report_quality_lines(a.report_quality),
+        reporting.report_totals(a.building_defaults, a.kpis, a.emissions, a.compliance[0]),
         reporting.report_findings(a.findings),
         reporting.report_action_lines(a.report_actions),
     ]

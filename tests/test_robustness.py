@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterlens.functions.columns import exact_sum
 from meterlens.operators.baseline import _solver
 from meterlens.operators.carbon import emissions_by_year
+from meterlens.operators.weather import normalize_weather
+from meterlens.plans import jobs
 from meterlens.sources.csv_bills import read_bill_files
 from meterlens.streaming import jobs as streaming_jobs
 from tests.conftest import bill, building, upload, write_tables
@@ -51,3 +53,21 @@ def test_bills_stream_from_any_number_of_files(spark, parts):
     schema = spark.read.parquet(f"{folder}/utility_bills.parquet").schema
     spark.createDataFrame(lines, schema).repartition(parts, "upload_id").write.mode("append").parquet(f"{folder}/utility_bills.parquet")
     assert streaming_jobs.stream_bill_fragments(spark, folder).count() == 3
+
+
+def test_temperature_that_is_not_a_number_counts_as_missing(spark):
+    weather = spark.createDataFrame([(1, 2024, 1, float("nan")), (1, 2024, 2, 30.0)], "location_id long, year int, month int, avg_temp double")
+    got = {r.month: r for r in normalize_weather(weather)[0].collect()}
+    assert got[1].avg_temp is None and got[1].hdd is None and got[1].cdd is None
+    assert got[2].hdd == 35.0
+
+
+def test_reports_cover_buildings_without_accepted_bills(spark):
+    folder = write_tables(spark, buildings=[building(1), building(2)], bill_uploads=[upload(1, 1), upload(2, 2)], utility_bills=[
+        bill(1, 1, 2, "2024-01-01", "2024-01-31", "electricity", "100", "kwh", "9"),
+        bill(2, 2, 2, "2024-01-01", "2024-01-31", "steam", "100", "kwh", "9")])
+    told = {r.building_id: r.narrative for r in jobs.narrative(spark, folder).collect()}
+    assert "was audited" in told[1] and "could not be audited" in told[2]
+    totals = {(r.building_id, r.label) for r in jobs.report_totals(spark, folder).collect()}
+    assert (1, "Annual electricity (kWh)") in totals and {label for b, label in totals if b == 2} == {"Key figures", "Carbon", "Compliance"}
+    assert {r.building_id for r in jobs.audit_report(spark, folder).collect()} == {1, 2}
