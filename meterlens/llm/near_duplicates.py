@@ -11,6 +11,8 @@ Inside a node a text is compared with its neighbours in sorted order and with th
 text of every node it lies in, so the candidates grow with the number of texts and
 not with the square of a node's size.  Candidates are verified on their whole 5-gram
 sets, and connected texts form a class.
+A text that is linked to nothing but one distant member of a large node can therefore
+stay apart.
 """
 
 from __future__ import annotations
