@@ -21,7 +21,7 @@ MASKS = ("11111100", "11010111", "10110111", "11101011")
 SPAN = 8
 LEAST_AGREEING = 0.7
 LEAST_WORDS = 8
-STRETCH = 20  # words of a benchmark text that are enough to give it away
+STRETCH = 24  # words of a benchmark text that are enough to give it away
 MOST_BROADCAST_SEEDS = 1_000_000  # about 30 MB; more seeds are joined by a shuffle
 
 

@@ -96,3 +96,14 @@ def test_forest_removes_long_words(spark):
     got = {r.doc_id: r.is_secret for r in secrets.judge(found, model).collect()}
     assert len(got) == 301 and all(got[d] == (d % 3 == 0) for d in range(300))
     assert secrets.judge(found, None).where("is_secret").count() == 301
+
+
+def test_part_of_a_long_benchmark_text_is_found(spark):
+    rng = random.Random(5)
+    own = lambda n: " ".join(f"q{rng.randrange(10**6)}" for _ in range(n))
+    item = own(100)  # made-up words
+    part = item.split()[40:66]
+    part[9] = "other"
+    docs = spark.createDataFrame([(1, own(50) + " " + " ".join(part) + " " + own(50)), (2, own(90))], "doc_id bigint, text string")
+    found = decontamination.find_benchmark_overlaps(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.n_agreeing, r.n_words) for r in found] == [(1, 7, 25, 100)]
