@@ -55,6 +55,16 @@ def rank_recommendations(scored: DataFrame) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def recommendation_details(ranked: DataFrame, templates: DataFrame) -> DataFrame:
+    """What each ranked recommendation involves: effort, reason, savings, carbon reduction and payback."""
+    facts = templates.select(F.col("finding_code").alias("source_diagnostic_code"), "recommendation_code", "usd_low", "usd_high",
+                             F.col("tco2e_low").alias("carbon_low"), F.col("tco2e_high").alias("carbon_high"),
+                             F.col("why_it_matters").alias("reason"), "payback_note")
+    return ranked.join(facts, ["source_diagnostic_code", "recommendation_code"]).select(
+        "building_id", "rank", "recommendation_code", "title", "category", "difficulty", "confidence",
+        "usd_low", "usd_high", "carbon_low", "carbon_high", "reason", "payback_note")
+
+
 def trace_lines() -> Column:
     """Explanation lines of a recommendation row: the finding, its grades, then its evidence."""
     return F.concat(

@@ -124,6 +124,33 @@ def archive_weather_months(requests: DataFrame, archive: DataFrame) -> tuple[Dat
     return per_building, without
 
 
+def building_location_weather(requests: DataFrame, locations: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Monthly weather per building from stored answers for the coordinates its query resolved to.
+
+    ``requests`` has a query and a billing window per building.  The answer of a window is the
+    latest usable one for exactly these coordinates that covers it.  It is chosen on narrow
+    columns; only chosen answers are unpacked, once per distinct window.  Returns the monthly
+    rows, and the buildings without any with the reason.
+    """
+    hits = locations.where("found").select("location_query", "latitude", "longitude")
+    located = requests.select("building_id", "location_query", "start_date", "end_date").join(hits, "location_query", "left")
+    window = ["latitude", "longitude", "start_date", "end_date"]
+    answers = parsed_archive(responses).where("usable")
+    narrow = answers.select("latitude", "longitude", "response_id", "fetched_at", iso_date("start_date").alias("a_start"), iso_date("end_date").alias("a_end"))
+    chosen = (located.select(*window).distinct().join(narrow, ["latitude", "longitude"])
+              .where((F.col("a_start") <= iso_date("start_date")) & (F.col("a_end") >= iso_date("end_date")))
+              .groupBy(*window).agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")))
+    days = days_of(chosen.join(answers.select("response_id", "usable", "times", "temps"), "response_id"), window)
+    inside = days.where(F.col("avg_temp").isNotNull() & F.col("obs_date").between(iso_date("start_date"), iso_date("end_date")))
+    monthly = inside.groupBy(*window, F.date_format("obs_date", "yyyy-MM").alias("billing_month")).agg(F.avg("avg_temp").alias("avg_temp"))
+    t = F.col("avg_temp")
+    months = located.join(monthly, window).select("building_id", "billing_month", "latitude", "longitude", "avg_temp", hdd(t).alias("hdd"), cdd(t).alias("cdd"))
+    code = F.when(F.col("latitude").isNull(), "location_not_found").otherwise("weather_unavailable")
+    without = located.join(months.select("building_id").distinct(), "building_id", "left_anti").select(
+        "building_id", "location_query", "start_date", "end_date", F.lit("error").alias("level"), code.alias("code"))
+    return months, without
+
+
 def weather_provenance(buildings: DataFrame, span: DataFrame, queries: DataFrame,
                        archive_months: DataFrame, locations: DataFrame) -> DataFrame:
     """Where each building's weather came from and which place its query resolved to."""

@@ -38,6 +38,7 @@ class Audit:
     overrides: dict = field(default_factory=dict)
     materialize: bool = False
     output_root: str | None = None
+    templates: DataFrame | None = None  # replaces the built-in recommendation catalog
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str, settings: AuditSettings | None = None,
@@ -138,6 +139,10 @@ class Audit:
     def archive_months(self) -> tuple[DataFrame, DataFrame]:
         return weather.archive_weather_months(self.weather_requests, self.tables.archive_responses)
 
+    @cached_property
+    def location_weather(self) -> tuple[DataFrame, DataFrame]:
+        return weather.building_location_weather(self.weather_requests, self.locations, self.tables.point_weather_responses)
+
     @cached_property
     def modelled_fragments(self) -> DataFrame:
         """Fragments as modelled: as split, or summed per month when the settings ask for it."""
@@ -211,7 +216,7 @@ class Audit:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return recommendations.catalog(self.spark)
+        return recommendations.catalog(self.spark) if self.templates is None else self.templates
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -243,3 +248,21 @@ class Audit:
     @cached_property
     def report_actions(self) -> DataFrame:
         return reporting.report_actions(self.ranked)
+
+
+class LookupAudit(Audit):
+    """The audit on weather looked up by each building's address or ZIP instead of supplied weather.
+
+    Buildings without looked-up weather are not modelled.
+    """
+
+    @cached_property
+    def looked_up(self) -> DataFrame:
+        """Monthly weather per building, written once."""
+        return self._write("location_weather", self.location_weather[0])
+
+    @cached_property
+    def attached_weather(self) -> DataFrame:
+        months = self.looked_up.select("building_id", "billing_month", "avg_temp", "hdd", "cdd")
+        known = self.modelled_fragments.join(months.select("building_id").distinct(), "building_id", "left_semi")
+        return known.join(months, ["building_id", "billing_month"], "left")

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import baseline, bills, buildings, carbon, diagnostics, portfolio, recommendations
-from meterlens.operators import reporting, weather
+from meterlens.operators import baseline, bills, buildings, carbon, coverage, diagnostics, portfolio, recommendations
+from meterlens.operators import reporting, trends, weather
 from meterlens.plans.audit import Audit
 from meterlens.sources.responses import monthly_temperature as _monthly_temperature
 
@@ -117,6 +117,24 @@ def upload_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.upload_error_summary(_audit(spark, tables_dir).messages)
 
 
+def billing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that a building's received bills leave out or cover more than once, per fuel."""
+    return coverage.billing_gaps(_audit(spark, tables_dir).ingestion.typed)
+
+
+def fuel_mix_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly shares of electricity and gas in each building's energy, and their change."""
+    return trends.fuel_mix_trend(_audit(spark, tables_dir).fragments)
+
+
+def audit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each building can be audited; also writes the messages of those that can't."""
+    from meterlens.plans.outputs import write_unaudited_messages
+    a = _audit(spark, tables_dir)
+    outcomes = coverage.audit_outcomes(a.building_defaults, a.fragments, a.ingestion.decisions, a.ingestion.errors)
+    return write_unaudited_messages(a, outcomes)
+
+
 # Buildings, settings and weather -------------------------------------------
 
 def current_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,6 +201,12 @@ def archive_weather_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit(spark, tables_dir).archive_months[0]
 
 
+def building_location_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weather per building for the coordinates its address or ZIP resolved to."""
+    from meterlens.plans.outputs import write_location_weather
+    return write_location_weather(_audit(spark, tables_dir))
+
+
 def weather_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each building's weather came from and which place its query resolved to."""
     a = _audit(spark, tables_dir)
@@ -289,6 +313,17 @@ def score_later_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_models_scoring(_audit(spark, tables_dir), train_until="2023-12", score_from="2024-01")
 
 
+def weather_normalized_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each building's usage stayed below what weather and season led to expect, per year."""
+    return trends.weather_normalized_savings(_audit(spark, tables_dir).expected)
+
+
+def backtest_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each building's models predict years they have not seen."""
+    a = _audit(spark, tables_dir)
+    return trends.backtest_baselines(a.model_inputs, a.settings.baseline)
+
+
 # Diagnostics -------------------------------------------------------------------
 
 def usage_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,6 +415,12 @@ def audit_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         "building_id", "recommendation_code", "line_no", "line")
 
 
+def recommendation_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each ranked recommendation involves."""
+    a = _audit(spark, tables_dir)
+    return recommendations.recommendation_details(a.ranked, a.catalog)
+
+
 def portfolio_action_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buildings per action, rank spread and savings ranges across the portfolio."""
     a = _audit(spark, tables_dir)
@@ -493,6 +534,12 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).kpis
 
 
+def audit_lookup_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full audit on weather looked up by address or ZIP; returns the KPI table."""
+    from meterlens.plans.outputs import run_lookup_audit
+    return run_lookup_audit(spark, tables_dir)
+
+
 def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit records exported as JSON per record type; returns the records."""
     from meterlens.plans.outputs import write_results as _write

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import baseline, diagnostics, weather
 from meterlens.operators.features import model_inputs
-from meterlens.plans.audit import Audit
+from meterlens.plans.audit import Audit, LookupAudit
 from meterlens.session import work_dir
 from meterlens.sources.responses import location_misses
 
@@ -75,6 +75,42 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     return audit
 
 
+def run_lookup_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit on looked-up weather, with its results written; returns the KPIs and the resolved place per building.
+
+    Written beside the results: the buildings left out for lack of weather or for their floor area.
+    """
+    audit = LookupAudit.of(spark, tables_dir, materialize=True)
+    root = audit.output_root = _out_root(spark, output_dir, "lookup-audit")
+    audit.build("fragments", "looked_up", "features", "models", "expected", "building_stats")
+    for name in ("findings", "ranked", "emissions"):
+        written = write_table(getattr(audit, name), f"{root}/{name}")
+        audit.__dict__[name] = written
+    compliance, errors = audit.compliance
+    audit.__dict__["compliance"] = write_table(compliance, f"{root}/compliance"), write_table(errors, f"{root}/compliance_errors")
+    write_table(audit.location_weather[1], f"{root}/buildings_without_weather")
+    write_table(audit.building_rows[1], f"{root}/rejected_buildings")
+    places = audit.location_queries.join(audit.locations.select("location_query", F.col("label").alias("resolved_location")), "location_query", "left")
+    kpis = audit.kpis.join(places.select("building_id", "resolved_location"), "building_id", "left")
+    return write_table(kpis.select("building_id", "resolved_location", *audit.kpis.columns[1:]), f"{root}/kpis")
+
+
+def write_location_weather(audit: Audit, output_dir: str | None = None) -> DataFrame:
+    """Write monthly weather by resolved coordinates and the buildings without it; returns the weather."""
+    root = _out_root(audit.spark, output_dir, "location-weather")
+    months, without = audit.location_weather
+    write_table(without, f"{root}/buildings_without_weather")
+    return write_table(months, f"{root}/location_weather")
+
+
+def write_unaudited_messages(audit: Audit, outcomes: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write audit outcomes and the validation messages of buildings that can't be audited; returns the outcomes."""
+    root = _out_root(audit.spark, output_dir, "outcomes")
+    outcomes = write_table(outcomes, f"{root}/outcomes")
+    write_table(audit.messages.join(outcomes.where("outcome <> 'audited'").select("building_id"), "building_id", "left_semi"), f"{root}/unaudited_messages")
+    return outcomes
+
+
 def write_weather_reports(audit: Audit, root: str) -> None:
     """Write the weather lookups' side outputs: geocoding misses, unusable stored answers,
     buildings without stored daily weather, and the requests to hand to the fetcher."""

@@ -77,6 +77,16 @@ ARCHIVE_RESPONSES = T.StructType([
     T.StructField("response_json", T.StringType()),
 ])
 
+POINT_WEATHER_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("start_date", T.StringType()),
+    T.StructField("end_date", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("response_json", T.StringType()),
+])
+
 SCHEMAS = {
     "buildings": BUILDINGS,
     "audit_settings": AUDIT_SETTINGS,
@@ -85,6 +95,7 @@ SCHEMAS = {
     "weather_monthly": WEATHER_MONTHLY,
     "geocode_responses": GEOCODE_RESPONSES,
     "archive_responses": ARCHIVE_RESPONSES,
+    "point_weather_responses": POINT_WEATHER_RESPONSES,
 }
 
 
@@ -130,3 +141,7 @@ class Tables:
     @cached_property
     def archive_responses(self) -> DataFrame:
         return self._read("archive_responses")
+
+    @cached_property
+    def point_weather_responses(self) -> DataFrame:
+        return self._read("point_weather_responses")
