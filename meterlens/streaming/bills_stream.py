@@ -25,7 +25,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -38,7 +38,10 @@ from meterlens.sources.bills import LINE_COLUMNS
 from meterlens.sources.tables import UTILITY_BILLS
 
 EXACT = "decimal(38,6)"
-TOTALS = f"building_id bigint, kwh {EXACT}, therms {EXACT}, fragment_count bigint, batch_id int"
+# Usage too large for an exact decimal is added up apart, as doubles.
+SUMS = {"kwh": EXACT, "therms": EXACT, "large_kwh": "double", "large_therms": "double", "fragment_count": "bigint"}
+TOTALS = f"building_id bigint, {', '.join(f'{c} {t}' for c, t in SUMS.items())}, batch_id int"
+VERSIONS = "upload_id bigint, building_id bigint, batch_id int"
 # Hash buckets of the line store; a batch re-reads only the buckets of the uploads it touches.
 BUCKETS = 64
 
@@ -84,10 +87,9 @@ def _state(spark: SparkSession, path: str, schema: StructType | str) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def _write_batch(df: DataFrame, path: str, batch_id: int, *partition_cols: str) -> None:
+    """Write a batch's own partition; a replayed batch replaces what its first attempt wrote, also with nothing."""
+    df.drop("batch_id").write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{path}/batch_id={batch_id}")
 
 
 def _bucket(col: str = "upload_id"):
@@ -101,13 +103,14 @@ def latest_rows(versions: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def _energy_sums(fragments: DataFrame) -> DataFrame:
-    def total(utility: str, unit: str):
-        match = (F.col("utility_type") == utility) & (F.col("usage_unit") == unit)
-        return F.coalesce(F.sum(F.when(match, F.col("usage").cast(EXACT))), F.lit(0).cast(EXACT))
+    def totals(utility: str, unit: str) -> list[Column]:
+        usage = F.when((F.col("utility_type") == utility) & (F.col("usage_unit") == unit), F.col("usage"))
+        fits = usage.try_cast("decimal(28,6)")
+        return [F.coalesce(F.sum(fits), F.lit(0)).cast(EXACT).alias(unit),
+                F.coalesce(F.sum(F.when(fits.isNull(), usage)), F.lit(0.0)).alias(f"large_{unit}")]
 
-    return fragments.groupBy("building_id").agg(
-        total("electricity", "kwh").alias("kwh"), total("gas", "therms").alias("therms"),
-        F.count(F.lit(1)).alias("fragment_count"))
+    return fragments.groupBy("building_id").agg(*totals("electricity", "kwh"), *totals("gas", "therms"),
+                                                F.count(F.lit(1)).alias("fragment_count")).select("building_id", *SUMS)
 
 
 class BillStreamProcessor:
@@ -127,13 +130,15 @@ class BillStreamProcessor:
         self.uploads = self.load_uploads(spark)
         lines = batch.select(*LINE_COLUMNS).withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id))
         # One writer per bucket, so a batch adds at most one file per bucket.
-        _write_partitions(lines.repartition("bucket"), store.lines, ["batch_id", "bucket"])
+        _write_batch(lines.repartition("bucket"), store.lines, batch_id, "bucket")
 
         touched = lines.select("upload_id").distinct()
-        replaced = (self.uploads.join(touched, "upload_id", "left_semi")
-                    .where(F.col("replaces_upload_id").isNotNull())
-                    .select(F.col("replaces_upload_id").alias("upload_id")))
-        affected = touched.unionByName(replaced).distinct().withColumn("bucket", _bucket())
+        # Replaced uploads that still have messages are withdrawn, even if their correction brings no lines.
+        previous = _state(spark, store.versions, VERSIONS).where(F.col("batch_id") < batch_id)
+        replaced = self.uploads.where(F.col("replaces_upload_id").isNotNull()).select(F.col("replaces_upload_id").alias("upload_id")).distinct()
+        logged = _state(spark, store.messages, "upload_id bigint, batch_id int").where(F.col("batch_id") < batch_id)
+        standing = latest_rows(previous.join(replaced, "upload_id", "left_semi"), logged, "upload_id").select("upload_id")
+        affected = touched.unionByName(standing).distinct().withColumn("bucket", _bucket())
 
         stored_lines = _state(spark, store.lines, lines.schema).where(F.col("batch_id") <= batch_id)
         received = stored_lines.join(affected, ["bucket", "upload_id"], "left_semi").select(*LINE_COLUMNS)
@@ -147,35 +152,24 @@ class BillStreamProcessor:
                     .withColumn("batch_id", F.lit(batch_id)))
 
         # Energy before this batch, for the affected uploads only.
-        previous = _state(spark, store.versions, version.schema).where(F.col("batch_id") < batch_id)
         old = latest_rows(previous.join(affected.select("upload_id"), "upload_id", "left_semi"),
                           _state(spark, store.fragments, fragments.schema).where(F.col("batch_id") < batch_id), "upload_id")
 
-        _write_partitions(version, store.versions, ["batch_id"])
-        _write_partitions(fragments, store.fragments, ["batch_id"])
-        _write_partitions(messages, store.messages, ["batch_id"])
+        # The versions come last, as they decide which uploads a replayed batch withdraws.
+        _write_batch(fragments, store.fragments, batch_id)
+        _write_batch(messages, store.messages, batch_id)
+        _write_batch(version, store.versions, batch_id)
 
         new_sums = _energy_sums(_state(spark, store.fragments, fragments.schema).where(F.col("batch_id") == batch_id))
-        old_sums = _energy_sums(old).select(
-            "building_id", (-F.col("kwh")).alias("kwh"), (-F.col("therms")).alias("therms"),
-            (-F.col("fragment_count")).alias("fragment_count"))
-        delta = new_sums.unionByName(old_sums).groupBy("building_id").agg(
-            F.sum("kwh").cast(EXACT).alias("kwh"), F.sum("therms").cast(EXACT).alias("therms"),
-            F.sum("fragment_count").alias("fragment_count"))
-        buildings = version.select("building_id").where(F.col("building_id").isNotNull()).distinct()
+        old_sums = _energy_sums(old).select("building_id", *[(-F.col(c)).alias(c) for c in SUMS])
+        buildings = _state(spark, store.versions, VERSIONS).where(
+            (F.col("batch_id") == batch_id) & F.col("building_id").isNotNull()).select("building_id").distinct()
         prior = _state(spark, store.totals, TOTALS).where(F.col("batch_id") < batch_id)
-        base = buildings.withColumn("kwh", F.lit(0).cast(EXACT)).withColumn("therms", F.lit(0).cast(EXACT)) \
-            .withColumn("fragment_count", F.lit(0).cast("long"))
         latest = latest_rows(prior.select("building_id", "batch_id"), prior, "building_id")
-        parts = [base, delta.join(buildings, "building_id", "left_semi"), latest.join(buildings, "building_id", "left_semi")]
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p.select("building_id", "kwh", "therms", "fragment_count"))
-        totals = (merged.groupBy("building_id").agg(
-            F.sum("kwh").cast(EXACT).alias("kwh"), F.sum("therms").cast(EXACT).alias("therms"),
-            F.sum("fragment_count").cast("long").alias("fragment_count"))
-            .withColumn("batch_id", F.lit(batch_id)))
-        _write_partitions(totals, store.totals, ["batch_id"])
+        merged = buildings.select("building_id", *[F.lit(0).cast(t).alias(c) for c, t in SUMS.items()])
+        for part in (new_sums, old_sums, latest):
+            merged = merged.unionByName(part.select("building_id", *SUMS).join(buildings, "building_id", "left_semi"))
+        _write_batch(merged.groupBy("building_id").agg(*[F.sum(c).cast(t).alias(c) for c, t in SUMS.items()]), store.totals, batch_id)
 
 
 def run_bill_stream(spark: SparkSession, source_dir: str, load_uploads: Callable[[SparkSession], DataFrame],
@@ -212,7 +206,7 @@ def current_emissions(spark: SparkSession, store: StreamStore, settings: DataFra
     joined = latest.join(factors, "building_id", "left")
     ef = F.coalesce(F.col("electricity_mtco2e_per_kwh"), F.lit(DEFAULT_ELECTRICITY_FACTOR))
     gf = F.coalesce(F.col("gas_mtco2e_per_therm"), F.lit(DEFAULT_GAS_FACTOR))
-    kwh, therms = F.col("kwh").cast("double"), F.col("therms").cast("double")
+    kwh, therms = (F.col(c).cast("double") + F.col(f"large_{c}") for c in ("kwh", "therms"))
     e, g = kwh * ef, therms * gf
     return joined.select(
         "building_id", round_half_even(kwh, 6).alias("electricity_kwh"),

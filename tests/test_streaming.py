@@ -15,7 +15,7 @@ from meterlens.operators import bills as bill_ops
 from meterlens.operators.carbon import emissions
 from meterlens.sources.settings import current_settings
 from meterlens.sources.tables import AUDIT_SETTINGS, BILL_UPLOADS, UTILITY_BILLS
-from meterlens.streaming.bills_stream import (StreamStore, current_emissions, current_fragments,
+from meterlens.streaming.bills_stream import (StreamStore, current_emissions, current_fragments, current_messages,
                                               run_bill_stream)
 
 T1, T2, T3 = dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 9, 1)
@@ -85,3 +85,31 @@ def test_stream_converges_to_batch(spark):
     assert _sorted(running) == _sorted(batch)
     totals = {r["building_id"]: r["electricity_kwh"] for r in running.collect()}
     assert totals == {20: 310.0, 30: 110.0}
+
+
+def test_withdrawals_without_new_lines_and_very_large_usage(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, uploads_path = f"{root}/landing", f"{root}/uploads"
+    # Made-up lines: first only a rejected upload, then a sound one and one with an absurd usage.
+    bad = [bill(1, 10, 2, "2025-01-01", "2025-01-31", "gas", "7", "gallons", "1", T1)]
+    good = [bill(2, 20, 2, "2025-01-01", "2025-01-31", "electricity", "1e40", "kwh", "1", T2),
+            bill(3, 30, 2, "2025-01-01", "2025-01-31", "electricity", "60", "kwh", "6", T2)]
+    last = [bill(5, 40, 2, "2025-01-01", "2025-01-31", "gas", "9", "therms", "6", T3)]
+    spark.createDataFrame([upload(1, 10), upload(2, 20), upload(3, 30), upload(5, 40)], BILL_UPLOADS).write.parquet(uploads_path)
+    store = StreamStore(f"{root}/state")
+    settings = current_settings(spark.createDataFrame([], AUDIT_SETTINGS))
+
+    def run():
+        run_bill_stream(spark, landing, lambda session: session.read.parquet(uploads_path), store)
+        return {r["building_id"]: (r["electricity_kwh"], r["gas_therms"]) for r in current_emissions(spark, store, settings).collect()}
+
+    _land(spark, landing, bad, "a")
+    assert run() == {} and current_fragments(spark, store).count() == 0
+    _land(spark, landing, good, "b")
+    assert run() == {20: (1e40, 0.0), 30: (60.0, 0.0)}
+    # A correction of upload 3 is registered but has no lines; another building's line starts the next batch.
+    spark.createDataFrame([upload(4, 30, replaces=3)], BILL_UPLOADS).write.mode("append").parquet(uploads_path)
+    _land(spark, landing, last, "c")
+    assert run() == {20: (1e40, 0.0), 40: (0.0, 9.0)}
+    assert {r["upload_id"] for r in current_fragments(spark, store).collect()} == {2, 5}
+    assert {r["upload_id"] for r in current_messages(spark, store).collect()} == {1, 2, 5}
