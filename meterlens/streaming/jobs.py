@@ -22,7 +22,8 @@ def _run(spark: SparkSession, tables_dir: str) -> StreamStore:
     def load_uploads(session: SparkSession) -> DataFrame:
         return read_table(session, tables_dir, "bill_uploads")
 
-    run_bill_stream(spark, f"{tables_dir.rstrip('/')}/utility_bills.parquet", load_uploads, store, glob="*")
+    # A pattern, as a file stream takes a plain path for a folder while the table can be a single file.
+    run_bill_stream(spark, f"{tables_dir.rstrip('/')}/utility_bills.parque[t]", load_uploads, store, glob="*")
     return store
 
 

@@ -10,13 +10,14 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import bill, upload
+from conftest import bill, upload, write_tables
 from meterlens.operators import bills as bill_ops
 from meterlens.operators.carbon import emissions
 from meterlens.sources.settings import current_settings
 from meterlens.sources.tables import AUDIT_SETTINGS, BILL_UPLOADS, UTILITY_BILLS
 from meterlens.streaming.bills_stream import (StreamStore, current_emissions, current_fragments, current_messages,
                                               run_bill_stream)
+from meterlens.streaming.jobs import stream_bill_fragments
 
 T1, T2, T3 = dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 9, 1)
 
@@ -113,3 +114,16 @@ def test_withdrawals_without_new_lines_and_very_large_usage(spark):
     assert run() == {20: (1e40, 0.0), 40: (0.0, 9.0)}
     assert {r["upload_id"] for r in current_fragments(spark, store).collect()} == {2, 5}
     assert {r["upload_id"] for r in current_messages(spark, store).collect()} == {1, 2, 5}
+
+
+def test_bill_table_is_one_file_or_a_folder(spark):
+    uploads = [upload(1, 10), upload(2, 20)]
+    lines = [bill(u, 10 * u, 2, "2025-01-01", "2025-01-31", "gas", "7", "therms", "1", T1) for u in (1, 2)]
+    folder = write_tables(spark, bill_uploads=uploads)
+    _land(spark, f"{folder}/utility_bills.parquet", lines[:1], "part-1")
+    _land(spark, f"{folder}/utility_bills.parquet", lines[1:], "part-2")
+    single = tempfile.mkdtemp(prefix="single-file-")
+    spark.createDataFrame(uploads, BILL_UPLOADS).write.parquet(f"{single}/bill_uploads.parquet")
+    _land(spark, single, lines, "utility_bills")
+    for tables in (folder, single):
+        assert {r["upload_id"] for r in stream_bill_fragments(spark, tables).collect()} == {1, 2}
