@@ -38,6 +38,16 @@ def test_pairs_help_on_text_with_order(spark):
     assert sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)
 
 
+def test_filter_too_large_to_broadcast_gives_the_same_scores(spark):
+    rng = random.Random(2)
+    rows = [(d, " ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(rng.randint(0, 150)))) for d in range(300)] + [(900, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    whole, apart = ({r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250"), **limit).collect()} for limit in ({}, {"filter_bytes": 4_000}))
+    assert len(whole) == len(apart) == len(rows)
+    for d, r in whole.items():
+        assert apart[d][:4] == r[:4] and math.isclose(apart[d].score, r.score, rel_tol=1e-9)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert score_texts(empty, empty).count() == 0
