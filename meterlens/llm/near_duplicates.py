@@ -1,18 +1,15 @@
 """Near-duplicate classes: an n-gram Jaccard join over a MinHash LSH forest.
 
 Documents with the same set of word 5-grams form one text, which takes part once.
-Each text gets one MinHash signature per tree.  A tree is the list of signatures in
-sorted order, so texts that share a prefix of a signature, a node of the tree's trie,
-are next to each other.  Matched prefixes are shortened from the full signature down to
-the longest length at which pairs at the similarity threshold still meet in some tree
-with the target recall.
-
-Inside a node a text is compared with its neighbours in sorted order and with the first
-text of every node it lies in, so the candidates grow with the number of texts and
-not with the square of a node's size.  Candidates are verified on their whole 5-gram
-sets, and connected texts form a class.
-A text that is linked to nothing but one distant member of a large node can therefore
-stay apart.
+Each text gets one MinHash signature per tree, and texts that share a prefix of a
+signature are in the same node of the tree's trie.  The prefix is the longest at which
+pairs at the similarity threshold still meet in some tree with the target recall.
+
+All members of a node are compared, on their whole 5-gram sets.  A pair that meets in
+several trees is compared in the first of them only, and a node whose members are also
+together in an earlier tree is left out.  Members of a large node are dealt to blocks, and
+each pair of blocks is a task of its own that returns one row per linked text: its number
+of links and the smallest text it is connected with there.  So no row is made per pair.
 """
 
 from __future__ import annotations
@@ -30,7 +27,9 @@ from meterlens.session import fresh_path
 
 TREES = 20
 DEPTH = 8
-NEIGHBOURS = 2
+BLOCK_TEXTS = 2048
+BLOCK_GRAMS = 4 << 20
+CELLS = 4 << 20  # of a matrix of texts and n-grams
 
 
 def shortest_prefix(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -64,28 +63,28 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(width: int, trees: int, depth: int):
-    """Per text: an identity of its n-gram set and, per tree, a signature of ``depth`` 16-bit digits."""
+    """Per text: an identity of its n-gram set, the set's size and, per tree, the node of its first ``depth`` MinHash values."""
     factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             sets, offsets = shingle_sets(part["text"], width)
             full = np.flatnonzero(np.diff(offsets))
-            digits = np.zeros((len(full), trees * depth), ">u2")
+            nodes = np.repeat(np.arange(trees, dtype=np.uint64)[None], len(full), axis=0)
             identity = np.zeros((len(full), 2), np.uint64)
             if len(full):
                 at = offsets[full]
                 for k, factor in enumerate(factors):
                     least = np.minimum.reduceat(mix_fast(sets, factor), at)
-                    digits[:, k] = mix(least) >> np.uint64(48)
+                    nodes[:, k // depth] = mix(nodes[:, k // depth] * np.uint64(5) + (mix(least) >> np.uint64(48)))
                 identity[:, 0] = np.add.reduceat(sets, at)
                 identity[:, 1] = np.add.reduceat(mix(sets + np.uint64(1)), at)
-            rows = digits.reshape(len(full), trees, depth)
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"].take(pa.array(full)),
                 pa.array([i.tobytes() for i in identity], pa.binary()),
-                pa.array([[t.tobytes() for t in r] for r in rows], pa.list_(pa.binary())),
-            ], names=["doc_id", "text_key", "trees"])
+                pa.array(np.diff(offsets)[full].astype(np.int64)),
+                pa.array(list(nodes.view(np.int64)), pa.list_(pa.int64())),
+            ], names=["doc_id", "text_key", "n_grams", "nodes"])
 
     return sign
 
@@ -96,54 +95,6 @@ def mix_fast(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def _candidates(shortest: int, depth: int):
-    """Pairs to verify, from rows sorted by tree and signature that hold whole nodes."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last rows before a batch, and the first text of each node they lie in
-        for batch in batches:
-            if not len(batch):
-                continue
-            ids = batch["doc_id"].to_numpy()
-            tree = batch["tree"].to_numpy().astype(np.uint64)
-            digits = np.frombuffer(b"".join(batch["signature"].to_pylist()), ">u2").reshape(len(ids), depth)
-            if held:
-                ids, tree, digits = (np.concatenate(x) for x in zip(held[:3], (ids, tree, digits), strict=True))
-            old = len(held[0]) if held else 0
-            # shared[i]: length of the prefix that row i shares with the row before it
-            same = np.logical_and.accumulate(digits[1:] == digits[:-1], axis=1).sum(axis=1)
-            shared = np.concatenate([[0], np.where(tree[1:] == tree[:-1], same, 0)])
-            left, right, heads = [], [], {}
-            for length in range(shortest, depth + 1):
-                opens = shared < length
-                first = np.maximum.accumulate(np.where(opens, np.arange(len(ids)), 0))
-                head = ids[first]
-                if held:
-                    head[first < 1] = held[3][length]
-                heads[length] = head[-1]
-                left.append(ids[old:])
-                right.append(head[old:])
-            together = np.cumsum(shared < shortest)
-            for step in range(1, NEIGHBOURS + 1):
-                at = np.arange(max(old, step), len(ids))
-                at = at[together[at] == together[at - step]]
-                left.append(ids[at])
-                right.append(ids[at - step])
-            one, two = np.concatenate(left), np.concatenate(right)
-            one, two = np.minimum(one, two)[one != two], np.maximum(one, two)[one != two]
-            found = np.unique(np.stack([one, two]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-            keep = slice(max(0, len(ids) - NEIGHBOURS), None)
-            # The first kept row continues nodes whose heads came before it, so heads refer to that row's nodes.
-            start = len(ids[:keep.start])
-            first_heads = {}
-            for length in range(shortest, depth + 1):
-                first = np.maximum.accumulate(np.where(shared < length, np.arange(len(ids)), 0))[start]
-                first_heads[length] = held[3][length] if held and first < 1 else ids[first]
-            held = (ids[keep].copy(), tree[keep].copy(), digits[keep].copy(), first_heads)
-
-    return pairs
-
-
 def _sets(width: int):
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
@@ -154,19 +105,60 @@ def _sets(width: int):
     return collect
 
 
-def _verified(similarity: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for i, (one, two) in enumerate(zip(batch["grams_a"], batch["grams_b"], strict=True)):
-                one, two = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-                if min(len(one), len(two)) >= similarity * max(len(one), len(two)):
-                    both = np.sort(np.concatenate([one, two]), kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    keep[i] = common >= similarity * (len(one) + len(two) - common) - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    return verify
+def common_grams(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each set of ``one`` shares with each set of ``two``."""
+    grams, column = np.unique(np.concatenate([*one, *two]), return_inverse=True)
+    row = np.repeat(np.arange(len(one) + len(two)), [len(x) for x in (*one, *two)])
+    first = row < len(one)
+    both = (np.bincount(column[first], minlength=len(grams)) > 0) & (np.bincount(column[~first], minlength=len(grams)) > 0)
+    column, row = (np.cumsum(both) - 1)[column][both[column]], row[both[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common, step = np.zeros((len(one), len(two)), np.float32), max(1, CELLS // (len(one) + len(two)))
+    for start in range(0, int(both.sum()), step):
+        part = slice(*np.searchsorted(column, [start, start + step]))
+        has = np.zeros((len(one) + len(two), min(step, int(both.sum()) - start)), np.float32)
+        has[row[part], column[part] - start] = 1
+        common += has[:len(one)] @ has[len(one):].T
+    return common
+
+
+def _linked(similarity: float):
+    """Compares the texts of two blocks of a node, or of one block with itself."""
+    def link(table: pa.Table) -> pa.Table:
+        ids, block, tree = table["doc_id"].to_numpy(), table["block"].to_numpy(), table["tree"][0].as_py()
+        nodes = table["nodes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
+        size = np.array([len(g) for g in grams])
+        same = table["one"][0].as_py() == table["two"][0].as_py()
+        left = np.flatnonzero(block == table["one"][0].as_py())
+        right = left if same else np.flatnonzero(block == table["two"][0].as_py())
+        due = np.triu(np.ones((len(left), len(right)), bool), 1) if same else np.ones((len(left), len(right)), bool)
+        for earlier in range(tree):
+            due &= nodes[left, earlier][:, None] != nodes[right, earlier]
+        due &= np.minimum(size[left][:, None], size[right]) >= similarity * np.maximum(size[left][:, None], size[right])
+        rows, columns = due.any(axis=1), due.any(axis=0)
+        left, right, due = left[rows], right[columns], due[rows][:, columns]
+        n_links, least = np.zeros(len(ids), np.int64), ids.copy()
+        if due.size:
+            common = common_grams([grams[i] for i in left], [grams[i] for i in right])
+            one, two = np.nonzero(due & (common >= similarity * (size[left][:, None] + size[right] - common) - 1e-4))
+            # Ratios of whole numbers near the limit are decided in double precision.
+            shared = common[one, two].astype(float)
+            one, two = left[one], right[two]
+            sure = shared >= similarity * (size[one] + size[two] - shared) - 1e-9
+            one, two = one[sure], two[sure]
+            n_links = np.bincount(one, minlength=len(ids)) + np.bincount(two, minlength=len(ids))
+            while True:  # the smallest connected id spreads along the links
+                before = least.copy()
+                np.minimum.at(least, one, least[two])
+                np.minimum.at(least, two, least[one])
+                if (before == least).all():
+                    break
+        linked = n_links > 0
+        return pa.table({"text_id": ids[linked], "least": least[linked], "n_links": n_links[linked]})
+
+    return link
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -180,33 +172,36 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """One row per document: ``doc_id``, ``class_id``, ``text_id`` and ``n_links``.
 
     ``class_id`` is the smallest id of the documents connected by links, ``text_id`` the
-    smallest id with the same n-gram set, and ``n_links`` the number of verified links of
-    that text to other texts.  Texts without words (also null ones) are classes of their
+    smallest id with the same n-gram set, and ``n_links`` the number of other texts that are
+    similar to that text.  Texts without words (also null ones) are classes of their
     own.  Ids must be unique; rows without an id are left out.
     """
     docs = docs.where(docs[id_column].isNotNull()).select(
         docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    signed = _written(docs.mapInArrow(_signatures(width, TREES, DEPTH), "doc_id bigint, text_key binary, trees array<binary>"), "signatures")
+    shortest = shortest_prefix(similarity, recall)
+    signed = _written(docs.mapInArrow(_signatures(width, TREES, shortest), "doc_id bigint, text_key binary, n_grams bigint, nodes array<bigint>"), "signatures")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
     members = _written(signed.select("doc_id", "text_key").join(texts, "text_key").select("doc_id", "text_id"), "texts")
 
-    shortest = shortest_prefix(similarity, recall)
-    node = F.substring("signature", 1, 2 * shortest)
-    rows = (signed.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi")
-            .select("doc_id", F.posexplode("trees").alias("tree", "signature")))
-    pairs = (rows.repartition("tree", node).sortWithinPartitions("tree", "signature", "doc_id")
-             .mapInArrow(_candidates(shortest, DEPTH), "a bigint, b bigint").distinct())
-    pairs = _written(pairs, "candidate-pairs")
-
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the documents, so they are merged and never broadcast.
-    grams = _written(docs.join(named.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary"), "n-grams")
-    sides = [grams.select(F.col("doc_id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
-    links = _written(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b")
-                     .mapInArrow(_verified(similarity), "a bigint, b bigint"), "links")
+    texts = signed.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_grams", "nodes")
+    # Nodes with the same members are needed once, in the first tree that has them.
+    nodes = (texts.select("doc_id", "n_grams", F.posexplode("nodes").alias("tree", "node")).groupBy("tree", "node")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("n_grams").alias("n_grams"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                  F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
+             .groupBy("n", "n_grams", "first", "last", "members").agg(F.min(F.struct("tree", "node")).alias("at"))
+             .select("at.*", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("n_grams") / BLOCK_GRAMS)).cast("int").alias("n_blocks")))
+    placed = _written(texts.select("doc_id", "nodes", F.posexplode("nodes").alias("tree", "node")).join(nodes, ["tree", "node"]), "node-members")
 
-    classes = connected_classes(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
+    # The ids grow with the documents, so they are merged and never broadcast.
+    grams = docs.join(placed.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary")
+    block = F.pmod(F.xxhash64("doc_id", "tree"), F.col("n_blocks")).cast("int")
+    dealt = (placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+             .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "n_blocks"))
+    links = _written(dealt.join(grams, "doc_id").groupBy("tree", "node", "one", "two")
+                     .applyInArrow(_linked(similarity), "text_id bigint, least bigint, n_links bigint"), "links")
+
+    classes = connected_classes(links.select(F.col("text_id").alias("a"), F.col("least").alias("b")))
+    degrees = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     linked = classes.withColumnRenamed("node", "text_id").join(degrees, "text_id")
     return (docs.select("doc_id").join(members, "doc_id", "left").withColumn("text_id", F.coalesce("text_id", "doc_id"))
             .join(linked, "text_id", "left")

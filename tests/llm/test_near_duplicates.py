@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from meterlens.llm import near_duplicates
 from meterlens.llm.links import connected_classes
 from meterlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, shingle_sets, shortest_prefix
 
@@ -66,6 +67,15 @@ def test_large_group_of_near_copies_is_one_class(spark):
         rows.append((d, " ".join(copy)))
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.class_id for r in got} == {0} and min(r.n_links for r in got) > 0
+    # Every two of these texts share at least 186 of 206 n-grams.
+    assert min(r.n_links for r in got) >= 398
+
+
+def test_blocks_of_a_node_compare_every_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    rows = [(d, " ".join(f"x{d}" if i == d else f"w{i}" for i in range(200))) for d in range(60)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 59)}
 
 
 def test_empty_table(spark):
