@@ -91,8 +91,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Possible secrets in all documents, each with the probability that it is one.
 
-    Training labels come from the texts: a value with digits that is assigned to a named
-    credential is a secret; a candidate without digits, or without such a name near it, is not.
+    Training labels come from the texts.  A value that has digits, is assigned to something and
+    has a credential name near it is a secret; one with at most one of these signs is not.
+    Candidates with two of them are unclear and have no label.
     The dictionary comes from the benchmark texts.  Secrets themselves are shown as digests.
     """
     found = secrets.find_candidates(table(spark, tables_dir, "documents"))
@@ -100,6 +101,7 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_path(spark, "candidates")
     secrets.add_features(found, pieces).write.parquet(path)
     found = spark.read.parquet(path)
-    label = ((F.col("named") + F.col("assigned") == 2) & (F.col("digits") > 0)).cast("int")
+    signs = F.col("named") + F.col("assigned") + (F.col("digits") > 0).cast("int")
+    label = F.when(signs == 3, 1).when(signs <= 1, 0)
     judged = secrets.judge(found, secrets.fit_forest(found.withColumn("label", label)))
     return judged.select("doc_id", "position", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")

@@ -1,6 +1,8 @@
 """Scan texts for secrets, with a random forest that removes false positives.
 
-Every word that is long enough to be a credential is a candidate.  A forest trained on
+Every word that is long enough to be a credential is a candidate, and so is every shorter
+value assigned to a credential name.  Words end at white space and also inside assignments
+without spaces, so a name counts as a neighbour of its value however it is written.  A forest trained on
 labelled findings judges it by its length, its changes between kinds of characters, how
 much of it looks like dictionary words, the path it comes from and the words around it.
 All work is done with DataFrame functions and Spark's own forest.
@@ -18,25 +20,37 @@ LEAST_LENGTH = 16
 MAX_TRAINING_ROWS = 20_000  # of each label
 NAMES = r"(?i)(token|secret|passw|api.?key|credential|private.?key|auth)"
 DUMMIES = r"(?i)(example|sample|dummy|placeholder|test)"
+# White space; after a name and = or : (but not in https://); before the next name of a list of assignments.
+_GAPS = (r"""\s+|(?<=[=:])(?<=[A-Za-z_][\w.-]{0,60}["']?[=:]{1,2})(?!//)(?=["']*[^\s=:"'])"""
+         r"""|(?<=[,;&?])(?=["']?[A-Za-z_][\w.-]{0,60}["']?[=:])""")
+_ASSIGNS = r"""[=:]>?\s*$"""
+_NAMED_VALUE = NAMES + r"""[\w.-]*["'\]]*\s*[=:]{1,2}>?\s*$"""
 _EDGES = r"^[^A-Za-z0-9+/_=-]+|[^A-Za-z0-9+/_=-]+$"
 FEATURES = ["length", "changes", "digits", "capitals", "variety", "coverage", "path_depth", "path_dummy", "named", "assigned", "quoted", "dummy_near"]
 
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source") -> DataFrame:
-    """One row per word of at least ``LEAST_LENGTH`` characters that could be a credential.
+    """One row per word that could be a credential: of at least ``LEAST_LENGTH`` characters, or assigned to a credential name.
 
     ``position`` counts the words of the text from 0; ``before`` and ``after`` hold its neighbours.
+    A name with its = or : is a word of its own, also without a space after it.
     """
     text = F.coalesce(docs[text_column], F.lit(""))
     rows = docs.select(docs[id_column].alias("doc_id"), F.coalesce(docs[path_column].cast("string"), F.lit("")).alias("path"),
-                       F.split(text, r"\s+").alias("words"))
-    found = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("position"), w.alias("word"))), lambda s: F.length(s.word) >= LEAST_LENGTH)
+                       F.split(text, _GAPS).alias("words"))
+    found = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("position"), w.alias("word"))),
+                     lambda s: (F.length(s.word) >= LEAST_LENGTH) | F.get("words", s.position - 1).rlike(_ASSIGNS))
     near = lambda start, n: F.array_join(F.slice("words", F.greatest(start, F.lit(1)), n), " ")
-    return (rows.select("*", F.explode(found).alias("f")).select(
+    rows = rows.select("*", F.explode(found).alias("f")).select(
         "doc_id", "path", F.col("f.position").alias("position"), F.col("f.word").alias("word"),
-        F.regexp_replace("f.word", _EDGES, "").alias("candidate"),
         near(F.col("f.position") - 2, F.least(F.col("f.position"), F.lit(3))).alias("before"), near(F.col("f.position") + 2, 2).alias("after"))
-        .where(F.length("candidate") >= LEAST_LENGTH))
+    # Signs at the edges can belong to a password, so only quotes and what closes the assignment are taken off.
+    quoted = F.regexp_extract("word", r"""^(["'])(.+?)\1""", 2)
+    value = F.when(quoted != "", quoted).otherwise(F.regexp_replace("word", r"""^["']+|["']*[,;&)}\]]*$""", ""))
+    named = F.col("before").rlike(_NAMED_VALUE)
+    return (rows.withColumn("candidate", F.when(named, value).otherwise(F.regexp_replace("word", _EDGES, "")))
+            .where((F.length("candidate") >= LEAST_LENGTH) | named & (F.length("candidate") > 0))
+            .select("doc_id", "path", "position", "word", "candidate", "before", "after"))
 
 
 def dictionary_pieces(texts: Column) -> Column:
@@ -65,11 +79,12 @@ def add_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
     share = lambda pattern: (size - F.length(F.regexp_replace(word, pattern, ""))) / size
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("double")
     around = F.concat_ws(" ", "before", "after")
-    return candidates.join(covered, "key").drop("key").withColumns({
+    return candidates.join(covered, "key", "left").drop("key").withColumns({
+        "coverage": F.coalesce("coverage", F.lit(0.0)),  # words of one or two letters have no pieces
         "length": F.log(size.cast("double")), "changes": (F.length(kinds) - 1) / size, "digits": share("[0-9]"), "capitals": share(r"\p{Lu}"),
         "variety": F.size(F.array_distinct(F.split(word, ""))) / F.least(size, F.lit(64)),
         "path_depth": F.size(F.split("path", "/")).cast("double"), "path_dummy": flag(F.col("path").rlike(DUMMIES)),
-        "named": flag(F.col("before").rlike(NAMES)), "assigned": flag(F.col("before").rlike(r"[=:]\s*$") | F.col("word").rlike("[=:]['\"]")),
+        "named": flag(F.col("before").rlike(NAMES)), "assigned": flag(F.col("before").rlike(_ASSIGNS) | F.col("word").rlike("[=:]['\"]")),
         "quoted": flag(F.col("word").rlike("^['\"]|['\"][^A-Za-z0-9]*$")), "dummy_near": flag(around.rlike(DUMMIES))})
 
 

@@ -1,11 +1,12 @@
 """Toxicity, quality, benchmark overlaps and secrets on small made-up documents."""
 
+import hashlib
 import random
 
 import numpy as np
 import pyarrow as pa
 
-from meterlens.llm import decontamination, quality, secrets, toxicity
+from meterlens.llm import decontamination, quality, queries, secrets, toxicity
 from pyspark.sql import functions as F
 
 WORDS = [a + b for a in ("ba", "ko", "ti", "mu", "re") for b in ("lan", "dor", "mis", "pe", "sun", "gar")]
@@ -107,3 +108,24 @@ def test_part_of_a_long_benchmark_text_is_found(spark):
     docs = spark.createDataFrame([(1, own(50) + " " + " ".join(part) + " " + own(50)), (2, own(90))], "doc_id bigint, text string")
     found = decontamination.find_benchmark_overlaps(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
     assert [(r.doc_id, r.item_id, r.n_agreeing, r.n_words) for r in found] == [(1, 7, 25, 100)]
+
+
+def test_assigned_secrets_in_any_notation(spark, tmp_path):
+    rng = random.Random(7)
+    value = lambda n=40: "".join(rng.choices("0123456789abcdef", k=n))
+    # All credentials are invented for this test.
+    keys = [value() for _ in range(4)]
+    texts = [f'token="{keys[0]}" ', f"API_KEY={keys[1]}", f'{{"user":"ann","auth_token":"{keys[2]}","n":1}}', f"https://x.example/a?b=1&token={keys[3]}&c=2",
+             "password=hunter2!", "db_password: 'Tr0ub4dor&3'", 'secret = "a1"']
+    secret = [*keys, "hunter2!", "Tr0ub4dor&3", "a1"]
+    rows = [(d, f"{prose(rng, 9)} {t} {prose(rng, 5)}", "src") for d, t in enumerate(texts)]
+    rows += [(100 + d, f'{prose(rng, 9)} token = "{value()}" {prose(rng, 9)}', "src") for d in range(60)]
+    rows += [(200 + d, f"{prose(rng, 9)} {''.join(rng.choices(WORDS, k=5))} {value()} {prose(rng, 9)}", "src") for d in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = {(r.doc_id, r.candidate) for r in secrets.find_candidates(docs).collect()}
+    assert {(d, s) for d, s in enumerate(secret)} <= found
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(rng, 200))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    judged = {(r.doc_id, r.candidate_sha256): r.is_secret for r in queries.secret_findings(spark, str(tmp_path)).collect()}
+    assert all(judged[d, hashlib.sha256(s.encode()).hexdigest()] for d, s in enumerate(secret[:4]))
+    assert not any(is_secret for (d, _), is_secret in judged.items() if d >= 200)
