@@ -11,14 +11,17 @@ All work is done with DataFrame functions, on lower-case words without punctuati
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.session import fresh_path
 
-# 1: the word counts; 0: it may differ.  Each mask keeps six words.
-MASKS = ("11111100", "11010111", "10110111", "11101011")
 SPAN = 8
+# The positions whose words count; the other four may differ.  These 14 masks leave out every three positions of the
+# span in one of them, and a text of eight or more words that agrees in 0.7 of them has a span with at most three others.
+MASKS = [m for m in combinations(range(SPAN), 4) if m[0] ^ m[1] ^ m[2] ^ m[3] == 0]
 LEAST_AGREEING = 0.7
 LEAST_WORDS = 8
 STRETCH = 24  # words of a benchmark text that are enough to give it away
@@ -40,7 +43,7 @@ def _seeds(texts: DataFrame, key: str, at: str) -> DataFrame:
     places = F.size("codes") - (SPAN - 1)
     shifted = [F.slice("codes", k + 1, places).alias(f"w{k}") for k in range(SPAN)]
     runs = texts.where(places > 0).select(key, F.posexplode(F.arrays_zip(*shifted)).alias(at, "run"))
-    seeds = [F.xxhash64(F.lit(m), *[F.col(f"run.w{k}") for k, c in enumerate(mask) if c == "1"]) for m, mask in enumerate(MASKS)]
+    seeds = [F.xxhash64(F.lit(m), *[F.col(f"run.w{k}") for k in mask]) for m, mask in enumerate(MASKS)]
     return runs.select(key, at, F.explode(F.array(*seeds)).alias("seed"))
 
 

@@ -110,6 +110,26 @@ def test_part_of_a_long_benchmark_text_is_found(spark):
     assert [(r.doc_id, r.item_id, r.n_agreeing, r.n_words) for r in found] == [(1, 7, 25, 100)]
 
 
+def test_every_pattern_of_replaced_words_is_found(spark):
+    rng = random.Random(6)
+    items, docs = [], []
+    for d in range(400):  # made-up words
+        n = rng.randint(8, 24)
+        item = [f"q{rng.randrange(10**9)}" for _ in range(n)]
+        most = n - max(8, -(-7 * n // 10))
+        places = range(3, n, 4) if d % 4 == 0 and len(range(3, n, 4)) <= most else rng.sample(range(n), most)
+        items.append((d, " ".join(item)))
+        docs.append((d, " ".join("other" if i in places else w for i, w in enumerate(item))))
+    docs, items = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_benchmark_overlaps(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(d, d) for d in range(400)]
+
+
+def test_masks_leave_out_every_three_positions():
+    left_out = [set(range(8)) - set(m) for m in decontamination.MASKS]
+    assert all(any({a, b, c} <= x for x in left_out) for a in range(8) for b in range(a) for c in range(b))
+
+
 def test_assigned_secrets_in_any_notation(spark, tmp_path):
     rng = random.Random(7)
     value = lambda n=40: "".join(rng.choices("0123456789abcdef", k=n))
