@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.llm import bpe, decontamination, exact_dedup, language_model, quality, repeats, secrets, toxicity, warc
+from meterlens.llm import bpe, decontamination, exact_dedup, language_id, language_model, phrases, quality, repeats, secrets, toxicity, warc
 from meterlens.llm import near_duplicates as near_dup
 from meterlens.session import fresh_path
 
@@ -105,3 +105,15 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = F.when(signs == 3, 1).when(signs <= 1, 0)
     judged = secrets.judge(found, secrets.fit_forest(found.withColumn("label", label)))
     return judged.select("doc_id", "position", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language, with the counts that make them so."""
+    return phrases.collocations(phrases.frequent_phrases(table(spark, tables_dir, "documents")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; rows of fold 2 are held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    found = language_id.identify(docs, language_id.fit_languages(docs.where(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")

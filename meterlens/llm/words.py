@@ -67,10 +67,11 @@ def _gaps(punctuation: bool) -> np.ndarray:
     return np.array([i in range(9, 14) or i == 32 or punctuation and i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
-def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = False, gaps: np.ndarray | None = None) -> Words:
     """Split and hash every text; a null counts as empty.
 
     ``lower`` folds A-Z to a-z; ``punctuation`` makes ASCII punctuation separate words too.
+    ``gaps`` names the bytes that separate words itself, as 256 booleans.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -78,7 +79,7 @@ def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = False)
     data = np.frombuffer(raw, np.uint8)[bounds[0]:bounds[-1]] if raw is not None and len(texts) else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
     n = len(data)
-    gap = _gaps(punctuation)[data]
+    gap = (_gaps(punctuation) if gaps is None else gaps)[data]
     first = np.ones(n + 1, bool)
     first[1:n] = gap[:-1]
     first[bounds] = True
