@@ -32,7 +32,7 @@ BASES = (1.3, 2.0)  # of the quantised counts of words and of pairs
 PROBES = 5
 BITS_PER_ITEM = 8
 FILTER_BYTES = 256 << 20  # the largest filter that is broadcast
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 CONTEXT_WEIGHT = 20.0
 END = mix(np.array([7], np.uint64))[0]  # the token that ends each text
 SUMS = ("n_tokens", "n_known", "logs", "score")
@@ -101,17 +101,18 @@ def middles(level: np.ndarray, base: float) -> np.ndarray:
 def _segment(table: pa.Table) -> pa.Table:
     """A shard's counts: exact ones of words, and its segment of the filter."""
     shard = table["shard"][0].as_py()
-    kinds, items, exact = table["kind"].to_numpy(), [], (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    kinds, found, exact = table["kind"].to_numpy(), [], (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     for kind, base in enumerate(BASES):
         keys, counts = _summed(table.filter(pa.array(kinds == kind)))
         exact = exact if kind else (keys, counts)
-        level = levels(np.maximum(counts, 1), base)
-        items.append((np.repeat(keys, level) + np.uint64(kind), np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level) + 1))
-    n_bytes = max(8, sum(len(k) for k, _ in items) * BITS_PER_ITEM // 8 + 1)
+        found.append((keys + np.uint64(kind), levels(np.maximum(counts, 1), base).astype(np.uint8)))
+    n_bytes = max(8, sum(int(level.sum()) for _, level in found) * BITS_PER_ITEM // 8 + 1)
     bits = np.zeros(8 * n_bytes, bool)
-    for keys, level in items:
-        for place in _places(keys, level, 8 * n_bytes):
-            bits[place.astype(np.int64)] = True
+    for keys, level in found:  # one level after the other, as the items of all would need several times the room
+        for q in range(1, int(level.max(initial=0)) + 1):
+            keys, level = keys[level >= q], level[level >= q]
+            for place in _places(keys, q, 8 * n_bytes):
+                bits[place.astype(np.int64)] = True
     return pa.table({"shard": pa.array([shard], pa.int32()), "keys": [exact[0].tobytes()], "counts": [exact[1].tobytes()],
                      "total": [int(exact[1].sum())], "distinct": [len(exact[0])], "segment": [np.packbits(bits, bitorder="little").tobytes()]})
 
@@ -198,11 +199,16 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
 
     common = shards.select("keys", "counts").mapInArrow(frequent, "key bigint, n bigint").collect()  # 1 / FREQUENT rows at most
     common = np.array(sorted((r.key & (1 << 64) - 1, r.n) for r in common), np.uint64).reshape(-1, 2)
-    parts = {r.shard: bytes(r.segment) for r in shards.select("shard", "segment").collect()} if sent else {}  # filter_bytes at most
-    parts = [parts.get(i, b"") for i in range(n_shards)]
-    model = spark.sparkContext.broadcast(CountFilter(
-        np.frombuffer(b"".join(parts), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64),
-        common[:, 0].copy(), common[:, 1].astype(np.int64), total, distinct))
+    starts = np.zeros(n_shards + 1, np.int64)
+    if sent:
+        for r in shards.select("shard", F.octet_length("segment").alias("size")).collect():
+            starts[r.shard + 1] = r.size
+    starts = np.cumsum(starts)
+    segments = np.zeros(starts[-1], np.uint8)  # filter_bytes at most
+    if sent:
+        for r in shards.select("shard", "segment").toLocalIterator():
+            segments[starts[r.shard]:starts[r.shard + 1]] = np.frombuffer(r.segment, np.uint8)
+    model = spark.sparkContext.broadcast(CountFilter(segments, starts, common[:, 0].copy(), common[:, 1].astype(np.int64), total, distinct))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores, and per shard the rarer words of each text with their number."""

@@ -36,13 +36,26 @@ def text_features(text: Column) -> dict[str, Column]:
     }
 
 
-def fit_classifier(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS):
-    """Logistic regression of ``quality`` (0 or 1) on the text's features.
+def chosen_labels(labels: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, chosen by a hash of ``doc_id``.
 
-    Uses at most ``max_rows`` rows, chosen by a hash of ``doc_id``.  None if there is only one kind of label.
+    Only rows below a cut-off of the hash, not many more than are wanted, are sorted.
     """
-    sample = (labelled.where("quality IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-              .select(F.col("quality").cast("double").alias("label"), *[c.alias(n) for n, c in text_features(F.col("text")).items()]))
+    n, steps = labels.count(), 1 << 30
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
+    if n > max_rows:
+        share = (max_rows + 5 * max_rows**0.5) / n
+        labels = labels.where(place < int(share * steps) + 1)
+    return labels.orderBy(place, "doc_id").limit(max_rows)
+
+
+def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS):
+    """Logistic regression of ``quality`` (0 or 1) in ``labels`` on the features of the texts in ``docs``.
+
+    Uses at most ``max_rows`` labels, so these are broadcast to the texts.  None if there is only one kind of label.
+    """
+    chosen = chosen_labels(labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label")), max_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", *[c.alias(n) for n, c in text_features(F.col("text")).items()])
     rows = VectorAssembler(inputCols=sample.columns[1:], outputCol="features").transform(sample).select("label", "features").cache()
     both = rows.select("label").distinct().count() == 2
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(rows) if both else None

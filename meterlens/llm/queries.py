@@ -77,8 +77,7 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents from their text and the record of their site; a site's sections are its languages."""
     docs = table(spark, tables_dir, "documents")
-    labelled = docs.join(table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-    return quality.score_quality(docs, quality.fit_classifier(labelled), path=docs.lang)
+    return quality.score_quality(docs, quality.fit_classifier(docs, table(spark, tables_dir, "labels")), path=docs.lang)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

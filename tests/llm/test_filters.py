@@ -74,7 +74,7 @@ def test_quality_shrinks_sparse_sites(spark):
         rows.append((d, prose(rng, 40) + ("." if good else " ###$$$ ||" * 5), site, int(good)))
     rows += [(1000, prose(rng, 40), "new.example", None), (1001, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, quality int")
-    got = {r.doc_id: r for r in quality.score_quality(docs, quality.fit_classifier(docs)).collect()}
+    got = {r.doc_id: r for r in quality.score_quality(docs, quality.fit_classifier(docs, docs)).collect()}
     assert len(got) == len(rows)
     assert sum(got[d].keep == bool(q) for d, _, _, q in rows[:900]) >= 890
     assert got[0].host_share < 0.2 < 0.95 < got[1].host_share
@@ -82,6 +82,22 @@ def test_quality_shrinks_sparse_sites(spark):
     assert quality.score_quality(docs.where("false"), None).count() == 0
 
 
+def test_quality_of_held_out_documents(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.col("doc_id") % 3 == 0
+    model = quality.fit_classifier(docs, labels.where(~held_out), 1500)
+    rows = quality.score_quality(docs, model).join(labels.where(held_out), "doc_id").select("score", "quality").toPandas()
+    good, bad = (rows[rows.quality == q].score.to_numpy() for q in (1, 0))
+    assert len(good) > 100 < len(bad) and (good[:, None] > bad).mean() > 0.95
+
+
+def test_few_of_many_labels_are_chosen(spark):
+    labels = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    chosen = quality.chosen_labels(labels, 1000)
+    assert chosen.count() == 1000 and chosen.distinct().count() == 1000
+    assert quality.chosen_labels(labels, 10**6).count() == 50_000
+
+
 def test_forest_removes_long_words(spark):
     rng = random.Random(4)
     rows = []
