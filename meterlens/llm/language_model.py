@@ -33,6 +33,7 @@ PROBES = 5
 BITS_PER_ITEM = 8
 FILTER_BYTES = 256 << 20  # the largest filter that is broadcast
 SHARD_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20  # of a slice of texts; more would need more memory per worker
 CONTEXT_WEIGHT = 20.0
 END = mix(np.array([7], np.uint64))[0]  # the token that ends each text
 SUMS = ("n_tokens", "n_known", "logs", "score")
@@ -58,7 +59,7 @@ def _pairs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _count(n_shards: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", TEXT_BYTES)):
             tokens, offsets = _tokens(part["text"])
             for kind, keys in enumerate((tokens, _pairs(tokens, offsets))):
                 keys, counts = np.unique(keys, return_counts=True)
@@ -213,7 +214,7 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Scores, and per shard the rarer words of each text with their number."""
         own = model.value
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", TEXT_BYTES)):
             tokens, offsets = _tokens(part["text"])
             ids, owner = part["doc_id"].to_numpy(), np.repeat(np.arange(len(part)), np.diff(offsets))
             exact = own.exact(tokens)
@@ -281,7 +282,7 @@ def _read_in_shards(docs: DataFrame, shards: DataFrame, model, n_shards: int) ->
     """Partial sums with the score of each text, from filter segments that stay in their shards."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per slice of texts, named by its first id: its tokens (kind -1), and its distinct keys for each shard."""
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", TEXT_BYTES)):
             tokens, offsets = _tokens(part["text"])
             ids = part["doc_id"].to_numpy()
             rows = [(-1, -1, ids.tobytes(), offsets.astype(np.int64).tobytes(), tokens.tobytes())]

@@ -26,7 +26,8 @@ from meterlens.session import fresh_path
 
 SAMPLE_SHARE = 4  # one document in so many
 TABLE_BITS = 1 << 27
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20  # of a slice of texts; more would need more memory per worker
 UNKNOWN = "und"
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _GAPS = _BREAKS | np.isin(np.arange(256), [ord(c) for c in " \t"])
@@ -87,7 +88,7 @@ def _counter(n_shards: int, most_words: int, now, before):
     """Counts phrases whose parts are in ``now`` but were not all in ``before`` (None: nothing was counted yet)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new, old = now.value, before.value if before else None
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", TEXT_BYTES)):
             phrases = Phrases(part)
             if old is None:
                 yield _packed_counts(0, phrases.lang_keys, np.bincount(phrases.lang_of, minlength=len(phrases.langs)), n_shards)
@@ -195,7 +196,7 @@ def _named(docs: DataFrame, counts: DataFrame, n_shards: int, most_words: int) -
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every phrase that may be frequent, once per slice."""
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", TEXT_BYTES)):
             phrases = Phrases(part)
             words, data = phrases.words, phrases.words.data.tobytes().lower()
             used = np.unique(phrases.lang_of)

@@ -88,7 +88,7 @@ def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = False,
     last[bounds] = True
     starts = np.flatnonzero(first[:n] & ~gap)
     ends = np.flatnonzero(last[1:] & ~gap) + 1
-    size = max(SLICE_BYTES + (1 << 16), 1 << int(n).bit_length())
+    size = 1 << max(n - 1, (1 << 21) - 1).bit_length()
     up, down = _powers(size)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_codes(lower)[data] * up[:n], out=sums[1:])
