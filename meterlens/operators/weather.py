@@ -10,21 +10,21 @@ from meterlens.functions.columns import iso_date, month_key_of
 from meterlens.sources.responses import days_of, parsed_archive
 
 
-def hdd(temp: Column) -> Column:
+def hdd(temp: Column, base: float = DEGREE_DAY_BASE_F) -> Column:
     """Heating degrees below the base temperature; null temperature gives null."""
-    return F.when(temp.isNotNull(), F.greatest(F.lit(DEGREE_DAY_BASE_F) - temp, F.lit(0.0)))
+    return F.when(temp.isNotNull(), F.greatest(F.lit(base) - temp, F.lit(0.0)))
 
 
-def cdd(temp: Column) -> Column:
+def cdd(temp: Column, base: float = DEGREE_DAY_BASE_F) -> Column:
     """Cooling degrees above the base temperature; null temperature gives null."""
-    return F.when(temp.isNotNull(), F.greatest(temp - F.lit(DEGREE_DAY_BASE_F), F.lit(0.0)))
+    return F.when(temp.isNotNull(), F.greatest(temp - F.lit(base), F.lit(0.0)))
 
 
-def degree_days(weather: DataFrame) -> DataFrame:
-    """HDD and CDD per supplied month with a temperature (degrees from the monthly mean)."""
+def degree_days(weather: DataFrame, base: float = DEGREE_DAY_BASE_F) -> DataFrame:
+    """HDD and CDD per supplied month with a temperature (degrees of the monthly mean from ``base``)."""
     t = F.col("avg_temp")
     return weather.where(t.isNotNull()).select(
-        "location_id", "year", "month", "avg_temp", hdd(t).alias("hdd"), cdd(t).alias("cdd"))
+        "location_id", "year", "month", "avg_temp", hdd(t, base).alias("hdd"), cdd(t, base).alias("cdd"))
 
 
 def normalize_weather(weather: DataFrame) -> tuple[DataFrame, DataFrame]:

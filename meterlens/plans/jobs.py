@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import baseline, bills, buildings, carbon, coverage, diagnostics, portfolio, recommendations
-from meterlens.operators import reporting, trends, weather
+from meterlens.operators import balance_points, baseline, bills, buildings, carbon, coverage, diagnostics, portfolio, recommendations
+from meterlens.operators import reporting, trends, weather, weather_search
 from meterlens.plans.audit import Audit
 from meterlens.sources.responses import monthly_temperature as _monthly_temperature
 
@@ -207,6 +207,27 @@ def building_location_weather(spark: SparkSession, tables_dir: str) -> DataFrame
     return write_location_weather(_audit(spark, tables_dir))
 
 
+def stitched_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weather pieced together from all stored answers for each building's coordinates.
+
+    Also writes the days that no answer covers and the buildings without a geocoder hit.
+    """
+    from meterlens.plans.outputs import write_stitched_weather
+    return write_stitched_weather(_audit(spark, tables_dir))
+
+
+def nearest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weather from the nearest stored answer for buildings without one of their own.
+
+    Also writes the buildings that no answer can serve.
+    """
+    from meterlens.plans.outputs import write_with_report
+    a = _audit(spark, tables_dir)
+    located, _ = weather_search.located_spans(a.billing_span, a.location_queries, a.locations)
+    months, without = weather_search.nearest_weather(located, a.tables.point_weather_responses)
+    return write_with_report(months, without, "nearest_weather", "buildings_without_weather")
+
+
 def weather_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each building's weather came from and which place its query resolved to."""
     a = _audit(spark, tables_dir)
@@ -318,6 +339,12 @@ def weather_normalized_savings(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.weather_normalized_savings(_audit(spark, tables_dir).expected)
 
 
+def balance_point_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outdoor temperature from which each building needs cooling or heating, with its baseload and response."""
+    a = _audit(spark, tables_dir)
+    return balance_points.balance_point_models(portfolio.consolidate_months(a.fragments), a.tables.buildings, a.normalized_weather[0])
+
+
 def backtest_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each building's models predict years they have not seen."""
     a = _audit(spark, tables_dir)

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import baseline, diagnostics, weather
+from meterlens.operators import baseline, diagnostics, weather, weather_search
 from meterlens.operators.features import model_inputs
 from meterlens.plans.audit import Audit, LookupAudit
 from meterlens.session import work_dir
@@ -103,6 +103,23 @@ def write_location_weather(audit: Audit, output_dir: str | None = None) -> DataF
     return write_table(months, f"{root}/location_weather")
 
 
+def write_with_report(result: DataFrame, report: DataFrame, name: str, report_name: str, output_dir: str | None = None) -> DataFrame:
+    """Write a job's table and, beside it, the report on what it had to leave out; returns the table."""
+    root = _out_root(result.sparkSession, output_dir, name)
+    write_table(report, f"{root}/{report_name}")
+    return write_table(result, f"{root}/{name}")
+
+
+def write_stitched_weather(audit: Audit, output_dir: str | None = None) -> DataFrame:
+    """Write stitched monthly weather, the days without any, and the buildings without a geocoder hit; returns the weather."""
+    root = _out_root(audit.spark, output_dir, "stitched-weather")
+    located, missed = weather_search.located_spans(audit.billing_span, audit.location_queries, audit.locations)
+    months, open_days = weather_search.stitched_weather(located, audit.tables.point_weather_responses)
+    write_table(missed, f"{root}/buildings_without_location")
+    write_table(open_days, f"{root}/days_without_weather")
+    return write_table(months, f"{root}/stitched_weather")
+
+
 def write_unaudited_messages(audit: Audit, outcomes: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Write audit outcomes and the validation messages of buildings that can't be audited; returns the outcomes."""
     root = _out_root(audit.spark, output_dir, "outcomes")
