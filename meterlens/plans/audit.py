@@ -27,6 +27,7 @@ from meterlens.sources.tables import Tables
 
 # Stages with several consumers, written once when an audit materialises.
 MATERIALIZED_STAGES = frozenset({"fragments", "features", "models", "expected", "building_stats"})
+MOST_BROADCAST = 10_000  # rows of a recommendation catalog
 
 
 @dataclass
@@ -178,7 +179,8 @@ class Audit:
 
     @cached_property
     def selection(self) -> DataFrame:
-        source = self.models if "models" in self.overrides else self.model_stats
+        built = "models" in self.overrides or "models" in self.__dict__  # they have these columns, too
+        source = self.models if built else self.model_stats
         return baseline.select_model(source)
 
     @cached_property
@@ -216,7 +218,9 @@ class Audit:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return recommendations.catalog(self.spark) if self.templates is None else self.templates
+        """The recommendation templates, broadcast unless a supplied catalog is unusually long."""
+        known = recommendations.catalog(self.spark) if self.templates is None else self.templates
+        return F.broadcast(known) if known.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else known
 
     @cached_property
     def matched(self) -> DataFrame:

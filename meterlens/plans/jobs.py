@@ -4,8 +4,9 @@ The folder holds one Parquet file per input table (``buildings.parquet``,
 ``audit_settings.parquet``, ``bill_uploads.parquet``, ``utility_bills.parquet``,
 ``weather_monthly.parquet``, ``geocode_responses.parquet`` and
 ``archive_responses.parquet``).  Jobs return lazily planned DataFrames with
-flat, documented columns; writing is left to the caller or to
-:mod:`meterlens.plans.outputs`.
+flat, documented columns.  What a job has to leave behind besides (messages, rejected
+rows, its own table) is written to the output folder of its input tables
+(:func:`meterlens.plans.outputs.output_folder`), where a rerun replaces it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import balance_points, baseline, bills, buildings, carbon, coverage, diagnostics, portfolio, recommendations
 from meterlens.operators import reporting, trends, weather, weather_search
+from meterlens.plans import outputs
 from meterlens.plans.audit import Audit
+from meterlens.sources.responses import location_misses
 from meterlens.sources.responses import monthly_temperature as _monthly_temperature
 
 ERROR_COLUMNS = bills.ERROR_COLUMNS
@@ -68,8 +71,10 @@ def unsupported_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per current upload: line and error counts, and whether it is accepted."""
-    return _audit(spark, tables_dir).ingestion.decisions
+    """Per current upload: line and error counts, and whether it is accepted; writes the lines of rejected ones."""
+    a = _audit(spark, tables_dir)
+    outputs.publish(a, quarantined_lines=outputs.quarantined_lines(a))
+    return a.ingestion.decisions
 
 
 def normalize_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +93,16 @@ def prorate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly fragments of every accepted current upload."""
-    return _audit(spark, tables_dir).fragments.select(*bills.fragment_columns())
+    """Monthly fragments of every accepted current upload; writes the messages, too."""
+    a = _audit(spark, tables_dir)
+    outputs.publish(a, messages=a.messages)
+    return a.fragments.select(*bills.fragment_columns())
 
 
 def message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ordered validation log per current upload."""
-    return _audit(spark, tables_dir).messages
+    """Ordered validation log per current upload, also written."""
+    a = _audit(spark, tables_dir)
+    return outputs.published(a, "messages", a.messages)
 
 
 def billing_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,10 +137,9 @@ def fuel_mix_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each building can be audited; also writes the messages of those that can't."""
-    from meterlens.plans.outputs import write_unaudited_messages
     a = _audit(spark, tables_dir)
     outcomes = coverage.audit_outcomes(a.building_defaults, a.fragments, a.ingestion.decisions, a.ingestion.errors)
-    return write_unaudited_messages(a, outcomes)
+    return outputs.write_unaudited_messages(a, outcomes)
 
 
 # Buildings, settings and weather -------------------------------------------
@@ -165,8 +172,10 @@ def read_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated supplied weather with month key and degree days."""
-    return _audit(spark, tables_dir).normalized_weather[0]
+    """Validated supplied weather with month key and degree days; writes the rejected locations."""
+    rows, rejected = (a := _audit(spark, tables_dir)).normalized_weather
+    outputs.publish(a, rejected_locations=rejected)
+    return rows
 
 
 def degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,13 +184,17 @@ def degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First geocoder hit per query with a display label; misses marked."""
-    return _audit(spark, tables_dir).locations
+    """First geocoder hit per query with a display label; misses are marked, and written as messages."""
+    a = _audit(spark, tables_dir)
+    outputs.publish(a, location_misses=location_misses(a.locations))
+    return a.locations
 
 
 def unpack_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per day of each stored daily-weather answer."""
-    return _audit(spark, tables_dir).daily_weather[0]
+    """One row per day of each stored daily-weather answer; writes the unusable answers."""
+    days, unusable = (a := _audit(spark, tables_dir)).daily_weather
+    outputs.publish(a, unusable_weather_responses=unusable)
+    return days
 
 
 def monthly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,42 +203,46 @@ def monthly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_weather_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily-weather requests the response store cannot answer yet."""
+    """Daily-weather requests the response store cannot answer yet, written for the fetcher."""
     a = _audit(spark, tables_dir)
-    return weather.missing_requests(a.weather_requests, a.tables.archive_responses).select(
-        "request_key", "location_query", "start_date", "end_date", "building_count")
+    missing = weather.missing_requests(a.weather_requests, a.tables.archive_responses)
+    return outputs.published(a, "weather_requests_to_fetch", missing.select("request_key", "location_query", "start_date", "end_date", "building_count"))
 
 
 def archive_weather_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly temperature and degree days per building from stored daily answers."""
-    return _audit(spark, tables_dir).archive_months[0]
+    """Monthly temperature and degree days per building from stored daily answers; writes the buildings without."""
+    months, without = (a := _audit(spark, tables_dir)).archive_months
+    outputs.publish(a, buildings_without_daily_weather=without)
+    return months
 
 
 def building_location_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly weather per building for the coordinates its address or ZIP resolved to."""
-    from meterlens.plans.outputs import write_location_weather
-    return write_location_weather(_audit(spark, tables_dir))
+    return outputs.write_location_weather(_audit(spark, tables_dir))
 
 
 def stitched_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly weather pieced together from all stored answers for each building's coordinates.
 
-    Also writes the days that no answer covers and the buildings without a geocoder hit.
+    Writes the days that no answer covers, and the buildings without a geocoder hit.
     """
-    from meterlens.plans.outputs import write_stitched_weather
-    return write_stitched_weather(_audit(spark, tables_dir))
+    a = _audit(spark, tables_dir)
+    located, missed = weather_search.located_spans(a.billing_span, a.location_queries, a.locations)
+    months, uncovered = weather_search.stitched_weather(located, a.tables.point_weather_responses)
+    outputs.publish(a, buildings_without_location=missed, days_without_weather=uncovered)
+    return months
 
 
 def nearest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly weather from the nearest stored answer for buildings without one of their own.
 
-    Also writes the buildings that no answer can serve.
+    Writes the buildings that no answer can serve.
     """
-    from meterlens.plans.outputs import write_with_report
     a = _audit(spark, tables_dir)
     located, _ = weather_search.located_spans(a.billing_span, a.location_queries, a.locations)
     months, without = weather_search.nearest_weather(located, a.tables.point_weather_responses)
-    return write_with_report(months, without, "nearest_weather", "buildings_without_weather")
+    outputs.publish(a, buildings_without_any_weather=without)
+    return months
 
 
 def weather_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,8 +268,10 @@ def weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Features and baselines ------------------------------------------------------
 
 def attach_building(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weather-joined fragments with building facts; non-positive areas rejected."""
-    return _audit(spark, tables_dir).building_rows[0].select(
+    """Weather-joined fragments with building facts; buildings without a positive area are rejected and written."""
+    rows, rejected = (a := _audit(spark, tables_dir)).building_rows
+    outputs.publish(a, rejected_buildings=rejected)
+    return rows.select(
         "building_id", "upload_id", "source_row", "billing_month", "utility_type", "usage", "avg_temp",
         "hdd", "cdd", "building_name", "building_type", "floor_area_sqft", "year_built")
 
@@ -330,8 +349,7 @@ def model_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_later_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baselines fitted on months up to 2023 and stored, then used to score 2024 months."""
-    from meterlens.plans.outputs import stored_models_scoring
-    return stored_models_scoring(_audit(spark, tables_dir), train_until="2023-12", score_from="2024-01")
+    return outputs.stored_models_scoring(_audit(spark, tables_dir), train_until="2023-12", score_from="2024-01")
 
 
 def weather_normalized_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,8 +423,9 @@ def grade_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All findings per building in fixed rule order, with ordered evidence."""
-    return _audit(spark, tables_dir).findings.select(*diagnostics.FINDING_COLUMNS)
+    """All findings per building in fixed rule order, with ordered evidence, also written."""
+    a = _audit(spark, tables_dir)
+    return outputs.published(a, "findings", a.findings.select(*diagnostics.FINDING_COLUMNS))
 
 
 def portfolio_findings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,9 +450,10 @@ def score_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations ranked per building with deterministic tie-breaks."""
-    return _audit(spark, tables_dir).ranked.select(
-        "building_id", "rank", "recommendation_code", "title", "source_diagnostic_code", "ranking_score")
+    """Recommendations ranked per building with deterministic tie-breaks, also written."""
+    a = _audit(spark, tables_dir)
+    return outputs.published(a, "recommendations", a.ranked.select(
+        "building_id", "rank", "recommendation_code", "title", "source_diagnostic_code", "ranking_score"))
 
 
 def audit_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,8 +477,9 @@ def portfolio_action_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Carbon and compliance ---------------------------------------------------------
 
 def emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Energy and emissions per building over its whole billing history."""
-    return _audit(spark, tables_dir).emissions
+    """Energy and emissions per building over its whole billing history, also written."""
+    a = _audit(spark, tables_dir)
+    return outputs.published(a, "emissions", a.emissions)
 
 
 def emissions_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,8 +501,10 @@ def ll97_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each building's chosen compliance mode applied."""
-    return _audit(spark, tables_dir).compliance[0]
+    """Each building's chosen compliance mode applied, also written, with the unknown modes as errors."""
+    compliance, errors = (a := _audit(spark, tables_dir)).compliance
+    outputs.publish(a, compliance_errors=errors)
+    return outputs.published(a, "compliance", compliance)
 
 
 def emissions_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -499,8 +522,9 @@ def intensity_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Summaries and reports ---------------------------------------------------------
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline figures per audited building."""
-    return _audit(spark, tables_dir).kpis
+    """Headline figures per audited building, also written."""
+    a = _audit(spark, tables_dir)
+    return outputs.published(a, "kpis", a.kpis)
 
 
 def actual_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -557,17 +581,14 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full audit with every intermediate result written; returns the KPI table."""
-    from meterlens.plans.outputs import run_audit as _run
-    return _run(spark, tables_dir).kpis
+    return outputs.run_audit(spark, tables_dir).kpis
 
 
 def audit_lookup_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full audit on weather looked up by address or ZIP; returns the KPI table."""
-    from meterlens.plans.outputs import run_lookup_audit
-    return run_lookup_audit(spark, tables_dir)
+    return outputs.run_lookup_audit(spark, tables_dir)
 
 
 def write_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit records exported as JSON per record type; returns the records."""
-    from meterlens.plans.outputs import write_results as _write
-    return _write(_audit(spark, tables_dir))
+    return outputs.write_results(_audit(spark, tables_dir))

@@ -9,16 +9,17 @@ than from the raw bills.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import baseline, diagnostics, weather, weather_search
+from meterlens.operators import baseline, diagnostics, weather
 from meterlens.operators.features import model_inputs
 from meterlens.plans.audit import Audit, LookupAudit
-from meterlens.session import work_dir
+from meterlens.session import fresh_path, work_dir
 from meterlens.sources.responses import location_misses
 
 
@@ -28,6 +29,31 @@ def _out_root(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def output_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where jobs over one folder of input tables leave their outputs; every rerun replaces them."""
+    name = os.path.basename(tables_dir.rstrip("/"))
+    return f"{work_dir(spark)}/outputs/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def publish(audit: Audit, **tables: DataFrame) -> None:
+    """Write tables under their names into the output folder of the audit's inputs."""
+    for name, df in tables.items():
+        write_table(df, f"{output_folder(audit.spark, audit.tables.tables_dir)}/{name}")
+
+
+def published(audit: Audit, name: str, df: DataFrame) -> DataFrame:
+    """Publish a job's own result, and return it from a copy that no rerun replaces."""
+    kept = write_table(df, fresh_path(audit.spark, name))
+    publish(audit, **{name: kept})
+    return kept
+
+
+def quarantined_lines(audit: Audit) -> DataFrame:
+    """The lines, as uploaded, of all rejected uploads."""
+    rejected = audit.ingestion.decisions.where("NOT accepted").select("upload_id")
+    return audit.ingestion.read.join(rejected, "upload_id", "left_semi")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the written table."""
     writer = df.write.mode("overwrite")
@@ -67,6 +93,7 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     keep("emissions", audit.emissions)
     write_table(audit.compliance[0], f"{root}/compliance")
     write_table(audit.compliance[1], f"{root}/compliance_errors")
+    write_table(quarantined_lines(audit), f"{root}/quarantined_lines")
     write_table(audit.building_rows[1], f"{root}/rejected_buildings")
     write_table(audit.normalized_weather[1], f"{root}/rejected_locations")
     keep("kpis", audit.kpis)
@@ -103,23 +130,6 @@ def write_location_weather(audit: Audit, output_dir: str | None = None) -> DataF
     return write_table(months, f"{root}/location_weather")
 
 
-def write_with_report(result: DataFrame, report: DataFrame, name: str, report_name: str, output_dir: str | None = None) -> DataFrame:
-    """Write a job's table and, beside it, the report on what it had to leave out; returns the table."""
-    root = _out_root(result.sparkSession, output_dir, name)
-    write_table(report, f"{root}/{report_name}")
-    return write_table(result, f"{root}/{name}")
-
-
-def write_stitched_weather(audit: Audit, output_dir: str | None = None) -> DataFrame:
-    """Write stitched monthly weather, the days without any, and the buildings without a geocoder hit; returns the weather."""
-    root = _out_root(audit.spark, output_dir, "stitched-weather")
-    located, missed = weather_search.located_spans(audit.billing_span, audit.location_queries, audit.locations)
-    months, open_days = weather_search.stitched_weather(located, audit.tables.point_weather_responses)
-    write_table(missed, f"{root}/buildings_without_location")
-    write_table(open_days, f"{root}/days_without_weather")
-    return write_table(months, f"{root}/stitched_weather")
-
-
 def write_unaudited_messages(audit: Audit, outcomes: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Write audit outcomes and the validation messages of buildings that can't be audited; returns the outcomes."""
     root = _out_root(audit.spark, output_dir, "outcomes")
@@ -158,12 +168,11 @@ def result_records(audit: Audit) -> dict[str, DataFrame]:
 def write_results(audit: Audit, output_dir: str | None = None) -> DataFrame:
     """Export each record type as JSON lines into its own folder, replacing any earlier export.
 
-    Each record is one JSON object whose keys are exactly the source row's
+    Without ``output_dir`` they go to the output folder of the input tables.  Each record is one JSON object whose keys are exactly the source row's
     columns; nulls are written as JSON null.  Returns all records as
     ``(record_type, building_id, record_json)``.
     """
-    spark = audit.spark
-    root = _out_root(spark, output_dir, "results")
+    root = output_dir.rstrip("/") if output_dir else f"{output_folder(audit.spark, audit.tables.tables_dir)}/results"
     out = None
     for record_type, df in result_records(audit).items():
         records = df.select(F.lit(record_type).alias("record_type"), "building_id",
