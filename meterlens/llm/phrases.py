@@ -191,38 +191,48 @@ def frequent_phrases(docs: DataFrame, least: int = 10, most_words: int = 3, samp
 
 
 def _named(docs: DataFrame, counts: DataFrame, n_shards: int, most_words: int) -> DataFrame:
-    """The phrases' own words, looked up in the texts."""
+    """The phrases' own words, which every task sends once to the shards that counted them."""
     table = docs.sparkSession.sparkContext.broadcast(_table_of(counts, n_shards)[0])
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every phrase that may be frequent, once per slice."""
+        sent = np.zeros(0, np.uint64)
         for part in (p for b in batches for p in slices(b, "text", TEXT_BYTES)):
             phrases = Phrases(part)
             words, data = phrases.words, phrases.words.data.tobytes().lower()
             used = np.unique(phrases.lang_of)
-            yield _names(phrases.lang_keys[used], phrases.langs[used], [""] * len(used), 0)
+            found = [(phrases.lang_keys[used], used, [""] * len(used))]
             for size, keys, there in phrases.sizes(most_words):
                 at = np.flatnonzero(there)
                 keys, first = np.unique(keys[at], return_index=True)
-                often = table.value.has(keys)
-                keys, last = keys[often], at[first[often]]
-                texts = [b" ".join(data[a:b].split()).decode() for a, b in zip(words.starts[last - size + 1].tolist(), words.ends[last].tolist())]
-                yield _names(keys, phrases.langs[phrases.lang_of[last]], texts, size)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for size, keys, n in zip(*(batch[c].to_pylist() for c in ("size", "keys", "counts"))):
-                keys = np.frombuffer(keys, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), size, np.int32)), pa.array(np.frombuffer(n, np.int64))], names=["key", "size", "n"])
-
-    names = docs.mapInArrow(name, "key bigint, size int, lang string, phrase string").groupBy("key", "size").agg(F.min(F.struct("lang", "phrase")).alias("of"))
-    exact = counts.select("size", "keys", "counts").mapInArrow(unpack, "key bigint, size int, n bigint")
-    return exact.join(names, ["key", "size"]).select("of.lang", "of.phrase", "size", "n")
-
-
-def _names(keys: np.ndarray, langs: np.ndarray, texts: list[str], size: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int32)), pa.array(langs.tolist(), pa.string()),
-                                       pa.array(texts, pa.string())], names=["key", "size", "lang", "phrase"])
+                new = table.value.has(keys)
+                new[new] = sent[np.minimum(np.searchsorted(sent, keys[new]), len(sent) - 1)] != keys[new] if len(sent) else True
+                last = at[first[new]]
+                found.append((keys[new], phrases.lang_of[last], [b" ".join(data[a:b].split()).decode() for a, b in zip(
+                    words.starts[last - size + 1].tolist(), words.ends[last].tolist())]))
+            keys = np.concatenate([k for k, _, _ in found])
+            sent = np.union1d(sent, keys)
+            yield _packed_names(keys, phrases.langs[np.concatenate([i for _, i, _ in found])], [x for _, _, texts in found for x in texts], n_shards)
+
+    def match(names: pa.Table, counted: pa.Table) -> pa.Table:
+        """The counted phrases of a shard with their names."""
+        keys, first = np.unique(np.frombuffer(b"".join(names["keys"].to_pylist()), np.uint64), return_index=True)
+        langs, texts = (names[c].combine_chunks().flatten() for c in ("langs", "phrases"))
+        sizes, n = counted["size"].to_numpy(), [np.frombuffer(c, np.int64) for c in counted["counts"].to_pylist()]
+        at = pa.array(first[np.searchsorted(keys, np.frombuffer(b"".join(counted["keys"].to_pylist()), np.uint64))])
+        return pa.table({"lang": langs.take(at), "phrase": texts.take(at), "size": np.repeat(sizes, [len(x) for x in n]), "n": np.concatenate([*n, np.zeros(0, np.int64)])})
+
+    names = docs.mapInArrow(name, "shard int, keys binary, langs array<string>, phrases array<string>")
+    exact = counts.where(F.octet_length("keys") > 0).select("shard", "size", "keys", "counts")
+    return names.groupBy("shard").cogroup(exact.groupBy("shard")).applyInArrow(match, "lang string, phrase string, size int, n bigint")
+
+
+def _packed_names(keys: np.ndarray, langs: np.ndarray, texts: list[str], n_shards: int) -> pa.RecordBatch:
+    shard = (keys % np.uint64(n_shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    bounds = np.append(cuts, len(keys))
+    lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x, pa.string()).take(pa.array(order))) for x in (langs.tolist(), texts)]
+    return pa.RecordBatch.from_arrays([pa.array(shard[order][cuts]), packed(keys[order], bounds), *lists], names=["shard", "keys", "langs", "phrases"])
 
 
 def collocations(phrases: DataFrame, top: int = 2000, covered_percent: int = 50) -> DataFrame:
