@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import balance_points, baseline, bills, buildings, carbon, coverage, diagnostics, portfolio, recommendations
+from meterlens.operators import address_match, balance_points, baseline, bills, buildings, carbon, change_points, coverage, diagnostics
+from meterlens.operators import duplicate_bills, portfolio, recommendations
 from meterlens.operators import reporting, trends, weather, weather_search
 from meterlens.plans import outputs
 from meterlens.plans.audit import Audit
@@ -130,6 +131,14 @@ def billing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.billing_gaps(_audit(spark, tables_dir).ingestion.typed)
 
 
+def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted bill lines that repeat an earlier one and so count twice in usage, cost and emissions."""
+    a = _audit(spark, tables_dir)
+    lines = a.ingestion.accepted_lines.withColumn("usage", bills.normalized_usage(F.col("utility_type"), F.col("usage"), F.col("usage_unit")))
+    arrived = a.current_bills.select("upload_id", "source_row", "received_at")
+    return duplicate_bills.duplicate_bills(lines.join(arrived, ["upload_id", "source_row"]))
+
+
 def fuel_mix_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly shares of electricity and gas in each building's energy, and their change."""
     return trends.fuel_mix_trend(_audit(spark, tables_dir).fragments)
@@ -165,6 +174,12 @@ def location_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _audit(spark, tables_dir).location_queries
 
 
+def match_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similar known address for each address without a geocoder hit."""
+    a = _audit(spark, tables_dir)
+    return address_match.match_addresses(a.location_queries, a.locations)
+
+
 def read_monthly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied monthly weather seen by each building through its location."""
     a = _audit(spark, tables_dir)
@@ -357,6 +372,11 @@ def weather_normalized_savings(spark: SparkSession, tables_dir: str) -> DataFram
     return trends.weather_normalized_savings(_audit(spark, tables_dir).expected)
 
 
+def usage_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month in which each building's usage moved to a lasting new level against what was expected."""
+    return change_points.usage_change_points(_audit(spark, tables_dir).expected)
+
+
 def balance_point_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outdoor temperature from which each building needs cooling or heating, with its baseload and response."""
     a = _audit(spark, tables_dir)
