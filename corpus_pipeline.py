@@ -1,7 +1,7 @@
 """Prepare a document collection for language-model training, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps; the last
-one returns their token ids.  Every stage's result is written before the next one reads it.
+one returns their token ids and decoded texts.  Every stage's result is written before the next one reads it.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document."""
-    return encode_texts(docs, tokenizer_path())
+    """The token ids of each document, and the text that they decode to."""
+    return encode_texts(docs, tokenizer_path(), decode=True)
 
 
 STAGES = [
