@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import address_match, balance_points, baseline, bills, buildings, carbon, change_points, coverage, diagnostics
+from meterlens.operators import address_match, balance_points, baseline, bills, budget, buildings, carbon, change_points, coverage, diagnostics
 from meterlens.operators import duplicate_bills, portfolio, recommendations
 from meterlens.operators import reporting, trends, weather, weather_search
 from meterlens.plans import outputs
 from meterlens.plans.audit import Audit
+from meterlens.session import fresh_path
 from meterlens.sources.responses import location_misses
 from meterlens.sources.responses import monthly_temperature as _monthly_temperature
 
@@ -488,6 +489,14 @@ def recommendation_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.recommendation_details(a.ranked, a.catalog)
 
 
+def budgeted_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommended actions that save most money with one unit of effort per building in the portfolio."""
+    a = _audit(spark, tables_dir)
+    details = recommendations.recommendation_details(a.ranked, a.catalog)
+    actions = outputs.write_table(details.join(a.ranked.select("building_id", "rank", "ranking_score"), ["building_id", "rank"]), fresh_path(spark, "actions"))
+    return budget.budgeted_actions(actions)
+
+
 def portfolio_action_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buildings per action, rank spread and savings ranges across the portfolio."""
     a = _audit(spark, tables_dir)
