@@ -7,7 +7,7 @@ ordered.  Emission factors come from each building's current settings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.config import DEFAULT_ELECTRICITY_FACTOR, DEFAULT_GAS_FACTOR, DEFAULT_PENALTY_RATE
@@ -121,3 +121,31 @@ def emissions_screen(emitted: DataFrame, settings: DataFrame) -> DataFrame:
             .select("building_id", "annual_emissions_mtco2e", "emissions_limit_mtco2e",
                     round_half_even(excess, 6).alias("excess_emissions_mtco2e"),
                     round_half_even(excess * F.col("_rate"), 2).alias("penalty_estimate_usd")))
+
+
+def compliance_plan(fragments: DataFrame, settings: DataFrame, actions: DataFrame) -> DataFrame:
+    """Whether its recommended actions bring a building back under its limit, how many it takes, and the penalty they avoid.
+
+    Judged on each building's latest calendar year with bills in all twelve months; buildings within their limit
+    give no row.  ``actions`` has ``rank``, ``carbon_low`` and ``carbon_high`` per building and action.
+    """
+    year = F.substring("billing_month", 1, 4).cast("int")
+    full = (fragments.groupBy("building_id", year.alias("year")).agg(F.count_distinct("billing_month").alias("months"))
+            .where("months = 12").groupBy("building_id").agg(F.max("year").alias("year")))
+    limits = settings.where("emissions_limit_mtco2e >= 0").select("building_id", F.col("penalty_rate_usd_per_mtco2e").alias("_rate"))
+    over = (emissions_by_year(fragments, settings).where("excess_emissions_mtco2e > 0").join(full, ["building_id", "year"])
+            .join(limits, "building_id").select("building_id", "year", "excess_emissions_mtco2e", "_rate"))
+    by_rank = Window.partitionBy("building_id").orderBy("rank")  # a building has few actions
+    so_far = F.sum(F.col("carbon_low").cast("decimal(38,6)")).over(by_rank).cast("double")
+    steps = actions.select("building_id", "rank", "carbon_low", "carbon_high").withColumn("_so_far", so_far)
+    excess = F.col("excess_emissions_mtco2e")
+    low, high = (F.coalesce(exact_sum(F.col(c)), F.lit(0.0)) for c in ("carbon_low", "carbon_high"))
+    plans = over.join(steps, "building_id", "left").groupBy(*over.columns).agg(
+        low.alias("reduction_low"), high.alias("reduction_high"), F.min(F.when(F.col("_so_far") >= excess, F.col("rank"))).alias("_needed"))
+    reached = F.col("reduction_low") >= excess
+    return plans.select(
+        "building_id", "year", "excess_emissions_mtco2e", "reduction_low", "reduction_high",
+        F.when(reached, "reached").when(F.col("reduction_high") >= excess, "possible").otherwise("not_reached").alias("outcome"),
+        F.when(reached, F.col("_needed")).cast("long").alias("actions_needed"),
+        round_half_even(excess * F.col("_rate"), 2).alias("penalty_usd"),
+        round_half_even(F.least(excess, "reduction_low") * F.col("_rate"), 2).alias("avoided_usd"))

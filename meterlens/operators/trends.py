@@ -64,3 +64,30 @@ def backtest_baselines(inputs: DataFrame, settings: BaselineSettings = BaselineS
         "building_id", F.split("utility_type", " ")[0].alias("utility_type"), "year", "model_type", "train_rows", "scored_rows",
         positive(F.col("error") / F.col("used")).alias("bias"),
         positive(F.sqrt("square") / (F.col("used") / F.col("scored_rows"))).alias("cv_rmse"))
+
+
+def cost_change_drivers(monthly: DataFrame, expected: DataFrame) -> DataFrame:
+    """Change of each building's energy cost from the year before, split into price, weather and its own usage.
+
+    ``monthly`` has one row per building, fuel and month.  Only months billed in full in both years are compared.
+    Weather counts as the change of expected usage, at the old price; what usage changed beyond that is the building's own.
+    """
+    month = ["building_id", "utility_type", "billing_month"]
+    # Repeated weather months repeat a fragment.
+    once = expected.groupBy(*month, "upload_id", "source_row").agg(F.avg("predicted_usage").alias("expected"))
+    full = monthly.where(F.col("days_covered") >= F.dayofmonth(F.last_day(F.to_date("billing_month", "yyyy-MM"))))
+    known = full.join(once.groupBy(*month).agg(F.sum("expected").alias("expected")), month)
+    # Each month stands for itself and for the year before in the next year's comparison.
+    sides = known.select("building_id", "utility_type", F.substring("billing_month", 6, 2).alias("month"), "usage", "cost", "expected",
+                         _year().alias("own_year"), F.explode(F.array(_year(), _year() + 1)).alias("year"))
+    now = F.col("own_year") == F.col("year")
+    figures = {f"{c}_{when}": F.when(side, F.col(c)) for c in ("usage", "cost", "expected") for when, side in (("now", now), ("before", ~now))}
+    compared = sides.groupBy("building_id", "utility_type", "year", "month").agg(
+        F.count(F.lit(1)).alias("sides"), *[F.max(c).alias(name) for name, c in figures.items()]).where("sides = 2")
+    total = compared.groupBy("building_id", "utility_type", "year").agg(
+        F.count(F.lit(1)).alias("months"), *[F.sum(name).alias(name) for name in figures]).where("usage_now > 0 AND usage_before > 0")
+    price = F.col("cost_before") / F.col("usage_before")
+    weather = F.col("expected_now") - F.col("expected_before")
+    effects = {"cost_before": F.col("cost_before"), "cost_after": F.col("cost_now"), "price_effect": F.col("cost_now") - F.col("usage_now") * price,
+               "weather_effect": weather * price, "usage_effect": (F.col("usage_now") - F.col("usage_before") - weather) * price}
+    return total.select("building_id", "utility_type", "year", "months", *[round_half_even(c, 2).alias(name) for name, c in effects.items()])

@@ -11,17 +11,21 @@ rows, its own table) is written to the output folder of its input tables
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import address_match, balance_points, baseline, bills, budget, buildings, carbon, change_points, coverage, diagnostics
-from meterlens.operators import duplicate_bills, portfolio, recommendations
+from meterlens.operators import duplicate_bills, load_shapes, portfolio, recommendations
 from meterlens.operators import reporting, trends, weather, weather_search
 from meterlens.plans import outputs
 from meterlens.plans.audit import Audit
+from meterlens.plans.standing_audit import StandingAudit
 from meterlens.session import fresh_path
 from meterlens.sources.responses import location_misses
 from meterlens.sources.responses import monthly_temperature as _monthly_temperature
+from meterlens.sources.tables import Tables
 
 ERROR_COLUMNS = bills.ERROR_COLUMNS
 
@@ -384,6 +388,18 @@ def balance_point_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balance_points.balance_point_models(portfolio.consolidate_months(a.fragments), a.tables.buildings, a.normalized_weather[0])
 
 
+def cost_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each building's energy cost changed from one year to the next: price, weather or its own usage."""
+    a = _audit(spark, tables_dir)
+    return trends.cost_change_drivers(portfolio.consolidate_months(a.fragments), a.expected)
+
+
+def load_shape_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each building's electricity intensity against the ten buildings with the most similar yearly profile."""
+    a = _audit(spark, tables_dir)
+    return load_shapes.load_shape_peers(load_shapes.load_profiles(portfolio.consolidate_months(a.fragments), a.building_defaults))
+
+
 def backtest_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each building's models predict years they have not seen."""
     a = _audit(spark, tables_dir)
@@ -542,6 +558,12 @@ def emissions_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carbon.emissions_screen(a.emissions, a.current_settings)
 
 
+def compliance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the recommended actions bring each building back under its yearly emissions limit."""
+    a = _audit(spark, tables_dir)
+    return carbon.compliance_plan(a.fragments, a.current_settings, recommendations.recommendation_details(a.ranked, a.catalog))
+
+
 def intensity_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate site energy intensity percentiles per building type."""
     a = _audit(spark, tables_dir)
@@ -613,6 +635,17 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outputs.run_audit(spark, tables_dir).kpis
 
 
+def incremental_audit(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The audit of all that arrived before ``since``, brought up to date by auditing again only what later rows touch."""
+    tables = Tables(spark, tables_dir)
+    arrival = {"bill_uploads": "uploaded_at", "utility_bills": "received_at", "audit_settings": "updated_at"}
+    standing = StandingAudit(tables)
+    standing.apply(**{name: getattr(tables, name).where(F.col(at) < F.lit(since)) for name, at in arrival.items()})
+    standing.apply(**{name: getattr(tables, name).where(F.col(at) >= F.lit(since)) for name, at in arrival.items()})
+    current = standing.current("kpis")
+    return current.select("building_id", (F.col("step") > 0).alias("reaudited"), *current.drop("building_id", "step").columns)
+
+
 def audit_lookup_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full audit on weather looked up by address or ZIP; returns the KPI table."""
     return outputs.run_lookup_audit(spark, tables_dir)

@@ -75,30 +75,33 @@ def run_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = Non
     own rows; every other building is audited normally.
     """
     root = _out_root(spark, output_dir, "audit")
-    audit = Audit.of(spark, tables_dir, materialize=True)
-    audit.output_root = root
+    audit = write_audit(Audit.of(spark, tables_dir, materialize=True), root)
+    _keep(audit, "weather_requests", audit.weather_requests)
+    write_weather_reports(audit, root)
+    return audit
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        written = write_table(df, f"{root}/{name}")
-        audit.overrides[name] = written
-        audit.__dict__[name] = written
-        return written
 
+def _keep(audit: Audit, name: str, df: DataFrame) -> None:
+    """Write a stage under the audit's output folder and let the audit go on from the written table."""
+    written = write_table(df, f"{audit.output_root}/{name}")
+    audit.overrides[name] = written
+    audit.__dict__[name] = written
+
+
+def write_audit(audit: Audit, root: str) -> Audit:
+    """Write all stages, results and error outputs of an audit on supplied weather under ``root``."""
+    audit.output_root = root
     # Parsed lines, fragments, feature rows, models, predictions and rule statistics are
     # written under ``root`` as the audit reaches them.
     audit.build("fragments", "features", "models", "expected", "building_stats")
-    keep("messages", audit.messages)
-    keep("findings", audit.findings)
-    keep("ranked", audit.ranked)
-    keep("emissions", audit.emissions)
+    for name in ("messages", "findings", "ranked", "emissions"):
+        _keep(audit, name, getattr(audit, name))
     write_table(audit.compliance[0], f"{root}/compliance")
     write_table(audit.compliance[1], f"{root}/compliance_errors")
     write_table(quarantined_lines(audit), f"{root}/quarantined_lines")
     write_table(audit.building_rows[1], f"{root}/rejected_buildings")
     write_table(audit.normalized_weather[1], f"{root}/rejected_locations")
-    keep("kpis", audit.kpis)
-    keep("weather_requests", audit.weather_requests)
-    write_weather_reports(audit, root)
+    _keep(audit, "kpis", audit.kpis)
     return audit
 
 

@@ -114,6 +114,12 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same tables, with some of them replaced by other rows."""
+        other = Tables(self.spark, self.tables_dir)
+        other.__dict__.update(tables)
+        return other
+
     @cached_property
     def buildings(self) -> DataFrame:
         return self._read("buildings")
