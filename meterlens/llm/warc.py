@@ -21,14 +21,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.session import fresh_path
 
-FILE_BYTES = 1 << 30
-SHARD_BYTES = 128 << 20
-CELLS = 1 << 16
+FILE_BYTES = 16 << 20  # compressed
+SHARD_BYTES = 128 << 20  # of payload
 MANIFEST = "temporary string, name string, shard bigint, part int, records bigint, bytes bigint, sha256 string"
 RECORDS = "record_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -106,19 +106,24 @@ class _Files:
 def _with_shard(records: DataFrame, sizes: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """Give each record a shard: consecutive ids, about ``shard_bytes`` of payload each.
 
-    The id range is cut into at most ``CELLS`` equal cells, which bounds what is
-    summed up in one place and the table that is broadcast.
+    Payload is added up in id order, however the ids are spread.  Only the first id of each shard
+    reaches the driver.  Ids are compared as doubles, which keeps their order.
     """
-    low, high = sizes.agg(F.min("record_id"), F.max("record_id")).first()
-    width = ((high or 0) - (low or 0)) // CELLS + 1
-    cell = F.floor((F.col("record_id").cast("decimal(20,0)") - F.lit(low or 0)) / F.lit(width)).cast("bigint")
-    cells = sizes.groupBy(cell.alias("cell")).agg(F.sum(F.col("payload_bytes") + 1).alias("size")).orderBy("cell").collect()
-    shard_of, seen = [], 0
-    for row in cells:
-        shard_of.append((row.cell, seen // shard_bytes))
-        seen += row.size
-    table = records.sparkSession.createDataFrame(shard_of, "cell bigint, shard bigint")
-    return records.withColumn("cell", cell).join(F.broadcast(table), "cell").drop("cell"), seen // shard_bytes + 1
+    spark, path = records.sparkSession, fresh_path(records.sparkSession, "payload-sizes")
+    (sizes.select(F.col("record_id").cast("double").alias("id"), (F.col("payload_bytes") + 1).alias("size"))
+     .repartitionByRange("id").withColumn("range", F.spark_partition_id()).write.parquet(path))
+    ranges = spark.read.parquet(path)
+    before = ranges.groupBy("range").agg(F.sum("size").alias("size")).select("range", F.coalesce(  # one row per task
+        F.sum("size").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    within = F.sum("size").over(Window.partitionBy("range").orderBy("id"))
+    placed = ranges.withColumn("within", within).join(F.broadcast(before), "range")
+    starts = placed.groupBy(F.floor((F.col("before") + F.col("within") - 1) / shard_bytes).alias("shard")).agg(F.min("id").alias("id")).toPandas()["id"]
+    starts = sorted(starts)[1:]
+    if not starts:
+        return records.withColumn("shard", F.lit(0)), 1
+    finder = Bucketizer(splits=[float("-inf"), *starts, float("inf")], inputCol="id", outputCol="found")
+    found = finder.transform(records.withColumn("id", F.col("record_id").cast("double")))
+    return found.withColumn("shard", F.col("found").cast("bigint")).drop("id", "found"), len(starts) + 1
 
 
 def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
@@ -218,7 +223,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             yield _frame(rows)
 
     manifest = spark.read.parquet(f"{folder}/_manifest").select("name")
-    return manifest.repartition("name").mapInPandas(read, RECORDS)
+    # A stated number of tasks: adaptive execution would merge the few bytes of file names into one.
+    return manifest.repartition(max(1, manifest.count())).mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:

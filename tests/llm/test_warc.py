@@ -52,6 +52,16 @@ def test_equal_input_gives_equal_files(spark):
     assert gzip.open(os.path.join(one[0].removeprefix("file://"), name)).read(8) == b"WARC/1.1"
 
 
+def test_shards_are_even_however_ids_are_spread(spark):
+    rng = random.Random(2)
+    body = lambda: "".join(rng.choices("abcdefgh", k=1000))
+    rows = [(i, None, body(), None) for i in range(300)] + [(2**62, None, body(), None), (-(2**62), None, body(), None)]
+    folder, manifest = archive(spark, rows, shard_bytes=30_000)
+    assert len(manifest) == 11 and all(m.records <= 31 for m in manifest)
+    read = read_warc(spark, folder)
+    assert read.rdd.getNumPartitions() == len(manifest) and read.count() == len(rows)
+
+
 def test_empty_table(spark):
     folder, manifest = archive(spark, [])
     assert manifest == [] and read_warc(spark, folder).count() == 0
