@@ -25,6 +25,7 @@ MASKS = [m for m in combinations(range(SPAN), 4) if m[0] ^ m[1] ^ m[2] ^ m[3] ==
 LEAST_AGREEING = 0.7
 LEAST_WORDS = 8
 STRETCH = 24  # words of a benchmark text that are enough to give it away
+UNCHANGED = 13  # words in a row that do so if none of them is replaced
 MOST_BROADCAST_SEEDS = 1_000_000  # about 30 MB; more seeds are joined by a shuffle
 
 
@@ -55,13 +56,14 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             item_column: str = "item_id", item_text_column: str = "text",
-                            least_agreeing: float = LEAST_AGREEING, least_words: int = LEAST_WORDS, stretch: int = STRETCH) -> DataFrame:
+                            least_agreeing: float = LEAST_AGREEING, least_words: int = LEAST_WORDS, stretch: int = STRETCH,
+                            unchanged: int = UNCHANGED) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id``, ``item_id``, ``n_agreeing``, ``n_words``, ``share``.
 
     ``n_words`` counts the item's words and ``n_agreeing`` those found at the same place of
     the best overlap.  An overlap counts if at least ``least_words`` words agree and they are a
-    share of ``least_agreeing`` of the item, or of ``stretch`` words in a row of it.  Items of
-    fewer than ``least_words`` words, null texts and rows without an id never match.
+    share of ``least_agreeing`` of the item, or of ``stretch`` words in a row of it, or if
+    ``unchanged`` words in a row all agree.  Items of fewer than ``least_words`` words, null texts and rows without an id never match.
     """
     items = benchmark.select(F.col(item_column).cast("bigint").alias("item_id"), word_codes(benchmark[item_text_column]).alias("codes")
                              ).where(F.col("item_id").isNotNull() & (F.size("codes") >= least_words))
@@ -82,8 +84,9 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: st
     total = lambda flags: F.aggregate(flags, F.lit(0), lambda x, y: x + y)
     width = F.least("n_words", F.lit(stretch))
     best = laid.select("doc_id", "item_id", "n_words", total(F.col("agree")).alias("n_agreeing"), width.alias("width"), F.array_max(F.transform(
-        F.sequence(F.lit(1), F.col("n_words") - width + 1), lambda start: total(F.slice("agree", start, width)))).alias("densest"))
-    counts = (F.col("n_agreeing") >= least_agreeing * F.col("n_words")) | (F.col("densest") >= least_agreeing * F.col("width"))
+        F.sequence(F.lit(1), F.col("n_words") - width + 1), lambda start: total(F.slice("agree", start, width)))).alias("densest"),
+        F.array_join("agree", "").contains("1" * unchanged).alias("unchanged"))
+    counts = (F.col("n_agreeing") >= least_agreeing * F.col("n_words")) | (F.col("densest") >= least_agreeing * F.col("width")) | F.col("unchanged")
     return (best.where(counts & (F.col("n_agreeing") >= least_words)).groupBy("doc_id", "item_id", "n_words")
             .agg(F.max("n_agreeing").alias("n_agreeing"))
             .select("doc_id", "item_id", "n_agreeing", "n_words", (F.col("n_agreeing") / F.col("n_words")).alias("share")))

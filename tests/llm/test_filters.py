@@ -54,18 +54,44 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     items = [own(30) for _ in range(5)] + ["too short", None]
     changed = items[1].split()
     changed[8] = changed[20] = "other"
-    half = " ".join(items[2].split()[:14])
-    docs = [(1, f"{own(20)}\n{items[0].upper()}! {own(9)}"), (2, own(3) + " " + " ".join(changed)), (3, half + " " + own(40)), (4, None), (5, ""),
+    part = " ".join(items[2].split()[9:21])  # twelve words are too few
+    longer = " ".join(items[2].split()[9:22])
+    docs = [(1, f"{own(20)}\n{items[0].upper()}! {own(9)}"), (2, own(3) + " " + " ".join(changed)), (3, part + " " + own(40)), (10, own(5) + " " + longer + " " + own(40)), (4, None), (5, ""),
             (6, "too short"), (7, items[3]), (8, items[3]), (None, items[3]), (9, items[4].split(" ", 2)[2])]
     docs = spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id bigint, text string, item_id int")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): r.n_agreeing for r in decontamination.find_benchmark_overlaps(docs, benchmark).collect()}
-    assert got == {(1, 0): 30, (2, 1): 28, (7, 3): 30, (8, 3): 30, (9, 4): 28}
+    assert got == {(1, 0): 30, (2, 1): 28, (7, 3): 30, (8, 3): 30, (9, 4): 28, (10, 2): 13}
     left = decontamination.drop_contaminated(docs, benchmark)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {3, 4, 5, 6, None}
     assert decontamination.find_benchmark_overlaps(docs.where("false"), benchmark).count() == 0
 
 
+def test_benchmark_overlaps_match_a_search_of_all_places(spark):
+    """Texts of few different words, so that chance overlaps of every kind occur."""
+    rng = random.Random(7)
+    items = [[rng.choice("abcde") for _ in range(rng.randint(6, 40))] for _ in range(12)]
+    docs = [[rng.choice("abcde") for _ in range(rng.randint(0, 60))] for _ in range(160)]
+    for d in range(0, 160, 2):  # with a part of an item, some of its words replaced
+        item = rng.choice(items)
+        start = rng.randrange(len(item) - 5)
+        docs[d] += [w if rng.random() < 0.85 else "x" for w in item[start:start + rng.randint(6, 40)]]
+    expected = {}
+    for d, words in enumerate(docs):
+        for i, item in enumerate(items):
+            for shift in range(-len(item), len(words)):
+                agree = [0 <= shift + k < len(words) and words[shift + k] == w for k, w in enumerate(item)]
+                width = min(24, len(item))
+                dense = max(sum(agree[s:s + width]) for s in range(len(item) - width + 1)) >= 0.7 * width
+                run = any(all(agree[s:s + 13]) for s in range(len(item) - 12))
+                if len(item) >= 8 and sum(agree) >= 8 and (dense or run or sum(agree) >= 0.7 * len(item)):
+                    expected[d, i] = max(sum(agree), expected.get((d, i), 0))
+    found = decontamination.find_benchmark_overlaps(
+        spark.createDataFrame([(d, " ".join(w)) for d, w in enumerate(docs)], "doc_id bigint, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id): r.n_agreeing for r in found.collect()} == expected and len(expected) > 20
+
+
 def test_quality_shrinks_sparse_sites(spark):
     rng = random.Random(3)
     rows = []
