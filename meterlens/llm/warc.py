@@ -146,7 +146,7 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
     revisits = facts.join(repeated, ["sha1", "payload_bytes"]).where("refers_to <> record_id")
     # A revisit's reference travels as a row of its own, sorted just before its record, so payloads are shuffled once.
     rows, n_shards = _with_shard(records.unionByName(revisits, allowMissingColumns=True), facts, shard_bytes)
-    ordered = rows.repartition(n_shards, "shard").sortWithinPartitions("shard", "record_id", F.col("refers_to").asc_nulls_last())
+    ordered = rows.repartitionById(n_shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "record_id", F.col("refers_to").asc_nulls_last())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, done, reference = _Files(folder, file_bytes), [], None
