@@ -1,13 +1,14 @@
 """Near-duplicate classes: an n-gram Jaccard join over a MinHash LSH forest.
 
 Documents with the same set of word 5-grams form one text, which takes part once.
-Each text gets one MinHash signature per tree, and texts that share a prefix of a
-signature are in the same node of the tree's trie.  The prefix is the longest at which
-pairs at the similarity threshold still meet in some tree with the target recall.
+Each text gets one MinHash signature per tree; a tree is the trie of these signatures, and
+the texts that share a prefix of one are a node of it.  Texts are first compared where whole
+signatures agree.  The similarities found tell how many links longer prefixes miss, and
+prefixes are shortened, for the pairs that have not met yet, until the target recall.
 
 All members of a node are compared, on their whole 5-gram sets.  A pair that meets in
-several trees is compared in the first of them only, and a node whose members are also
-together in an earlier tree is left out.  Members of a large node are dealt to blocks, and
+several trees is compared in the first of them only, and a node whose members were already
+together in another one is left out.  Members of a large node are dealt to blocks, and
 each pair of blocks is a task of its own that returns one row per linked text: its number
 of links and the smallest text it is connected with there.  So no row is made per pair.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.llm.links import connected_classes
@@ -32,12 +33,22 @@ BLOCK_GRAMS = 4 << 20
 CELLS = 4 << 20  # of a matrix of texts and n-grams
 
 
-def shortest_prefix(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
-    """The longest prefix length at which a pair of that similarity meets in a tree often enough."""
-    for length in range(depth, 1, -1):
-        if 1 - (1 - similarity**length) ** trees >= recall:
-            return length
-    return 1
+def meeting_chance(similarity: Column, length: int) -> Column:
+    """How likely two texts of that similarity share a prefix of that length in some tree."""
+    return 1 - F.pow(1 - F.pow(similarity, F.lit(length)), F.lit(TREES))
+
+
+def next_length(links: DataFrame, length: int, similarity: float, recall: float) -> int:
+    """The longest prefix, up to ``length``, at which texts keep their weakest link with the target recall.
+
+    Texts count by how many like them there are for each one whose link was found.  One more
+    text with a link at the threshold is assumed, so that few links prove little.
+    """
+    weakest = links.groupBy("text_id").agg(F.min("weakest").alias("weakest")).select("weakest")
+    weakest = weakest.unionByName(links.sparkSession.range(1).select(F.lit(similarity).alias("weakest")))
+    weight = 1 / meeting_chance(F.col("weakest"), length)
+    shares = weakest.agg(*[F.sum(weight * meeting_chance(F.col("weakest"), n)) / F.sum(weight) for n in range(length + 1)]).first()
+    return max((n for n in range(length + 1) if shares[n] >= recall), default=0)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,29 +73,28 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sets, np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
-def _signatures(width: int, trees: int, depth: int):
-    """Per text: an identity of its n-gram set, the set's size and, per tree, the node of its first ``depth`` MinHash values."""
-    factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
+def _signatures(width: int):
+    """Per text: an identity of its n-gram set, the set's size and, tree after tree, ``DEPTH`` MinHash values of two bytes."""
+    factors = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             sets, offsets = shingle_sets(part["text"], width)
             full = np.flatnonzero(np.diff(offsets))
-            nodes = np.repeat(np.arange(trees, dtype=np.uint64)[None], len(full), axis=0)
+            values = np.zeros((len(full), TREES * DEPTH), np.uint16)
             identity = np.zeros((len(full), 2), np.uint64)
             if len(full):
                 at = offsets[full]
                 for k, factor in enumerate(factors):
-                    least = np.minimum.reduceat(mix_fast(sets, factor), at)
-                    nodes[:, k // depth] = mix(nodes[:, k // depth] * np.uint64(5) + (mix(least) >> np.uint64(48)))
+                    values[:, k] = mix(np.minimum.reduceat(mix_fast(sets, factor), at)) >> np.uint64(48)
                 identity[:, 0] = np.add.reduceat(sets, at)
                 identity[:, 1] = np.add.reduceat(mix(sets + np.uint64(1)), at)
             yield pa.RecordBatch.from_arrays([
                 part["doc_id"].take(pa.array(full)),
                 pa.array([i.tobytes() for i in identity], pa.binary()),
                 pa.array(np.diff(offsets)[full].astype(np.int64)),
-                pa.array(list(nodes.view(np.int64)), pa.list_(pa.int64())),
-            ], names=["doc_id", "text_key", "n_grams", "nodes"])
+                pa.array([v.tobytes() for v in values], pa.binary()),
+            ], names=["doc_id", "text_key", "n_grams", "signature"])
 
     return sign
 
@@ -123,23 +133,36 @@ def common_grams(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _linked(similarity: float):
-    """Compares the texts of two blocks of a node, or of one block with itself."""
+def prefix_keys(signatures: list[bytes], length: int) -> np.ndarray:
+    """A number per text and tree that texts with the same prefix of that length have in common."""
+    values = np.frombuffer(b"".join(signatures), np.uint16).reshape(len(signatures), TREES, DEPTH)
+    keys = np.zeros(values.shape[:2], np.uint64)
+    for k in range(length):
+        keys = mix(keys * np.uint64(5) + values[:, :, k] + np.uint64(1))
+    return keys
+
+
+def _linked(similarity: float, length: int, compared: int | None):
+    """Compares the texts of two blocks of a node, or of one block with itself.
+
+    Pairs that share a prefix of the length ``compared`` in any tree have been compared before.
+    """
     def link(table: pa.Table) -> pa.Table:
         ids, block, tree = table["doc_id"].to_numpy(), table["block"].to_numpy(), table["tree"][0].as_py()
-        nodes = table["nodes"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        signatures = table["signature"].to_pylist()
+        known = [prefix_keys(signatures, length)[:, :tree]] + ([] if compared is None else [prefix_keys(signatures, compared)])
         grams = [np.frombuffer(g, np.uint64) for g in table["grams"].to_pylist()]
         size = np.array([len(g) for g in grams])
         same = table["one"][0].as_py() == table["two"][0].as_py()
         left = np.flatnonzero(block == table["one"][0].as_py())
         right = left if same else np.flatnonzero(block == table["two"][0].as_py())
         due = np.triu(np.ones((len(left), len(right)), bool), 1) if same else np.ones((len(left), len(right)), bool)
-        for earlier in range(tree):
-            due &= nodes[left, earlier][:, None] != nodes[right, earlier]
+        for keys in np.concatenate(known, axis=1).T:
+            due &= keys[left][:, None] != keys[right]
         due &= np.minimum(size[left][:, None], size[right]) >= similarity * np.maximum(size[left][:, None], size[right])
         rows, columns = due.any(axis=1), due.any(axis=0)
         left, right, due = left[rows], right[columns], due[rows][:, columns]
-        n_links, least = np.zeros(len(ids), np.int64), ids.copy()
+        n_links, least, weakest = np.zeros(len(ids), np.int64), ids.copy(), np.ones(len(ids))
         if due.size:
             common = common_grams([grams[i] for i in left], [grams[i] for i in right])
             one, two = np.nonzero(due & (common >= similarity * (size[left][:, None] + size[right] - common) - 1e-4))
@@ -147,7 +170,9 @@ def _linked(similarity: float):
             shared = common[one, two].astype(float)
             one, two = left[one], right[two]
             sure = shared >= similarity * (size[one] + size[two] - shared) - 1e-9
-            one, two = one[sure], two[sure]
+            one, two, shared = one[sure], two[sure], shared[sure]
+            for side in (one, two):
+                np.minimum.at(weakest, side, shared / (size[one] + size[two] - shared))
             n_links = np.bincount(one, minlength=len(ids)) + np.bincount(two, minlength=len(ids))
             while True:  # the smallest connected id spreads along the links
                 before = least.copy()
@@ -156,7 +181,7 @@ def _linked(similarity: float):
                 if (before == least).all():
                     break
         linked = n_links > 0
-        return pa.table({"text_id": ids[linked], "least": least[linked], "n_links": n_links[linked]})
+        return pa.table({"text_id": ids[linked], "least": least[linked], "n_links": n_links[linked], "weakest": weakest[linked]})
 
     return link
 
@@ -167,38 +192,62 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _node_links(docs: DataFrame, texts: DataFrame, width: int, similarity: float, length: int,
+                compared: int | None, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Links of texts that first meet at a prefix length, and the sets of texts that its nodes hold.
+
+    ``compared`` is the length before this one and ``earlier`` the sets of its nodes.
+    """
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    node = F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * length)).alias("node")
+    paths = texts.select("*", tree).select("*", node)
+    same = ["n", "n_grams", "first", "last", "members"]
+    # Nodes with the same members are needed once, in the first tree that has them.
+    nodes = _written(paths.groupBy("tree", "node")
+                     .agg(F.count(F.lit(1)).alias("n"), F.sum("n_grams").alias("n_grams"), F.min("doc_id").alias("first"),
+                          F.max("doc_id").alias("last"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
+                     .groupBy(*same).agg(F.min(F.struct("tree", "node")).alias("at")), "nodes")
+    new = nodes if earlier is None else nodes.join(earlier, same, "left_anti")
+    new = new.select("at.*", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("n_grams") / BLOCK_GRAMS)).cast("int").alias("n_blocks"))
+    placed = _written(paths.drop("n_grams").join(new, ["tree", "node"]), "node-members")
+
+    # The ids grow with the documents, so they are merged and never broadcast.
+    grams = docs.join(placed.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary")
+    block = F.pmod(F.xxhash64("doc_id", "tree"), F.col("n_blocks")).cast("int")
+    dealt = (placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+             .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "n_blocks"))
+    links = _written(dealt.join(grams, "doc_id").groupBy("tree", "node", "one", "two")
+                     .applyInArrow(_linked(similarity, length, compared), "text_id bigint, least bigint, n_links bigint, weakest double"), "links")
+    return links, nodes.select(*same)
+
+
+def similar_texts(docs: DataFrame, texts: DataFrame, width: int, similarity: float, recall: float) -> DataFrame:
+    """Links between texts, from whole signatures down to the prefix length that the target recall needs."""
+    length, compared = DEPTH, None
+    links, sets = _node_links(docs, texts, width, similarity, length, None, None)
+    while (shorter := next_length(links, length, similarity, recall)) < length:
+        length, compared = shorter, length
+        more, sets = _node_links(docs, texts, width, similarity, length, compared, sets)
+        links = links.unionByName(more)
+    return links
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                           similarity: float = 0.8, recall: float = 0.9995) -> DataFrame:
+                           similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``text_id`` and ``n_links``.
 
     ``class_id`` is the smallest id of the documents connected by links, ``text_id`` the
     smallest id with the same n-gram set, and ``n_links`` the number of other texts that are
     similar to that text.  Texts without words (also null ones) are classes of their
-    own.  Ids must be unique; rows without an id are left out.
+    own.  Ids must be unique; rows without an id are left out.  A ``recall`` of 1 compares all pairs.
     """
     docs = docs.where(docs[id_column].isNotNull()).select(
         docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    shortest = shortest_prefix(similarity, recall)
-    signed = _written(docs.mapInArrow(_signatures(width, TREES, shortest), "doc_id bigint, text_key binary, n_grams bigint, nodes array<bigint>"), "signatures")
+    signed = _written(docs.mapInArrow(_signatures(width), "doc_id bigint, text_key binary, n_grams bigint, signature binary"), "signatures")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
     members = _written(signed.select("doc_id", "text_key").join(texts, "text_key").select("doc_id", "text_id"), "texts")
-
-    texts = signed.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_grams", "nodes")
-    # Nodes with the same members are needed once, in the first tree that has them.
-    nodes = (texts.select("doc_id", "n_grams", F.posexplode("nodes").alias("tree", "node")).groupBy("tree", "node")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("n_grams").alias("n_grams"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                  F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
-             .groupBy("n", "n_grams", "first", "last", "members").agg(F.min(F.struct("tree", "node")).alias("at"))
-             .select("at.*", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("n_grams") / BLOCK_GRAMS)).cast("int").alias("n_blocks")))
-    placed = _written(texts.select("doc_id", "nodes", F.posexplode("nodes").alias("tree", "node")).join(nodes, ["tree", "node"]), "node-members")
-
-    # The ids grow with the documents, so they are merged and never broadcast.
-    grams = docs.join(placed.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary")
-    block = F.pmod(F.xxhash64("doc_id", "tree"), F.col("n_blocks")).cast("int")
-    dealt = (placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "n_blocks"))
-    links = _written(dealt.join(grams, "doc_id").groupBy("tree", "node", "one", "two")
-                     .applyInArrow(_linked(similarity), "text_id bigint, least bigint, n_links bigint"), "links")
+    texts = signed.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_grams", "signature")
+    links = similar_texts(docs, texts, width, similarity, recall)
 
     classes = connected_classes(links.select(F.col("text_id").alias("a"), F.col("least").alias("b")))
     degrees = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))

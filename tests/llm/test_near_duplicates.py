@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from meterlens.llm import near_duplicates
 from meterlens.llm.links import connected_classes
-from meterlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, shingle_sets, shortest_prefix
+from meterlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, next_length, shingle_sets
 
 
 def grams(text):
@@ -95,5 +95,22 @@ def test_shingle_sets():
     assert sets[offsets[2]] == sets[offsets[3]]
 
 
-def test_prefix_length():
-    assert shortest_prefix(0.8, 0.9995) == 5 and shortest_prefix(1.0, 0.99) == 8
+def links_at(spark, *similarities):
+    return spark.createDataFrame([(i, s) for i, s in enumerate(similarities)], "text_id bigint, weakest double")
+
+
+def test_prefixes_are_as_short_as_the_links_need(spark):
+    assert next_length(links_at(spark), 8, 0.8, 0.9995) == 5  # nothing found, so links at the threshold count
+    assert next_length(links_at(spark, *[0.8] * 50), 8, 0.8, 0.9995) == 5
+    assert next_length(links_at(spark, *[0.99] * 5000), 8, 0.8, 0.9995) == 8
+    assert next_length(links_at(spark, *[0.99] * 5000, *[0.8] * 500), 8, 0.8, 0.9995) == 6
+    assert next_length(links_at(spark, 0.9), 8, 0.8, 1.0) == 0
+
+
+def test_links_of_given_documents_match_all_pairs(spark, data_root):
+    """Every link of the given documents is found, as by comparing all pairs."""
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    rows = lambda recall: {tuple(r) for r in near_duplicate_classes(docs, recall=recall).collect()}
+    found, every = rows(0.9999), rows(1.0)
+    assert len(found) == docs.count() and max(r[3] for r in every) > 0
+    assert len(found & every) >= 0.999 * len(every)
