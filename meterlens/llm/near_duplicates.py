@@ -199,8 +199,8 @@ def _node_links(docs: DataFrame, texts: DataFrame, width: int, similarity: float
     ``compared`` is the length before this one and ``earlier`` the sets of its nodes.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    node = F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * length)).alias("node")
-    paths = texts.select("*", tree).select("*", node)
+    node = F.xxhash64(F.substring("signature", F.col("tree") * (2 * DEPTH) + 1, F.lit(2 * length))).alias("node")
+    paths = texts.select("*", tree).select("doc_id", "n_grams", "tree", node)
     same = ["n", "n_grams", "first", "last", "members"]
     # Nodes with the same members are needed once, in the first tree that has them.
     nodes = _written(paths.groupBy("tree", "node")
@@ -212,7 +212,9 @@ def _node_links(docs: DataFrame, texts: DataFrame, width: int, similarity: float
     placed = _written(paths.drop("n_grams").join(new, ["tree", "node"]), "node-members")
 
     # The ids grow with the documents, so they are merged and never broadcast.
-    grams = docs.join(placed.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary")
+    due = placed.select("doc_id").distinct().hint("merge")
+    grams = docs.join(due, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, grams binary")
+    grams = grams.join(texts.select("doc_id", "signature").join(due, "doc_id", "left_semi"), "doc_id")
     block = F.pmod(F.xxhash64("doc_id", "tree"), F.col("n_blocks")).cast("int")
     dealt = (placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
              .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "n_blocks"))
@@ -246,7 +248,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     signed = _written(docs.mapInArrow(_signatures(width), "doc_id bigint, text_key binary, n_grams bigint, signature binary"), "signatures")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
     members = _written(signed.select("doc_id", "text_key").join(texts, "text_key").select("doc_id", "text_id"), "texts")
-    texts = signed.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_grams", "signature")
+    texts = _written(signed.join(members.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_grams", "signature"), "different-texts")
     links = similar_texts(docs, texts, width, similarity, recall)
 
     classes = connected_classes(links.select(F.col("text_id").alias("a"), F.col("least").alias("b")))
