@@ -140,7 +140,8 @@ def building_location_weather(requests: DataFrame, locations: DataFrame, respons
     chosen = (located.select(*window).distinct().join(narrow, ["latitude", "longitude"])
               .where((F.col("a_start") <= iso_date("start_date")) & (F.col("a_end") >= iso_date("end_date")))
               .groupBy(*window).agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")))
-    days = days_of(chosen.join(answers.select("response_id", "usable", "times", "temps"), "response_id"), window)
+    # Unpacked answers are many times their stored size, so they are not for broadcasting.
+    days = days_of(answers.select("response_id", "usable", "times", "temps").hint("merge").join(chosen, "response_id"), window)
     inside = days.where(F.col("avg_temp").isNotNull() & F.col("obs_date").between(iso_date("start_date"), iso_date("end_date")))
     monthly = inside.groupBy(*window, F.date_format("obs_date", "yyyy-MM").alias("billing_month")).agg(F.avg("avg_temp").alias("avg_temp"))
     t = F.col("avg_temp")

@@ -132,7 +132,7 @@ def nearest_weather(located: DataFrame, responses: DataFrame) -> tuple[DataFrame
     served = spans.join(narrow.select(*POINT, "a_start", "a_end").distinct(), POINT).where("a_start <= start_date AND a_end >= end_date").select(*SPAN).distinct()
     wanted = _written(spans.join(served, SPAN, "left_anti"), "unserved-spans")
     chosen = _written(nearest_answers(wanted, narrow), "chosen-answers")
-    days = days_of(chosen.join(answers.select("response_id", "usable", "times", "temps"), "response_id"), [*SPAN, "response_id", "distance_km"])
+    days = days_of(answers.select("response_id", "usable", "times", "temps").hint("merge").join(chosen, "response_id"), [*SPAN, "response_id", "distance_km"])
     inside = days.where(F.nanvl("avg_temp", F.lit(None).cast("double")).isNotNull() & F.col("obs_date").between(F.col("start_date"), F.col("end_date")))
     monthly = inside.groupBy(*SPAN, "response_id", "distance_km", F.date_format("obs_date", "yyyy-MM").alias("billing_month")).agg(F.avg("avg_temp").alias("avg_temp"))
     t = F.col("avg_temp")
