@@ -95,19 +95,20 @@ def archive_weather_months(requests: DataFrame, archive: DataFrame) -> tuple[Dat
 
     Work is done once per distinct request, not per building: many buildings
     share a ZIP code and a billing window.  The covering answer is the latest
-    usable fetch of the same query whose window contains the request's.
+    usable fetch of the same query whose window contains the request's.  It is
+    chosen on narrow columns; only chosen answers are unpacked into days.
     Returns the monthly rows and the buildings without usable weather.
     """
     distinct = requests.select("request_key", "location_query", "start_date", "end_date").distinct()
-    stored = (parsed_archive(archive).where("usable")
-              .select("location_query", F.col("start_date").alias("a_start"), F.col("end_date").alias("a_end"),
-                      "fetched_at", "times", "temps"))
-    covering = (distinct.join(stored, "location_query")
+    stored = parsed_archive(archive).where("usable").select(
+        "location_query", F.col("start_date").alias("a_start"), F.col("end_date").alias("a_end"), "fetched_at", "usable", "times", "temps")
+    answer = ["location_query", "fetched_at", "a_start", "a_end"]
+    covering = (distinct.join(stored.select(*answer), "location_query")
                 .where((iso_date("a_start") <= iso_date("start_date")) & (iso_date("a_end") >= iso_date("end_date"))))
-    best = (covering.groupBy("request_key", "start_date", "end_date")
-            .agg(F.max_by(F.struct("times", "temps"), F.col("fetched_at")).alias("a"))
-            .select("request_key", "start_date", "end_date", F.col("a.times").alias("times"),
-                    F.col("a.temps").alias("temps"), F.lit(True).alias("usable")))
+    chosen = (covering.groupBy("request_key", "start_date", "end_date", "location_query")
+              .agg(F.max(F.struct(*answer[1:])).alias("a")).select("request_key", "start_date", "end_date", "location_query", "a.*"))
+    # Unpacked answers are many times their stored size, so they are not for broadcasting.
+    best = stored.dropDuplicates(answer).hint("merge").join(chosen, answer)
     days = days_of(best, ["request_key", "start_date", "end_date"])
     inside = days.where(F.col("avg_temp").isNotNull()
                         & (F.col("obs_date") >= iso_date("start_date"))

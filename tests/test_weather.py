@@ -13,7 +13,7 @@ from meterlens.operators.weather import cdd, hdd, missing_requests, normalize_we
 from meterlens.plans import jobs
 from meterlens.plans.audit import Audit
 from meterlens.sources.responses import append_responses, monthly_temperature, unpack_daily_weather
-from meterlens.sources.tables import ARCHIVE_RESPONSES, WEATHER_MONTHLY
+from meterlens.sources.tables import ARCHIVE_RESPONSES, POINT_WEATHER_RESPONSES, WEATHER_MONTHLY
 
 FETCHED = dt.datetime(2025, 4, 1)
 
@@ -89,3 +89,20 @@ def test_provenance_sources(spark):
     rows = {r["building_id"]: r for r in jobs.weather_provenance(spark, folder).collect()}
     assert rows[10]["source"] == "missing" and rows[10]["location_query"] == "1 Test St"
     assert rows[11]["source"] == "unavailable" and rows[11]["location_query"] is None
+
+
+def test_stored_answers_are_joined_without_broadcasting_their_days(spark):
+    """Unpacked answers outgrow any driver, however small they are as stored text."""
+    from meterlens.operators.weather import archive_weather_months, building_location_weather
+    old = _archive("A", "2025-01-01", "2025-01-31", ["2025-01-01"], [10.0], dt.datetime(2025, 2, 1))
+    new = _archive("A", "2024-12-01", "2025-02-28", ["2025-01-01", "2025-01-02"], [30.0, 32.0])
+    requests = spark.createDataFrame([(1, "A", "2025-01-01", "2025-01-31", "k")], "building_id bigint, location_query string, start_date string, end_date string, request_key string")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    months, _ = archive_weather_months(requests, spark.createDataFrame([old, new, new], ARCHIVE_RESPONSES))
+    assert "SortMergeJoin [location_query" in plan(months)
+    assert [(r.building_id, r.billing_month, r.avg_temp) for r in months.collect()] == [(1, "2025-01", 31.0)]
+    places = spark.createDataFrame([("A", True, 1.0, 2.0)], "location_query string, found boolean, latitude double, longitude double")
+    points = spark.createDataFrame([(i, 1.0, 2.0, *r[1:]) for i, r in enumerate((old, new))], POINT_WEATHER_RESPONSES)
+    months, _ = building_location_weather(requests, places, points)
+    assert "SortMergeJoin [response_id" in plan(months)
+    assert [(r.building_id, r.billing_month, r.avg_temp) for r in months.collect()] == [(1, "2025-01", 31.0)]
