@@ -36,6 +36,18 @@ def test_toxicity_learns_made_up_insults(spark):
     assert left.columns == docs.columns and left.where("doc_id IS NULL OR doc_id >= 9000").count() == 3
 
 
+def test_toxicity_learns_from_every_labelled_row(spark):
+    """Each of many made-up insults stands in a few rows only, so a model of some of the rows would miss most."""
+    rng = random.Random(3)
+    insults = [f"zork{a}{b}" for a in WORDS[:10] for b in WORDS[10:16]]
+    rows = [(d, prose(rng, 20) + (f" {insults[d // 4 % 60]}" if d % 4 == 0 else ""), "en", int(d % 4 == 0)) for d in range(2400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int"), 400)
+    new = spark.createDataFrame([(i, f"{prose(rng, 20)} {x}", "en") for i, x in enumerate(insults)] + [(100 + i, prose(rng, 21), "en") for i in range(60)],
+                                "doc_id bigint, text string, lang string")
+    found = {r.doc_id for r in toxicity.score_toxicity(new, model).where("toxic").collect()}
+    assert len([d for d in found if d < 100]) >= 57 and len([d for d in found if d >= 100]) <= 3
+
+
 def test_toxicity_of_neighbouring_texts_is_independent():
     model = toxicity.train(*toxicity._buckets(pa.array(["a b c", "d e", "f", ""] * 5)), np.array([1, 0, 0, 0] * 5), epochs=2)
     texts, tables = ["a b c", None, "d", "x y z w"], model.tables()
