@@ -5,16 +5,18 @@ reject the upload as a whole, then convert accepted usage to kWh or therms
 and split each bill into the calendar months it touches.  A rejected upload
 never affects any other upload, even of the same building.
 
-Every step is a projection, a generator or a keyed join, so the bill lines are
-scanned once and never sorted or grouped by building.
+The bill lines are shuffled once, by upload, which is where an upload's lines are
+judged together.  Everything else is a projection or a generator on them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.config import BILL_COLUMNS, CANONICAL_UNIT, UNIT_FACTORS, VALUE_COLUMNS
@@ -49,9 +51,10 @@ TYPED_COLUMNS = ["upload_id", "building_id", "source_row", *BILL_COLUMNS]
 
 
 def parse_lines(read: DataFrame) -> DataFrame:
-    """Every current line typed, with its upload's ``header_ok`` flag kept for later filtering."""
-    return read.select(
-        "upload_id", "building_id", "source_row", "header_ok",
+    """Every current line typed, with ``received_at`` and whether its upload's header is complete
+    (``header_ok``) and the upload is ``accepted``: it also has no line with an error."""
+    typed = read.select(
+        "upload_id", "building_id", "source_row", "received_at", "header_ok",
         parse_bill_date("billing_start").alias("billing_start"),
         parse_bill_date("billing_end").alias("billing_end"),
         clean_label("utility_type").alias("utility_type"),
@@ -59,6 +62,8 @@ def parse_lines(read: DataFrame) -> DataFrame:
         clean_label("usage_unit").alias("usage_unit"),
         parse_number("cost").alias("cost"),
     )
+    faulty = reduce(or_, [condition for condition, *_ in _line_checks()])
+    return typed.withColumn("accepted", F.col("header_ok") & ~F.bool_or(faulty).over(Window.partitionBy("upload_id")))
 
 
 def coerce_bills(read: DataFrame) -> DataFrame:
@@ -78,10 +83,20 @@ def missing_columns(uploads: DataFrame) -> DataFrame:
                     F.concat(F.lit("Missing required column: "), F.col("column_name")).alias("message")))
 
 
-def _check(order: int, condition: Column, column: str, code: str, message: Column | str) -> Column:
-    msg = F.lit(message) if isinstance(message, str) else message
-    return F.when(condition, F.struct(F.lit(order).alias("check_order"), F.lit(column).alias("column_name"),
-                                      F.lit(code).alias("code"), msg.alias("message")))
+def _line_checks() -> list[tuple[Column, str, str, Column]]:
+    """The faults a typed line can have, in order: condition (never null), column, code and message."""
+    ut, unit = F.col("utility_type"), F.col("usage_unit")
+    start, end = F.col("billing_start"), F.col("billing_end")
+    supported = F.coalesce(ut.isin(*SUPPORTED_UTILITIES), F.lit(False))
+    return [
+        *[(F.col(c).isNull(), c, "invalid_value", F.lit(f"Invalid value for {c}")) for c in VALUE_COLUMNS],
+        (start.isNotNull() & end.isNotNull() & (end < start), "billing_end", "invalid_billing_period",
+         F.lit("billing_end must be on or after billing_start")),
+        (~supported, "utility_type", "unsupported_utility_type",
+         F.concat(F.lit("Unsupported utility_type: "), F.coalesce(ut, F.lit("<NA>")))),
+        (supported & unit_factor(ut, unit).isNull(), "usage_unit", "unsupported_usage_unit",
+         F.format_string("Unsupported usage_unit '%s' for utility_type '%s'", F.coalesce(unit, F.lit("<NA>")), ut)),
+    ]
 
 
 def line_errors(typed: DataFrame) -> DataFrame:
@@ -91,22 +106,9 @@ def line_errors(typed: DataFrame) -> DataFrame:
     cost), the reversed period, the utility, then the unit; a line with an
     unsupported utility gets no unit check.
     """
-    ut, unit = F.col("utility_type"), F.col("usage_unit")
-    start, end = F.col("billing_start"), F.col("billing_end")
-    supported = F.coalesce(ut.isin(*SUPPORTED_UTILITIES), F.lit(False))
-    checks = [
-        _check(i + 1, F.col(c).isNull(), c, "invalid_value", f"Invalid value for {c}")
-        for i, c in enumerate(VALUE_COLUMNS)
-    ]
-    checks += [
-        _check(5, start.isNotNull() & end.isNotNull() & (end < start), "billing_end",
-               "invalid_billing_period", "billing_end must be on or after billing_start"),
-        _check(6, ~supported, "utility_type", "unsupported_utility_type",
-               F.concat(F.lit("Unsupported utility_type: "), F.coalesce(ut, F.lit("<NA>")))),
-        _check(7, supported & unit_factor(ut, unit).isNull(), "usage_unit", "unsupported_usage_unit",
-               F.format_string("Unsupported usage_unit '%s' for utility_type '%s'",
-                               F.coalesce(unit, F.lit("<NA>")), ut)),
-    ]
+    checks = [F.when(condition, F.struct(F.lit(i + 1).alias("check_order"), F.lit(column).alias("column_name"),
+                                         F.lit(code).alias("code"), message.alias("message")))
+              for i, (condition, column, code, message) in enumerate(_line_checks())]
     return typed.select("upload_id", "building_id", F.col("source_row").alias("row"),
                         F.inline(F.array_compact(F.array(*checks))))
 
@@ -245,8 +247,7 @@ def ingest(uploads: DataFrame, lines: DataFrame, keep=None) -> Ingestion:
     typed = parsed.where("header_ok").select(*TYPED_COLUMNS)
     errors = upload_errors(uploads, typed)
     decisions = reject_invalid(uploads, parsed, errors)
-    accepted = decisions.where("accepted").select("upload_id")
-    accepted_lines = typed.join(accepted, "upload_id", "left_semi")
+    accepted_lines = parsed.where("accepted").select(*TYPED_COLUMNS, "received_at")
     return Ingestion(read, typed, errors, decisions, accepted_lines, fragments(accepted_lines))
 
 

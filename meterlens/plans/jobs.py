@@ -43,7 +43,7 @@ def current_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current lines with their upload's file facts; columns absent from the header are null."""
-    return _audit(spark, tables_dir).read_bills
+    return _audit(spark, tables_dir).read_bills.drop("received_at")
 
 
 def missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,8 +140,7 @@ def duplicate_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted bill lines that repeat an earlier one and so count twice in usage, cost and emissions."""
     a = _audit(spark, tables_dir)
     lines = a.ingestion.accepted_lines.withColumn("usage", bills.normalized_usage(F.col("utility_type"), F.col("usage"), F.col("usage_unit")))
-    arrived = a.current_bills.select("upload_id", "source_row", "received_at")
-    return duplicate_bills.duplicate_bills(lines.join(arrived, ["upload_id", "source_row"]))
+    return duplicate_bills.duplicate_bills(lines)
 
 
 def fuel_mix_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,11 +52,15 @@ def header_ok(header: str = "header"):
 
 
 def read_bills(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Current lines joined to their upload's file facts; columns absent from the header are null."""
+    """Current lines joined to their upload's file facts; columns absent from the header are null.
+
+    Lines are shuffled once, by upload: repeated deliveries of a line meet there, and the join
+    to the uploads needs no other order.  It also leaves out the lines of replaced uploads.
+    """
     files = current_uploads(uploads).select(
         "upload_id", "file_name", "uploaded_at",
         header_ok().alias("header_ok"), header_names().alias("_names"))
-    joined = current_bills(uploads, lines).join(files, "upload_id")
+    joined = lines.repartition("upload_id").dropDuplicates(["upload_id", "source_row"]).join(files, "upload_id")
     return joined.select(
-        "upload_id", "building_id", "source_row", "file_name", "uploaded_at", "header_ok",
+        "upload_id", "building_id", "source_row", "received_at", "file_name", "uploaded_at", "header_ok",
         *[F.when(F.array_contains("_names", c), F.col(c)).alias(c) for c in BILL_COLUMNS])

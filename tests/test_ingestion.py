@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from conftest import bill, building, upload, write_tables
 from meterlens.plans import jobs
+from meterlens.plans.audit import Audit
 
 
 def _rows(df, *order):
@@ -138,3 +142,19 @@ def test_consolidated_months_model_one_row_per_month(spark, tables):
     months = sorted(r["billing_month"] for r in rows)
     assert months == sorted(set(months))
     assert all(r["upload_id"] is None for r in rows)
+
+
+def test_bill_lines_are_shuffled_once(spark):
+    """Besides the lines, only uploads and the ids that corrections replace are shuffled, also when nothing is broadcast."""
+    folder = write_tables(spark, bill_uploads=[upload(1, 1), upload(2, 2)], utility_bills=[
+        bill(1, 1, 2, "2025-01-01", "2025-01-31", "gas", "1", "therms", "5"), bill(2, 2, 2, "2025-01-01", "2025-01-31", "gas", "x", "therms", "5")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        accepted = Audit.of(spark, folder).ingestion.accepted_lines
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            accepted.explain()
+        assert [r.upload_id for r in accepted.collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.getvalue().count("Exchange") == 3
