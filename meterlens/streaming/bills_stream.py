@@ -60,6 +60,10 @@ class StreamStore:
     def lines(self) -> str:
         return os.path.join(self.root, "lines")
 
+    @property
+    def parsed(self) -> str:
+        return os.path.join(self.root, "parsed_lines")
+
     @property
     def versions(self) -> str:
         return os.path.join(self.root, "upload_versions")
@@ -142,7 +146,12 @@ class BillStreamProcessor:
 
         stored_lines = _state(spark, store.lines, lines.schema).where(F.col("batch_id") <= batch_id)
         received = stored_lines.join(affected, ["bucket", "upload_id"], "left_semi").select(*LINE_COLUMNS)
-        ingestion = bill_ops.ingest(self.uploads, received)
+
+        def keep(_: str, parsed: DataFrame) -> DataFrame:
+            _write_batch(parsed, store.parsed, batch_id)
+            return spark.read.schema(parsed.schema).parquet(f"{store.parsed}/batch_id={batch_id}")
+
+        ingestion = bill_ops.ingest(self.uploads, received, keep)
         owners = self.uploads.select("upload_id", "building_id")
         version = (affected.join(owners, "upload_id", "left").select("upload_id", "building_id")
                    .withColumn("batch_id", F.lit(batch_id)))
@@ -174,10 +183,15 @@ class BillStreamProcessor:
 
 def run_bill_stream(spark: SparkSession, source_dir: str, load_uploads: Callable[[SparkSession], DataFrame],
                     store: StreamStore,
-                    glob: str = "*.parquet", max_files_per_trigger: int = 1) -> None:
-    """Consume every bill file available under ``source_dir``, then stop (restartable)."""
+                    glob: str = "*.parquet", max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> None:
+    """Consume every bill file available under ``source_dir``, then stop (restartable).
+
+    A batch takes ``max_files_per_trigger`` files or, if given, as many as fit into
+    ``max_bytes_per_trigger``: every batch has a fixed cost, which many small files should share.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_bytes_per_trigger is None else ("maxBytesPerTrigger", max_bytes_per_trigger)
     stream = (spark.readStream.schema(UTILITY_BILLS)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option(*limit)
               .option("pathGlobFilter", glob)
               .parquet(source_dir))
     query = (stream.writeStream.foreachBatch(BillStreamProcessor(load_uploads, store))

@@ -16,6 +16,8 @@ from meterlens.sources.tables import read_table
 from meterlens.streaming.bills_stream import (StreamStore, current_emissions, current_fragments,
                                               run_bill_stream)
 
+BATCH_BYTES = 2 << 30  # of bill files
+
 
 def _run(spark: SparkSession, tables_dir: str) -> StreamStore:
     store = StreamStore(fresh_path(spark, "bill-stream"))
@@ -23,7 +25,7 @@ def _run(spark: SparkSession, tables_dir: str) -> StreamStore:
         return read_table(session, tables_dir, "bill_uploads")
 
     # A pattern, as a file stream takes a plain path for a folder while the table can be a single file.
-    run_bill_stream(spark, f"{tables_dir.rstrip('/')}/utility_bills.parque[t]", load_uploads, store, glob="*")
+    run_bill_stream(spark, f"{tables_dir.rstrip('/')}/utility_bills.parque[t]", load_uploads, store, glob="*", max_bytes_per_trigger=BATCH_BYTES)
     return store
 
 

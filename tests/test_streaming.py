@@ -17,7 +17,7 @@ from meterlens.sources.settings import current_settings
 from meterlens.sources.tables import AUDIT_SETTINGS, BILL_UPLOADS, UTILITY_BILLS
 from meterlens.streaming.bills_stream import (StreamStore, current_emissions, current_fragments, current_messages,
                                               run_bill_stream)
-from meterlens.streaming.jobs import stream_bill_fragments
+from meterlens.streaming.jobs import _run, stream_bill_fragments
 
 T1, T2, T3 = dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 9, 1)
 
@@ -127,3 +127,13 @@ def test_bill_table_is_one_file_or_a_folder(spark):
     _land(spark, single, lines, "utility_bills")
     for tables in (folder, single):
         assert {r["upload_id"] for r in stream_bill_fragments(spark, tables).collect()} == {1, 2}
+
+
+def test_small_files_share_a_batch(spark):
+    """Every batch has a fixed cost, so a table of many small files is not taken in one by one."""
+    lines = [bill(u, u, 2, "2025-01-01", "2025-01-31", "gas", str(u), "therms", "5", T1) for u in range(1, 6)]
+    tables = write_tables(spark, bill_uploads=[upload(u, u) for u in range(1, 6)])
+    spark.createDataFrame(lines, UTILITY_BILLS).repartition(5, "upload_id").write.mode("overwrite").option("maxRecordsPerFile", 1).parquet(f"{tables}/utility_bills.parquet")
+    store = _run(spark, tables)
+    assert spark.read.parquet(store.lines).select("batch_id").distinct().count() == 1
+    assert {r["upload_id"] for r in current_fragments(spark, store).collect()} == {1, 2, 3, 4, 5}
