@@ -19,9 +19,7 @@ from meterlens.session import fresh_path
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones finds toxic."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text", "lang").join(labels, "doc_id")
-    return drop_toxic(docs, fit_toxicity(labelled))
+    return drop_toxic(docs, fit_toxicity(docs, labels=table(spark, tables_dir, "labels")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

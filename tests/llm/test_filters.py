@@ -1,6 +1,8 @@
 """Toxicity, quality, benchmark overlaps and secrets on small made-up documents."""
 
+import contextlib
 import hashlib
+import io
 import random
 
 import numpy as np
@@ -48,6 +50,20 @@ def test_toxicity_learns_from_every_labelled_row(spark):
     assert len([d for d in found if d < 100]) >= 57 and len([d for d in found if d >= 100]) <= 3
 
 
+def test_toxicity_shuffles_no_texts(spark):
+    """Labels from a table of their own give the same model, and toxic documents are dropped where they are read."""
+    rng = random.Random(4)
+    rows = [(d, prose(rng, 20) + (" zorkface" if d % 3 == 0 else ""), "en", int(d % 3 == 0)) for d in range(300)]  # an invented insult
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), labels=docs.select("doc_id", "toxic"))
+    assert np.array_equal(model.values(), toxicity.fit_toxicity(docs).values())
+    left = toxicity.drop_toxic(docs, model)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        left.explain()
+    assert "Exchange" not in plan.getvalue() and "Join" not in plan.getvalue()
+    assert {r.doc_id for r in left.collect()} == {d for d in range(300) if d % 3}
+
+
 def test_toxicity_of_neighbouring_texts_is_independent():
     model = toxicity.train(*toxicity._buckets(pa.array(["a b c", "d e", "f", ""] * 5)), np.array([1, 0, 0, 0] * 5), epochs=2)
     texts, tables = ["a b c", None, "d", "x y z w"], model.tables()
