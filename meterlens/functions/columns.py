@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted bill date layouts, tried in this order; the time part is dropped.
+# Accepted bill date layouts; the time part is dropped.
 DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy/MM/dd", "yyyy-MM-dd HH:mm:ss")
 
 # Plain decimal numbers: sign, digits, optional fraction, optional exponent.
@@ -31,14 +31,16 @@ def clean_label(col: Column | str) -> Column:
 
 
 def parse_bill_date(col: Column | str) -> Column:
-    """Parse bill date text by the first matching layout; anything else is null.
+    """Parse bill date text by the layout it matches; anything else is null.
 
     The layouts are mutually exclusive and parsed strictly (two-digit months and
-    days, no trailing text, real calendar dates), so the first layout that
-    parses is the one the text is written in.
+    days, no trailing text, real calendar dates).  Their separators tell them apart, so
+    each text is parsed once; a failed attempt costs much more than a successful one.
     """
     text = strip_ws(col)
-    return F.to_date(F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in DATE_FORMATS]))
+    iso, month_first, slashes, with_time = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in DATE_FORMATS]
+    return F.to_date(F.when(F.substring(text, 3, 1) == "/", month_first).when(text.contains("/"), slashes)
+                     .when(text.contains(":"), with_time).otherwise(iso))
 
 
 def iso_date(col: Column | str) -> Column:

@@ -50,18 +50,27 @@ def canonical_unit(utility: Column) -> Column:
 TYPED_COLUMNS = ["upload_id", "building_id", "source_row", *BILL_COLUMNS]
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Bill lines with their texts as dates, numbers and plain labels; other columns are unchanged."""
+    return lines.withColumns({
+        "billing_start": parse_bill_date("billing_start"),
+        "billing_end": parse_bill_date("billing_end"),
+        "utility_type": clean_label("utility_type"),
+        "usage": parse_number("usage"),
+        "usage_unit": clean_label("usage_unit"),
+        "cost": parse_number("cost"),
+    })
+
+
 def parse_lines(read: DataFrame) -> DataFrame:
     """Every current line typed, with ``received_at`` and whether its upload's header is complete
     (``header_ok``) and the upload is ``accepted``: it also has no line with an error."""
-    typed = read.select(
-        "upload_id", "building_id", "source_row", "received_at", "header_ok",
-        parse_bill_date("billing_start").alias("billing_start"),
-        parse_bill_date("billing_end").alias("billing_end"),
-        clean_label("utility_type").alias("utility_type"),
-        parse_number("usage").alias("usage"),
-        clean_label("usage_unit").alias("usage_unit"),
-        parse_number("cost").alias("cost"),
-    )
+    return judge_lines(typed_lines(read))
+
+
+def judge_lines(typed: DataFrame) -> DataFrame:
+    """Typed current lines with the decision on their upload (:func:`parse_lines`)."""
+    typed = typed.select(*TYPED_COLUMNS, "received_at", "header_ok")
     faulty = reduce(or_, [condition for condition, *_ in _line_checks()])
     return typed.withColumn("accepted", F.col("header_ok") & ~F.bool_or(faulty).over(Window.partitionBy("upload_id")))
 
@@ -241,7 +250,8 @@ def ingest(uploads: DataFrame, lines: DataFrame, keep=None) -> Ingestion:
     and the fragments) and return the written table.
     """
     read = read_bills(uploads, lines)
-    parsed = parse_lines(read)
+    # Typed before the shuffle, which then moves fewer bytes; a missing column is null in either order.
+    parsed = judge_lines(read_bills(uploads, typed_lines(lines)))
     if keep is not None:
         parsed = keep("parsed_lines", parsed)
     typed = parsed.where("header_ok").select(*TYPED_COLUMNS)

@@ -9,7 +9,7 @@ input returns the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.config import BILL_COLUMNS
@@ -56,11 +56,14 @@ def read_bills(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines are shuffled once, by upload: repeated deliveries of a line meet there, and the join
     to the uploads needs no other order.  It also leaves out the lines of replaced uploads.
+    The first delivery counts, found by number, as ``dropDuplicates`` handles rows of text slowly.
     """
     files = current_uploads(uploads).select(
         "upload_id", "file_name", "uploaded_at",
         header_ok().alias("header_ok"), header_names().alias("_names"))
-    joined = lines.repartition("upload_id").dropDuplicates(["upload_id", "source_row"]).join(files, "upload_id")
+    delivery = F.row_number().over(Window.partitionBy("upload_id", "source_row").orderBy("received_at"))
+    once = lines.repartition("upload_id").withColumn("_delivery", delivery).where("_delivery = 1")
+    joined = once.join(files, "upload_id")
     return joined.select(
         "upload_id", "building_id", "source_row", "received_at", "file_name", "uploaded_at", "header_ok",
         *[F.when(F.array_contains("_names", c), F.col(c)).alias(c) for c in BILL_COLUMNS])

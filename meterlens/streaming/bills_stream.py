@@ -144,8 +144,10 @@ class BillStreamProcessor:
         standing = latest_rows(previous.join(replaced, "upload_id", "left_semi"), logged, "upload_id").select("upload_id")
         affected = touched.unionByName(standing).distinct().withColumn("bucket", _bucket())
 
-        stored_lines = _state(spark, store.lines, lines.schema).where(F.col("batch_id") <= batch_id)
-        received = stored_lines.join(affected, ["bucket", "upload_id"], "left_semi").select(*LINE_COLUMNS)
+        # Only earlier lines have to be searched: all of this batch belong to uploads it touches.
+        stored_lines = _state(spark, store.lines, lines.schema)
+        earlier = stored_lines.where(F.col("batch_id") < batch_id).join(affected, ["bucket", "upload_id"], "left_semi")
+        received = stored_lines.where(F.col("batch_id") == batch_id).select(*LINE_COLUMNS).unionByName(earlier.select(*LINE_COLUMNS))
 
         def keep(_: str, parsed: DataFrame) -> DataFrame:
             _write_batch(parsed, store.parsed, batch_id)
@@ -155,8 +157,7 @@ class BillStreamProcessor:
         owners = self.uploads.select("upload_id", "building_id")
         version = (affected.join(owners, "upload_id", "left").select("upload_id", "building_id")
                    .withColumn("batch_id", F.lit(batch_id)))
-        fragments = (ingestion.fragments.join(affected.select("upload_id"), "upload_id", "left_semi")
-                     .select(*bill_ops.fragment_columns()).withColumn("batch_id", F.lit(batch_id)))
+        fragments = ingestion.fragments.select(*bill_ops.fragment_columns()).withColumn("batch_id", F.lit(batch_id))
         messages = (ingestion.messages(self.uploads).join(affected.select("upload_id"), "upload_id", "left_semi")
                     .withColumn("batch_id", F.lit(batch_id)))
 

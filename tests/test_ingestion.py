@@ -158,3 +158,9 @@ def test_bill_lines_are_shuffled_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.getvalue().count("Exchange") == 3
+
+
+def test_repeated_deliveries_are_dropped_without_sorted_aggregation(spark, tables):
+    # An aggregate over text columns falls back to sorting and merging row by row.
+    plan = jobs.read_bills(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
