@@ -2,17 +2,18 @@
 
 Six of the seven rules need only counts, sums and means per building, so they
 share one aggregate (partial aggregation keeps a large building spread over
-many tasks).  The trend rule needs each row's position in time order; those
-positions come from :func:`with_group_positions`, which never sorts a whole
-building in one task.  The findings table is one generator over the
-per-building statistics, in fixed rule order.
+many tasks).  The trend rule needs each row's position in time order.  A window
+numbers the rows of most buildings; those of very large ones come from
+:func:`with_group_positions`, which never sorts a whole building in one task.
+The findings table is one generator over the per-building statistics, in fixed
+rule order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.config import RULES, DiagnosticSettings
@@ -21,6 +22,8 @@ from meterlens.operators.baseline import HEURISTIC
 from meterlens.operators.features import month_index
 from meterlens.operators.ordering import with_group_positions
 
+LARGE_BUILDING = 200_000  # rows; beyond, a building's rows are put in order by many tasks
+
 RULE_BY_ORDER = {r.order: r for r in RULES}
 
 
@@ -40,9 +43,17 @@ def _trend_stats(ratios: DataFrame) -> DataFrame:
     """Per building: slope of the ratio on row position and early/late means (non-null ratios)."""
     rows = ratios.where(F.col("usage_ratio").isNotNull()).select(
         "building_id", "billing_month", "utility_type", "upload_id", "source_row", "usage_ratio")
-    positioned = with_group_positions(
-        rows, ["building_id"], ["billing_month", "utility_type", "upload_id", "source_row", "usage_ratio"],
-        "pos", "n_all")
+    order = ["billing_month", "utility_type", "upload_id", "source_row", "usage_ratio"]
+    # At most one building per LARGE_BUILDING rows, so the list is short.
+    large = F.broadcast(rows.groupBy("building_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE_BUILDING).select("building_id"))
+    building = Window.partitionBy("building_id")
+    small = rows.join(large, "building_id", "left_anti").select(
+        "building_id", "usage_ratio", (F.row_number().over(building.orderBy(*order)) - 1).alias("pos"), F.count(F.lit(1)).over(building).alias("n_all"))
+    spread = with_group_positions(rows.join(large, "building_id", "left_semi"), ["building_id"], order, "pos", "n_all")
+    return _slopes_and_means(small).unionByName(_slopes_and_means(spread))
+
+
+def _slopes_and_means(positioned: DataFrame) -> DataFrame:
     early = F.col("pos") < F.floor(F.col("n_all") / 2)
     return positioned.groupBy("building_id").agg(
         F.count(F.lit(1)).alias("t_n"),

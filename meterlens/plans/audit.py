@@ -26,7 +26,11 @@ from meterlens.session import fresh_path
 from meterlens.sources.tables import Tables
 
 # Stages with several consumers, written once when an audit materialises.
-MATERIALIZED_STAGES = frozenset({"fragments", "features", "models", "expected", "building_stats"})
+MATERIALIZED_STAGES = frozenset({"model_stats", "models", "building_stats"})
+# Results in full width.  Without an output folder, only the columns they can't be derived from are written.
+RECORDED_STAGES = frozenset({"fragments", "features", "expected"})
+MODEL_ROW_COLUMNS = ["building_id", "utility_type", "upload_id", "source_row", "billing_month", "usage", "usage_unit", "hdd", "cdd", "floor_area_sqft"]
+SCORE_COLUMNS = ["building_id", "utility_type", "upload_id", "source_row", "billing_month", "usage", "floor_area_sqft", "predicted_intensity"]
 MOST_BROADCAST = 10_000  # rows of a recommendation catalog
 
 
@@ -66,10 +70,15 @@ class Audit:
         if name in self.overrides:
             return self.overrides[name]
         df = build()
-        if self.materialize and name in MATERIALIZED_STAGES:
+        if self.materialize and (name in MATERIALIZED_STAGES or self.output_root and name in RECORDED_STAGES):
             df = self._write(name, df)
         return df
 
+    @property
+    def _narrow(self) -> bool:
+        """Whether rows between stages are written with as few columns as possible."""
+        return self.materialize and not self.output_root
+
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stage once (under ``output_root`` when set) and return the written table."""
         path = f"{self.output_root}/{name}" if self.output_root else fresh_path(self.spark, name)
@@ -166,6 +175,9 @@ class Audit:
 
     @cached_property
     def model_inputs(self) -> DataFrame:
+        if self._narrow and "features" not in self.overrides:
+            rows = self._write("model_rows", self.building_rows[0].select(*MODEL_ROW_COLUMNS))
+            return features.model_inputs(features.engineer_features(rows))
         return features.model_inputs(self.features)
 
     @cached_property
@@ -175,7 +187,7 @@ class Audit:
 
     @cached_property
     def model_stats(self) -> DataFrame:
-        return baseline.group_stats(self.model_inputs, self.settings.baseline)
+        return self._stage("model_stats", lambda: baseline.group_stats(self.model_inputs, self.settings.baseline))
 
     @cached_property
     def selection(self) -> DataFrame:
@@ -191,7 +203,10 @@ class Audit:
     def expected(self) -> DataFrame:
         """Every feature row with its own fuel's expected usage and the actual-to-expected ratio."""
         def build():
-            s = self.scored
+            s = self.scored.select(*SCORE_COLUMNS)
+            if self._narrow:
+                s = self._write("scores", s)
+            s = s.withColumn("predicted_usage", F.col("predicted_intensity") * F.col("floor_area_sqft"))
             elec = F.col("utility_type") == "electricity"
             p = F.col("predicted_usage")
             return s.select(

@@ -98,3 +98,27 @@ def test_reports_follow_the_layout(spark, tables):
     actions = jobs.report_actions(spark, tables).collect()
     assert all(a["rank"] <= 6 and a["trace_text"].startswith("Diagnostic code: ") for a in actions)
     assert all(len(a["trace_text"].split("; ")) <= 5 for a in actions)
+
+
+def test_audits_write_narrow_rows_between_stages(spark, tables):
+    from meterlens.plans.audit import Audit
+
+    written = {}
+
+    class Recorded(Audit):
+        def _write(self, name, df):
+            written[name] = df.columns
+            return super()._write(name, df)
+
+    audit = Recorded.of(spark, tables, materialize=True)
+    assert audit.findings.count() > 0
+    assert not {"fragments", "features", "expected"} & set(written)
+    assert {"billing_start", "cost", "address", "building_name"}.isdisjoint(written["model_rows"] + written["scores"])
+
+
+def test_large_buildings_have_the_same_trend(spark, tables, monkeypatch):
+    from meterlens.operators import diagnostics
+
+    at_once = _sorted(jobs.worsening_trend(spark, tables))
+    monkeypatch.setattr(diagnostics, "LARGE_BUILDING", 20)
+    assert at_once and _sorted(jobs.worsening_trend(spark, tables)) == at_once
