@@ -119,6 +119,9 @@ def test_audits_write_narrow_rows_between_stages(spark, tables):
 def test_large_buildings_have_the_same_trend(spark, tables, monkeypatch):
     from meterlens.operators import diagnostics
 
-    at_once = _sorted(jobs.worsening_trend(spark, tables))
+    def found():  # sums of doubles differ in their last digits by the order of rows
+        return [tuple(round(v, 10) if isinstance(v, float) else v for v in row) for row in _sorted(jobs.worsening_trend(spark, tables))]
+
+    at_once = found()
     monkeypatch.setattr(diagnostics, "LARGE_BUILDING", 20)
-    assert at_once and _sorted(jobs.worsening_trend(spark, tables)) == at_once
+    assert at_once and found() == at_once
