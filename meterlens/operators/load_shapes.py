@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.columns import exact_sum
-from meterlens.operators.ordering import with_group_positions
 from meterlens.session import fresh_path
 
 MONTHS = 12
-TABLES_PER_PASS = 4
 CHECKED = 200  # buildings whose true neighbours are searched among all others
-NEIGHBOURS = "building_id long, peer_id long, distance double, peer_intensity double"
+SAMPLED = 1 << 18  # profiles, at most, that the cells are fitted to
+AT_ONCE = 100  # profiles compared with a cell in one step, whose products stay in the processor's cache
 
 
 def load_profiles(monthly: DataFrame, defaults: DataFrame) -> DataFrame:
@@ -35,97 +34,133 @@ def load_profiles(monthly: DataFrame, defaults: DataFrame) -> DataFrame:
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distances of all rows of ``a`` to all of ``b``, added up in one fixed order, so that equal pairs give equal values."""
-    total = np.zeros((len(a), len(b)))
-    for k in range(a.shape[1]):
-        total += np.square(a[:, k, None] - b[None, :, k])
+    """Distances of rows of ``a`` to those of ``b``, added up in one fixed order, so that equal pairs give equal values."""
+    total = np.zeros(np.broadcast_shapes(a.shape, b.shape)[:-1])
+    for k in range(a.shape[-1]):
+        total += np.square(a[..., k] - b[..., k])
     return np.sqrt(total)
 
 
-def _nearest_in_block(k: int):
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("building_id")
-        ids, intensity, profiles = block["building_id"].to_numpy(), block["intensity"].to_numpy(), np.stack(block["profile"].to_numpy())
-        apart = _distances(profiles, profiles)
-        np.fill_diagonal(apart, np.inf)
-        nearest = np.argsort(apart, axis=1, kind="stable")[:, :min(k, len(ids) - 1)]  # ties go to the smaller id
-        rows = np.repeat(np.arange(len(ids)), nearest.shape[1])
-        peers = nearest.ravel()
-        return pd.DataFrame({"building_id": ids[rows], "peer_id": ids[peers], "distance": apart[rows, peers], "peer_intensity": intensity[peers]})
-    return search
-
-
-def _buckets(profiles: DataFrame, buildings: int, block: int, first_table: int) -> DataFrame:
-    """Every profile once per hash table, with the block of similar profiles that it is compared in.
-
-    A table hashes a profile to the sides of random planes it lies on, each plane halving the portfolio.
-    Profiles are ordered by hash, then along one more direction, and cut into blocks of equal size, so
-    a bucket of any size, even of equal profiles, is divided.
-    """
-    planes = max(0, int(np.log2(buildings / block)))
-    directions = np.random.default_rng(first_table).normal(size=(TABLES_PER_PASS, planes + 1, MONTHS))
-
-    def along(direction: np.ndarray) -> Column:
-        return F.aggregate(F.zip_with("profile", F.array(*map(F.lit, direction.tolist())), lambda p, d: p * d), F.lit(0.0), lambda a, b: a + b)
-
-    tables = F.array(*[F.struct(F.lit(t).alias("table"), F.array(*map(along, directions[t])).alias("along")) for t in range(TABLES_PER_PASS)])
-    placed = profiles.select("*", F.explode(tables).alias("t")).select(*profiles.columns, "t.*")
-    middles = placed.groupBy("table").agg(F.array(*[F.percentile_approx(F.col("along")[i], 0.5) for i in range(planes)]).alias("middle"))  # a row per table
-    sides = F.transform(F.slice("along", 1, planes), lambda x, i: x > F.col("middle")[i]) if planes else F.array().cast("array<boolean>")
-    hashed = placed.join(F.broadcast(middles), "table").select(*profiles.columns, "table", sides.alias("hash"), F.element_at("along", -1).alias("place"))
-    ordered = with_group_positions(hashed, ["table"], ["hash", "place", "building_id"])
-    return ordered.withColumn("block", F.floor(F.col("position") * (buildings // block) / buildings))
-
-
-def _tenth_nearest(profiles: DataFrame, k: int) -> DataFrame:
-    """For a fixed choice of buildings, the distance of the k-th nearest among all others."""
+def _matrix(profiles: pa.ChunkedArray) -> np.ndarray:
+    return profiles.combine_chunks().flatten().to_numpy().reshape(-1, MONTHS)
+
+
+class _Cells:
+    """A portfolio halved ``depth`` times, each half across the direction in which its profiles differ most."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth = depth
+        self.directions, self.middles = np.zeros((2 ** depth - 1, MONTHS)), np.zeros(2 ** depth - 1)
+        parts = [sample]
+        for node in range(2 ** depth - 1):
+            part = parts[node]
+            if len(part) > 1:
+                self.directions[node] = np.linalg.eigh(np.cov(part.T))[1][:, -1]
+                self.middles[node] = np.median(part @ self.directions[node])
+            upper = part @ self.directions[node] > self.middles[node]
+            parts += [part[~upper], part[upper]]
+
+    def nearest(self, points: np.ndarray, n: int) -> np.ndarray:
+        """The ``n`` cells nearest to each point, by the cuts that lie between; its own cell comes first."""
+        node, apart = np.zeros((len(points), 1), dtype=np.int64), np.zeros((len(points), 1))
+        for _ in range(self.depth):
+            beyond = np.einsum("pnk,pk->pn", self.directions[node], points) - self.middles[node]
+            upper = beyond > 0
+            node = np.hstack([2 * node + 1 + upper, 2 * node + 2 - upper])
+            apart = np.hstack([apart, apart + np.square(beyond)])
+            order = np.argsort(apart, axis=1, kind="stable")[:, :n]
+            node, apart = np.take_along_axis(node, order, axis=1), np.take_along_axis(apart, order, axis=1)
+        return node - (2 ** self.depth - 1)
+
+
+def _cells_needed(profiles: DataFrame, cells: _Cells, k: int, recall: float) -> int:
+    """How many of the nearest cells hold ``recall`` of the true peers, for a fixed choice of buildings compared with all others."""
     chosen = profiles.orderBy(F.xxhash64("building_id"), "building_id").limit(CHECKED).toPandas()
-    ids, points = chosen["building_id"].to_numpy(), np.stack(chosen["profile"].to_numpy())
+    ids, points, places = chosen["building_id"].to_numpy(), np.stack(chosen["profile"].to_numpy()), np.stack(chosen["place"].to_numpy())
+
+    def apart(batch: pd.DataFrame) -> np.ndarray:
+        found = _distances(points[:, None], np.stack(batch["profile"].to_numpy())[None])
+        found[ids[:, None] == batch["building_id"].to_numpy()[None]] = np.inf
+        return found
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = np.full((len(ids), k), np.inf)
         for batch in batches:
             if len(batch):
-                apart = _distances(points, np.stack(batch["profile"].to_numpy()))
-                apart[ids[:, None] == batch["building_id"].to_numpy()[None, :]] = np.inf
-                best = np.sort(np.hstack([best, apart]), axis=1)[:, :k]
-        yield pd.DataFrame({"building_id": np.repeat(ids, k), "distance": best.ravel()})
+                best = np.partition(np.hstack([best, apart(batch)]), k - 1, axis=1)[:, :k]
+        yield pd.DataFrame({"n": np.repeat(np.arange(len(ids)), k), "distance": best.ravel()})
 
-    found = profiles.mapInPandas(search, "building_id long, distance double")
-    return found.groupBy("building_id").agg(F.array_sort(F.collect_list("distance"))[k - 1].alias("limit"))  # k rows per task
+    tenth = profiles.mapInPandas(closest, "n int, distance double").groupBy("n").agg(F.array_sort(F.collect_list("distance"))[k - 1].alias("limit"))  # k rows per task
+    limits = tenth.orderBy("n").toPandas()["limit"].to_numpy()
+
+    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                n, peer = np.nonzero(apart(batch) <= limits[:, None])
+                yield pd.DataFrame({"n": n, "cell": cells.nearest(np.stack(batch["place"].to_numpy()), 1)[peer, 0]})
+
+    held = np.zeros((len(ids), 2 ** cells.depth))
+    for n, cell, peers in profiles.mapInPandas(within, "n int, cell int").groupBy("n", "cell").count().toLocalIterator():
+        held[n, cell] = peers
+    reached = np.minimum(np.cumsum(np.take_along_axis(held, cells.nearest(places, 2 ** cells.depth), axis=1), axis=1), k).mean(axis=0) / k
+    return int(np.argmax(reached >= recall)) + 1
+
+
+def _nearest_in_cell(k: int):
+    def search(cell: pa.Table) -> pa.Table:
+        ids, profiles, own = cell["building_id"].to_numpy(), _matrix(cell["profile"]), cell["own"].to_numpy()
+        order = np.flatnonzero(own)[np.argsort(ids[own])]
+        peer_ids, peers = ids[order], profiles[order]
+        middle = peers.mean(axis=0) if len(peers) else 0.0
+        factors = np.column_stack([-2 * (peers - middle), np.square(peers - middle).sum(axis=1)]).T
+        near = min(2 * k + 1, len(peers))  # more than asked for, as products are less exact than distances
+        found_ids, found = [], []
+        for start in range(0, len(ids), AT_ONCE):
+            asked, asked_ids = profiles[start:start + AT_ONCE], ids[start:start + AT_ONCE]
+            rough = np.column_stack([asked - middle, np.ones(len(asked))]) @ factors  # squared distances, less a constant per row
+            chosen = np.sort(np.argpartition(rough, near - 1, axis=1)[:, :near], axis=1) if near else np.zeros((len(asked), 0), dtype=int)
+            apart = _distances(asked[:, None], peers[chosen])
+            apart[peer_ids[chosen] == asked_ids[:, None]] = np.inf
+            best = np.argsort(apart, axis=1, kind="stable")[:, :k]  # ties go to the smaller id
+            found.append(np.take_along_axis(apart, best, axis=1))
+            found_ids.append(peer_ids[np.take_along_axis(chosen, best, axis=1)])
+        distance, peer_id = np.vstack(found), np.vstack(found_ids)
+        pairs = pa.StructArray.from_arrays([pa.array(distance.ravel()), pa.array(peer_id.ravel())], ["distance", "peer_id"])
+        ends = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * distance.shape[1])
+        return pa.table({"building_id": ids, "peers": pa.ListArray.from_arrays(ends, pairs)})
+    return search
 
 
 def load_shape_peers(profiles: DataFrame, k: int = 10, block: int = 1000, recall: float = 0.95) -> DataFrame:
     """The ``k`` buildings with the most similar profile for each building, or all others when there are fewer.
 
-    Portfolios of less than two blocks are compared pair by pair.  Larger ones are hashed into blocks, with exact
-    distances inside them.  Hash tables are added until, for a fixed choice of buildings compared with
-    the whole portfolio, at least ``recall`` of the peers found are as near as the true ones.
+    The portfolio is divided into cells of one to two blocks of similar profiles, fitted to a sample.  Each building
+    is compared with all buildings of the cells nearest to it: as many cells as it takes to find at
+    least ``recall`` of the true peers of a fixed choice of buildings.  A portfolio of less than two blocks is one cell.
     """
     spark = profiles.sparkSession
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = fresh_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    profiles = kept(profiles, "profiles")
+    # Equal profiles get places a billionth apart, so that any number of them can be divided.
+    place = F.transform("profile", lambda share, month: share + F.xxhash64("building_id", month) * F.lit(1e-28))
+    path = fresh_path(spark, "profiles")
+    profiles.withColumn("place", place).write.parquet(path)
+    profiles = spark.read.parquet(path)
     buildings = profiles.count()
-    if buildings < 2 * block:
-        found = profiles.withColumn("block", F.lit(0)).groupBy("block").applyInPandas(_nearest_in_block(k), NEIGHBOURS)
-    else:
-        found = spark.createDataFrame([], NEIGHBOURS)
-        truth = kept(_tenth_nearest(profiles, k), "nearest")
-        for first_table in count(0, TABLES_PER_PASS):
-            blocks = _buckets(profiles, buildings, block, first_table)
-            tasks = max(spark.sparkContext.defaultParallelism, buildings * TABLES_PER_PASS // (20 * block))
-            compared = blocks.repartition(tasks, "table", "block").groupBy("table", "block").applyInPandas(_nearest_in_block(k), NEIGHBOURS)
-            peers = F.collect_set(F.struct("distance", "peer_id", "peer_intensity"))  # k per table, and k from before
-            found = kept(found.unionByName(compared).groupBy("building_id").agg(F.slice(F.array_sort(peers), 1, k).alias("peers"))
-                         .select("building_id", F.inline("peers")), "peers")
-            if found.join(F.broadcast(truth), "building_id").agg(F.avg((F.col("distance") <= F.col("limit")).cast("int"))).first()[0] >= recall:
-                break
-    by_building = found.groupBy("building_id").agg(F.array_sort(F.collect_list(F.struct("distance", "peer_id", "peer_intensity"))).alias("peers"))
-    own = profiles.select("building_id", "intensity").join(by_building, "building_id")
-    return own.select("building_id", "intensity", F.posexplode("peers").alias("place", "peer")).select(
-        "building_id", "peer.peer_id", (F.col("place") + 1).alias("rank"), "peer.distance", (F.col("intensity") / F.col("peer.peer_intensity")).alias("intensity_ratio"))
+    depth = max(0, int(np.log2(max(buildings, 1) / block)))
+    sample = profiles.where(F.pmod(F.xxhash64("building_id", F.lit("sample")), F.lit(max(buildings, 1))) < SAMPLED) if depth else profiles.limit(0)
+    cells = _Cells(np.array(sample.select("place").toPandas()["place"].tolist()).reshape(-1, MONTHS), depth)
+    width = _cells_needed(profiles, cells, k, recall) if depth else 1
+
+    @F.pandas_udf("array<int>")
+    def nearest_cells(places: pd.Series) -> pd.Series:
+        return pd.Series(list(cells.nearest(np.stack(places.to_numpy()), width))) if len(places) else places
+
+    asked = profiles.select("building_id", "profile", F.posexplode(nearest_cells("place")).alias("nth", "cell"))
+    found = asked.select("cell", "building_id", "profile", (F.col("nth") == 0).alias("own")).groupBy("cell").applyInArrow(
+        _nearest_in_cell(k), "building_id long, peers array<struct<distance: double, peer_id: long>>")
+    peers = F.filter(F.flatten(F.collect_list("peers")), lambda p: p["distance"] < float("inf"))  # k per cell
+    by_building = found.groupBy("building_id").agg(F.slice(F.array_sort(peers), 1, k).alias("peers"))
+    own = profiles.select("building_id", "intensity")
+    ranked = own.join(by_building, "building_id").select("building_id", "intensity", F.posexplode("peers").alias("place", "peer"))
+    ranked = ranked.select("building_id", "intensity", "peer.peer_id", (F.col("place") + 1).alias("rank"), "peer.distance")
+    return ranked.join(own.toDF("peer_id", "peer_intensity"), "peer_id").select(
+        "building_id", "peer_id", "rank", "distance", (F.col("intensity") / F.col("peer_intensity")).alias("intensity_ratio"))

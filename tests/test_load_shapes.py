@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from meterlens.operators.load_shapes import load_profiles, load_shape_peers
+from meterlens.operators.load_shapes import _Cells, load_profiles, load_shape_peers
 
 
 def _profiles(n, seed=5):
@@ -31,6 +31,15 @@ def test_peers_are_the_nearest(spark, n):
         assert (ordered["rank"].to_numpy() == np.tile(np.arange(1, k + 1), n)).all()
 
 
+def test_cells_are_of_even_size_and_found_nearest_first():
+    profiles, _ = _profiles(4000)
+    places = profiles + np.random.default_rng(1).uniform(-1e-9, 1e-9, profiles.shape)  # as equal profiles are told apart
+    cells = _Cells(places[::2], 5)
+    near = cells.nearest(places, 32)
+    assert (np.sort(near, axis=1) == np.arange(32)).all() and (near[:, :6] == cells.nearest(places, 6)).all()
+    assert np.bincount(near[:, 0], minlength=32).max() < 2 * 4000 / 32
+
+
 def test_profiles_need_every_month_usage_and_area(spark):
     months = [f"2024-{m:02d}" for m in range(1, 13)]
     rows = [(b, "electricity", m, 30, 30.0 * (i + 1) if b != 3 else 0.0) for b in (1, 2, 3, 4) for i, m in enumerate(months) if (b, i) != (2, 5)]
