@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from conftest import bill, upload, write_tables
-from meterlens.operators.address_match import match_addresses
+from meterlens.operators.address_match import _deletions, match_addresses
 from meterlens.operators.duplicate_bills import duplicate_bills
 from meterlens.plans.jobs import duplicate_invoices
 
@@ -76,3 +76,9 @@ def test_matched_addresses_equal_all_pairs(spark):
             d, matched, lat, lon = min(near)
             expected.add((q, matched, d, lat, lon, len(near), asked.count(q)))
     assert {tuple(r) for r in found.collect()} == expected and len(expected) > 50
+
+
+def test_only_close_addresses_meet(spark):
+    texts = ["427 larkspur ave", "427 larkspr av", "9158 larkspur ave", "427 quillan ave"]
+    keys = {t: {r.key for r in _deletions(spark.createDataFrame([(t,)], "text string")).collect()} for t in texts}
+    assert [bool(keys[texts[0]] & keys[t]) for t in texts] == [True, True, False, False]
