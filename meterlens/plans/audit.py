@@ -82,7 +82,7 @@ class Audit:
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stage once (under ``output_root`` when set) and return the written table."""
         path = f"{self.output_root}/{name}" if self.output_root else fresh_path(self.spark, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression="zstd")
         return self.spark.read.parquet(path)
 
     # Bills --------------------------------------------------------------

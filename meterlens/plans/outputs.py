@@ -59,7 +59,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
